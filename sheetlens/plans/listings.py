@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import charts, cleaning, columns, correlation, paging, profile
+from ..session import scratch_path
+from ..sources import csv as csv_source
 from .tables import load
 
 TABLE = "listings"
@@ -182,3 +184,19 @@ def top_values_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_values_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.top_values(listings(spark, tables_dir), "seller_code")
+
+
+def clean_listings_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair listings by the export plan, export as CSV to a new folder, read it back."""
+    cleaned = clean_listings(spark, tables_dir)
+    out = scratch_path(spark, "listings-export")
+    csv_source.sink_csv(cleaned, out)
+    return csv_source.read_csv(spark, out, cleaned.schema)
+
+
+def csv_round_trip_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write listings as CSV and read it back with the listings schema."""
+    table = listings(spark, tables_dir)
+    out = scratch_path(spark, "listings-csv")
+    csv_source.sink_csv(table, out)
+    return csv_source.read_csv(spark, out, table.schema)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import charts, cleaning, columns, correlation, paging, profile
+from ..session import scratch_path
+from ..sources import xlsx
 from .tables import load
 
 TABLE = "survey_answers"
@@ -95,3 +97,11 @@ def describe_continuous_survey(spark: SparkSession, tables_dir: str) -> DataFram
 
 def top_values_all_columns_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.top_values_all_columns(survey(spark, tables_dir))
+
+
+def export_survey_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the sheet as xlsx workbooks split at the sheet limit, and read them back."""
+    table = survey(spark, tables_dir)
+    out = scratch_path(spark, "survey-xlsx")
+    xlsx.sink_excel(table, out)
+    return xlsx.scan_excel(spark, out, table.schema)
