@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import filewise
 from ..session import scratch_path
 from ..sources import files as file_io
+from ..sources import landing
 from ..sources import uploads as up
 from .tables import load
 
@@ -127,3 +128,18 @@ def view_escaped_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = uploads(spark, tables_dir).where(F.col("file_name").endswith(".csv"))
     cells = up.read_sheets(files, mode="escaped")
     return up.data_cells(cells).select("file_id", "row_no", "position", "column_name", "value")
+
+
+def ingest_landing_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every upload in a folder, ingest the folder, and report each file's outcome.
+
+    The combined table of loaded rows and the rejects list are written under
+    a new output folder; the result is the per-file report.
+    """
+    folder = scratch_path(spark, "landing")
+    file_io.write_bodies(uploads(spark, tables_dir), folder)
+    listed = file_io.list_files(spark, folder, key=_parent_folder_id)
+    names = uploads(spark, tables_dir).select("file_id", F.col("file_name").alias("_name"))
+    listed = listed.join(names, on="file_id").select("file_id", F.col("_name").alias("file_name"), "body")
+    cells = up.read_sheets(listed)
+    return landing.write_ingest(cells, scratch_path(spark, "ingest"))

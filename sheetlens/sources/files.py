@@ -31,11 +31,13 @@ def safe_name(name: str) -> str:
     return name if name not in ("", ".", "..") else "_" + name
 
 
-def write_bodies(files: DataFrame, folder: str) -> DataFrame:
+def write_bodies(files: DataFrame, folder: str, manifest: str | None = None) -> DataFrame:
     """Write each ``(file_id, file_name, body)`` row to ``<folder>/<file_id>/<file_name>``.
 
     Returns the manifest ``file_id, file_name, path, size_bytes`` after the
-    files are written. Repeated names are kept apart by their ``file_id``.
+    files are written; it is stored at ``manifest`` (by default next to the
+    folder, in ``<folder>_manifest``). Repeated names are kept apart by their
+    ``file_id``.
     """
     spark = files.sparkSession
     folder = folder.rstrip("/")
@@ -62,27 +64,62 @@ def write_bodies(files: DataFrame, folder: str) -> DataFrame:
                 }
             )
 
-    manifest = files.select("file_id", "file_name", "body").mapInPandas(
+    written = files.select("file_id", "file_name", "body").mapInPandas(
         write, "file_id long, file_name string, path string, size_bytes long"
     )
-    manifest_path = f"{folder}/_manifest"
-    manifest.write.mode("errorifexists").parquet(manifest_path)
+    manifest_path = manifest or f"{folder}_manifest"
+    written.write.mode("errorifexists").parquet(manifest_path)
     return spark.read.parquet(manifest_path)
 
 
+def zero_length_files(folder: str) -> list[str]:
+    """Paths (as Spark's file sources write them) of the empty files under ``folder``.
+
+    A file scan makes no split for an empty file, so such files never appear
+    as rows; they are found from the folder's listing instead. Hidden names
+    (starting with ``_`` or ``.``) are skipped, as Spark skips them.
+    """
+    from pyarrow import fs as pafs
+
+    filesys, base = filesystem(folder)
+    if folder.startswith("file:") or "://" not in folder:
+        scheme = "file:"
+    else:
+        scheme_part, rest = folder.split("://", 1)
+        scheme = f"{scheme_part}://{rest.split('/', 1)[0]}"
+    out = []
+    for info in filesys.get_file_info(pafs.FileSelector(base, recursive=True)):
+        if info.type != pafs.FileType.File or info.size != 0:
+            continue
+        rel = info.path[len(base) :].lstrip("/")
+        if any(part.startswith(("_", ".")) for part in rel.split("/")):
+            continue
+        path = info.path if info.path.startswith("/") else "/" + info.path
+        out.append(f"{scheme}{path}")
+    return sorted(out)
+
+
+def empty_files_frame(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Rows in the binaryFile layout for the given empty files."""
+    return spark.createDataFrame([(p, None, 0, bytearray()) for p in paths], BINARY_FILE_SCHEMA)
+
+
 def list_files(spark: SparkSession, folder: str, key=None) -> DataFrame:
     """The files under ``folder``: ``file_id, file_name, path, body``.
 
     ``key`` maps the path column to a long file id; by default the id is a
     hash of the path. Like every Spark file source, names starting with ``_``
-    or ``.`` are treated as hidden and skipped.
+    or ``.`` are treated as hidden and skipped. Empty files are included.
     """
-    raw = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-    )
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    empty = zero_length_files(folder)
+    if empty:
+        raw = raw.unionByName(empty_files_frame(spark, empty))
     path = F.col("path")
-    name = F.url_decode(F.element_at(F.split(path, "/"), -1))
+    name = F.element_at(F.split(path, "/"), -1)
     file_id = key(path) if key is not None else F.xxhash64(path)
     return raw.select(file_id.alias("file_id"), name.alias("file_name"), path.alias("path"), F.col("content").alias("body"))
+
+
+# The schema of Spark's binaryFile source, needed to read it as a stream.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
