@@ -8,7 +8,8 @@ shared rows gives a zero denominator, and ``try_divide`` makes that NULL.
 The sums come from Spark's numerically stable, mergeable co-moment updates,
 so one pass over the table computes every pair with partial aggregation.
 
-Only one triangle of the matrix is aggregated; the other half is mirrored.
+Columns are centred by their means first, which keeps the sums accurate for
+values far from zero. Only one triangle of the matrix is aggregated; the other half is mirrored.
 On wide tables the pairs are split into batches of ``PAIRS_PER_PASS`` so a
 single aggregate stays within code-generation limits.
 """
@@ -31,8 +32,15 @@ def _pair_corr(x, y):
 
 
 def _triangle(df: DataFrame, names: list[str]):
-    """One-row DataFrames holding ``_c{i}_{j}`` for i <= j, batched."""
-    vals = {n: present_value(df, n).cast("double") for n in names}
+    """One-row DataFrames holding ``_c{i}_{j}`` for i <= j, batched.
+
+    Each column is first shifted by its mean (a cheap first pass): Pearson's
+    r does not change under a shift, and centred values keep the co-moment
+    sums accurate for columns such as large identifiers.
+    """
+    raw = {n: present_value(df, n).cast("double") for n in names}
+    means = df.agg(*[F.avg(raw[n]).alias(f"_a{i}") for i, n in enumerate(names)]).first()
+    vals = {n: raw[n] - F.lit(float(means[i] or 0.0)) for i, n in enumerate(names)}
     pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
     batches = []
     for start in range(0, len(pairs), PAIRS_PER_PASS):

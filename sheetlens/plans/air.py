@@ -68,3 +68,59 @@ def missing_report_air(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_numeric_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.describe_numeric(air(spark, tables_dir), "pm25")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views by name).
+# ---------------------------------------------------------------------------
+
+STATION_STATUS_COUNTS_SQL = """
+SELECT station_code, status, count(*) AS count FROM air_readings
+WHERE station_code IS NOT NULL AND status IS NOT NULL GROUP BY 1, 2
+"""
+
+PM25_MEDIAN_FILL_SQL = """
+SELECT * REPLACE (CASE WHEN pm25 IS NULL OR isnan(pm25)
+  THEN (SELECT quantile_cont(pm25, 0.5) FROM air_readings WHERE NOT isnan(pm25)) ELSE pm25 END AS pm25)
+FROM air_readings
+"""
+
+PM25_BOX_BY_STATION_SQL = """
+WITH v AS (SELECT station_code AS g, pm25 AS x FROM air_readings
+           WHERE station_code IS NOT NULL AND pm25 IS NOT NULL AND NOT isnan(pm25)),
+q AS (SELECT g, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY g),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.g AS station_code, n, q1, median, q3,
+       least(q1, min(CASE WHEN x >= lo THEN x END)) AS whisker_low,
+       greatest(q3, max(CASE WHEN x <= hi THEN x END)) AS whisker_high,
+       CAST(count_if(x < lo OR x > hi) AS BIGINT) AS n_outliers
+FROM f JOIN v USING (g) GROUP BY f.g, n, q1, median, q3, lo, hi
+"""
+
+PM25_SUMMARY_SQL = """
+WITH v AS (SELECT pm25 AS x FROM air_readings WHERE pm25 IS NOT NULL AND NOT isnan(pm25))
+SELECT 'count' AS label, CAST(count(x) AS DOUBLE) AS value FROM v UNION ALL
+SELECT 'mean', avg(x) FROM v UNION ALL
+SELECT 'std', stddev_samp(x) FROM v UNION ALL
+SELECT 'min', min(x) FROM v UNION ALL
+SELECT '25%', quantile_cont(x, 0.25) FROM v UNION ALL
+SELECT '50%', quantile_cont(x, 0.5) FROM v UNION ALL
+SELECT '75%', quantile_cont(x, 0.75) FROM v UNION ALL
+SELECT 'max', max(x) FROM v
+"""
+
+AIR_CORR_CELLS_SQL = """
+WITH v AS (SELECT CAST(reading_id AS DOUBLE) - (SELECT avg(reading_id) FROM air_readings) AS reading_id,
+  CASE WHEN isnan(pm25) THEN NULL ELSE pm25 END AS pm25,
+  CASE WHEN isnan(pm10) THEN NULL ELSE pm10 END AS pm10,
+  CASE WHEN isnan(temperature_c) THEN NULL ELSE temperature_c END AS temperature_c,
+  CASE WHEN isnan(humidity_pct) THEN NULL ELSE humidity_pct END AS humidity_pct,
+  CASE WHEN isnan(wind_kmh) THEN NULL ELSE wind_kmh END AS wind_kmh,
+  CAST(battery_pct AS DOUBLE) AS battery_pct, CAST(firmware AS DOUBLE) AS firmware FROM air_readings),
+l AS (UNPIVOT (SELECT row_number() OVER () AS _r, * FROM v) ON COLUMNS(* EXCLUDE _r) INTO NAME col VALUE x)
+SELECT a.col AS col_a, b.col AS col_b,
+  CASE WHEN regr_sxx(b.x, a.x) > 0 AND regr_syy(b.x, a.x) > 0
+       THEN regr_sxy(b.x, a.x) / sqrt(regr_sxx(b.x, a.x) * regr_syy(b.x, a.x)) END AS corr
+FROM l a JOIN l b USING (_r) GROUP BY 1, 2
+"""

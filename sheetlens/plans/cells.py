@@ -36,3 +36,17 @@ def token_missing_report_listing_cells(spark: SparkSession, tables_dir: str) ->
     """Per column, the cells that are missing-value tokens."""
     report = profile.missing_report(csv_source.null_tokens(listing_cells(spark, tables_dir)))
     return report.select("position", "column_name", "missing")
+
+
+# Reference SQL (DuckDB): the missing-value tokens of every text column.
+LISTING_CELLS_TOKEN_COUNTS_SQL = """
+WITH t AS (SELECT * FROM (VALUES (''), ('#N/A'), ('#N/A N/A'), ('#NA'), ('-1.#IND'), ('-1.#QNAN'), ('-NaN'),
+  ('-nan'), ('1.#IND'), ('1.#QNAN'), ('<NA>'), ('N/A'), ('NA'), ('NULL'), ('NaN'), ('None'), ('n/a'),
+  ('nan'), ('null')) AS tokens(tok)),
+l AS (UNPIVOT (SELECT * EXCLUDE (line_no) FROM listing_cells) ON COLUMNS(*) INTO NAME column_name VALUE v)
+SELECT CAST(CASE column_name WHEN 'source_file' THEN 1 WHEN 'seller' THEN 2 WHEN 'city' THEN 3
+  WHEN 'area' THEN 4 WHEN 'price' THEN 5 WHEN 'bedrooms' THEN 6 WHEN 'parking' THEN 7
+  WHEN 'listed_on' THEN 8 WHEN 'note' THEN 9 END AS INTEGER) AS position,
+  column_name, CAST(count(*) AS BIGINT) AS missing
+FROM l JOIN t ON l.v = t.tok GROUP BY column_name
+"""

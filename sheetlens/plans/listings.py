@@ -200,3 +200,110 @@ def csv_round_trip_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "listings-csv")
     csv_source.sink_csv(table, out)
     return csv_source.read_csv(spark, out, table.schema)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views by name). Floating
+# predicates exclude NaN explicitly, since SQL engines treat NaN as a value.
+# ---------------------------------------------------------------------------
+
+PRICE_TOP_VALUES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank, value, count FROM (
+  SELECT price + 0.0 AS value, count(*) AS count FROM listings
+  WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY 1
+  ORDER BY count DESC, value LIMIT 10)
+"""
+
+CITY_TOP_VALUES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank, value, count FROM (
+  SELECT city AS value, count(*) AS count FROM listings WHERE city IS NOT NULL GROUP BY 1
+  ORDER BY count DESC, value COLLATE "C" LIMIT 10)
+"""
+
+SELLER_TOP_VALUES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank, value, count FROM (
+  SELECT seller_code AS value, count(*) AS count FROM listings WHERE seller_code IS NOT NULL GROUP BY 1
+  ORDER BY count DESC, value COLLATE "C" LIMIT 10)
+"""
+
+CITY_VALUE_COUNTS_SQL = "SELECT city AS value, count(*) AS count FROM listings WHERE city IS NOT NULL GROUP BY 1"
+
+BEDROOM_VALUE_COUNTS_SQL = (
+    "SELECT bedrooms AS value, count(*) AS count FROM listings WHERE bedrooms IS NOT NULL GROUP BY 1"
+)
+
+PARKING_VALUE_COUNTS_SQL = (
+    "SELECT has_parking AS value, count(*) AS count FROM listings WHERE has_parking IS NOT NULL GROUP BY 1"
+)
+
+CITY_TYPE_COUNTS_SQL = """
+SELECT city, property_type, count(*) AS count FROM listings
+WHERE city IS NOT NULL AND property_type IS NOT NULL GROUP BY 1, 2
+"""
+
+LISTINGS_PAGE_COUNT_SQL = "SELECT CAST((count(*) + 99) // 100 AS BIGINT) AS total_pages FROM listings"
+
+LISTINGS_TABLE_STATS_SQL = """
+SELECT count(*) AS n_rows, 15 AS n_cols,
+  CAST(count_if(listing_id IS NULL) + count_if(seller_code IS NULL) + count_if(city IS NULL)
+     + count_if(district IS NULL) + count_if(property_type IS NULL)
+     + count_if(price IS NULL OR isnan(price)) + count_if(area_m2 IS NULL OR isnan(area_m2))
+     + count_if(bedrooms IS NULL) + count_if(bathrooms IS NULL) + count_if(floors IS NULL)
+     + count_if(has_parking IS NULL) + count_if(is_verified IS NULL) + count_if(listed_at IS NULL)
+     + count_if(updated_at IS NULL) + count_if(description IS NULL) AS BIGINT) AS n_missing
+FROM listings
+"""
+
+PRICE_DROP_MISSING_SQL = "SELECT * FROM listings WHERE price IS NOT NULL AND NOT isnan(price)"
+
+AREA_PRICE_POINTS_SQL = """
+SELECT area_m2 AS x, price AS y FROM listings
+WHERE area_m2 IS NOT NULL AND NOT isnan(area_m2) AND price IS NOT NULL AND NOT isnan(price)
+"""
+
+LISTINGS_NUMERIC_SQL = "SELECT listing_id, price, area_m2, bedrooms, bathrooms, floors FROM listings"
+
+PRICE_MEAN_FILL_SQL = """
+SELECT * REPLACE (CASE WHEN price IS NULL OR isnan(price)
+                       THEN (SELECT avg(price) FROM listings WHERE NOT isnan(price)) ELSE price END AS price)
+FROM listings
+"""
+
+BEDROOMS_MEDIAN_FILL_SQL = """
+SELECT * REPLACE (coalesce(CAST(bedrooms AS DOUBLE),
+                  (SELECT quantile_cont(CAST(bedrooms AS DOUBLE), 0.5) FROM listings)) AS bedrooms)
+FROM listings
+"""
+
+PRICE_SUMMARY_SQL = """
+WITH v AS (SELECT price AS x FROM listings WHERE price IS NOT NULL AND NOT isnan(price))
+SELECT 'count' AS label, CAST(count(x) AS DOUBLE) AS value FROM v UNION ALL
+SELECT 'mean', avg(x) FROM v UNION ALL
+SELECT 'std', stddev_samp(x) FROM v UNION ALL
+SELECT 'min', min(x) FROM v UNION ALL
+SELECT '25%', quantile_cont(x, 0.25) FROM v UNION ALL
+SELECT '50%', quantile_cont(x, 0.5) FROM v UNION ALL
+SELECT '75%', quantile_cont(x, 0.75) FROM v UNION ALL
+SELECT 'max', max(x) FROM v
+"""
+
+PRICE_BOX_BY_TYPE_SQL = """
+WITH v AS (SELECT property_type AS g, price AS x FROM listings
+           WHERE property_type IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)),
+q AS (SELECT g, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY g),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.g AS property_type, n, q1, median, q3,
+       least(q1, min(CASE WHEN x >= lo THEN x END)) AS whisker_low,
+       greatest(q3, max(CASE WHEN x <= hi THEN x END)) AS whisker_high,
+       CAST(count_if(x < lo OR x > hi) AS BIGINT) AS n_outliers
+FROM f JOIN v USING (g) GROUP BY f.g, n, q1, median, q3, lo, hi
+"""
+
+PRICE_OUTLIERS_BY_TYPE_SQL = """
+WITH v AS (SELECT property_type AS g, price AS x FROM listings
+           WHERE property_type IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)),
+q AS (SELECT g, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY g)
+SELECT l.* FROM listings l JOIN q ON l.property_type = q.g
+WHERE NOT isnan(l.price) AND (l.price < q1 - 1.5 * (q3 - q1) OR l.price > q3 + 1.5 * (q3 - q1))
+"""

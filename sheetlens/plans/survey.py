@@ -105,3 +105,51 @@ def export_survey_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "survey-xlsx")
     xlsx.sink_excel(table, out)
     return xlsx.scan_excel(spark, out, table.schema)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views by name).
+# ---------------------------------------------------------------------------
+
+SURVEY_PAGE_THREE_SQL = "SELECT * FROM survey_answers ORDER BY response_id LIMIT 100 OFFSET 200"
+
+REGION_COUNTS_SQL = "SELECT region, count(*) AS count FROM survey_answers WHERE region IS NOT NULL GROUP BY 1"
+
+INCOME_SUMMARY_SQL = """
+WITH v AS (SELECT income_monthly AS x FROM survey_answers
+           WHERE income_monthly IS NOT NULL AND NOT isnan(income_monthly))
+SELECT 'count' AS label, CAST(count(x) AS DOUBLE) AS value FROM v UNION ALL
+SELECT 'mean', avg(x) FROM v UNION ALL
+SELECT 'std', stddev_samp(x) FROM v UNION ALL
+SELECT 'min', min(x) FROM v UNION ALL
+SELECT '25%', quantile_cont(x, 0.25) FROM v UNION ALL
+SELECT '50%', quantile_cont(x, 0.5) FROM v UNION ALL
+SELECT '75%', quantile_cont(x, 0.75) FROM v UNION ALL
+SELECT 'max', max(x) FROM v
+"""
+
+CLEANED_SURVEY_SQL = """
+WITH s AS (
+  SELECT
+    (SELECT quantile_cont(CAST(age AS DOUBLE), 0.5) FROM survey_answers) AS age_fill,
+    (SELECT avg(q1) FROM survey_answers WHERE gender IS NOT NULL) AS q1_fill,
+    (SELECT quantile_cont(CAST(q2 AS DOUBLE), 0.5) FROM survey_answers WHERE gender IS NOT NULL) AS q2_fill,
+    (SELECT avg(wait_time_min) FROM survey_answers
+      WHERE gender IS NOT NULL AND q3 IS NOT NULL AND NOT isnan(wait_time_min)) AS wait_fill,
+    (SELECT quantile_cont(income_monthly, 0.5) FROM survey_answers
+      WHERE gender IS NOT NULL AND q3 IS NOT NULL AND NOT isnan(income_monthly)) AS income_fill,
+    (SELECT avg(unnamed_20) FROM survey_answers
+      WHERE gender IS NOT NULL AND q3 IS NOT NULL AND satisfaction_score IS NOT NULL
+        AND NOT isnan(satisfaction_score) AND NOT isnan(unnamed_20)) AS unnamed_fill)
+SELECT response_id, submitted_at, region,
+  coalesce(CAST(age AS DOUBLE), age_fill) AS age, gender,
+  coalesce(CAST(q1 AS DOUBLE), q1_fill) AS q1, coalesce(CAST(q2 AS DOUBLE), q2_fill) AS q2,
+  q3, q4, q5, q6, q7, q8, q9, q10, q11, q12,
+  CASE WHEN wait_time_min IS NULL OR isnan(wait_time_min) THEN wait_fill ELSE wait_time_min END AS wait_time_min,
+  CASE WHEN income_monthly IS NULL OR isnan(income_monthly) THEN income_fill ELSE income_monthly END AS income_monthly,
+  satisfaction_score,
+  CASE WHEN unnamed_20 IS NULL OR isnan(unnamed_20) THEN unnamed_fill ELSE unnamed_20 END AS unnamed_20,
+  recommend, form_version, comment
+FROM survey_answers, s
+WHERE gender IS NOT NULL AND q3 IS NOT NULL AND satisfaction_score IS NOT NULL AND NOT isnan(satisfaction_score)
+"""
