@@ -24,6 +24,11 @@ MAX_CATEGORIES = 10
 # so every small count, and therefore every role, is exact.
 EXACT_BELOW = 100
 
+# Relative standard error of the distinct-count sketches: 2% for reported
+# estimates, 5% (a much smaller sketch) for the screen before an exact count.
+APPROX_RSD = 0.02
+SCREEN_RSD = 0.05
+
 
 def select_numeric(df: DataFrame) -> DataFrame:
     """Only the integer, floating and decimal columns, in table order."""
@@ -65,28 +70,43 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _report(row, names, [F.col(f"_d{i}") for i in range(len(names))], "n_distinct")
 
 
-def distinct_counts_approx(df: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def _value_hash(df: DataFrame, name: str):
+    """A 64-bit hash of the present value (NaN missing, -0.0 the same as 0.0)."""
+    v = present_value(df, name)
+    if isinstance(field(df, name).dataType, (T.FloatType, T.DoubleType)):
+        v = v + F.lit(0.0)
+    return F.when(v.isNotNull(), F.xxhash64(v))
+
+
+def distinct_counts_approx(df: DataFrame, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Estimated distinct non-missing values per column, exact where small.
 
-    HyperLogLog++ sketches (bounded memory per column) estimate every column in
-    one pass; columns estimated at ``exact_below`` or fewer are recounted
-    exactly in a second pass over just those columns.
+    Every row is stacked into (column, value hash) pairs and one
+    HyperLogLog++ sketch per column estimates the distinct hashes: one pass,
+    bounded memory per task, and no shuffle of the values themselves.
+    Columns estimated at ``exact_below`` or fewer are recounted exactly in a
+    second pass over just those columns, so small counts (and roles) are exact.
     """
     names = df.columns
-    est = df.agg(
-        *[F.approx_count_distinct(present_value(df, n), rsd).alias(f"_a{i}") for i, n in enumerate(names)]
-    ).first()
-    small = [i for i in range(len(names)) if est[i] <= exact_below]
+    stacked = df.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("p"), _value_hash(df, n).alias("h")) for i, n in enumerate(names)])).alias("e")
+    ).select("e.*")
+    est = {r["p"]: r["n"] for r in stacked.groupBy("p").agg(F.approx_count_distinct("h", rsd).alias("n")).collect()}
+    small = [i for i in range(len(names)) if est.get(i, 0) <= exact_below]
     exact = df.agg(
         F.count(F.lit(1)).alias("_rows"), *[_distinct_expr(df, names[i]).alias(f"_d{i}") for i in small]
     )
-    values = [F.col(f"_d{i}") if i in small else F.lit(est[i]) for i in range(len(names))]
+    values = [F.col(f"_d{i}") if i in small else F.lit(est.get(i, 0)) for i in range(len(names))]
     return _report(exact, names, values, "n_distinct")
 
 
 def distinct_at_most(df: DataFrame, name: str, k: int) -> bool:
-    """Whether ``name`` has at most ``k`` distinct non-missing values, exactly."""
-    est = df.agg(F.approx_count_distinct(present_value(df, name), 0.01)).first()[0]
+    """Whether ``name`` has at most ``k`` distinct non-missing values, exactly.
+
+    A small sketch screens the column; only a column estimated near ``k`` is
+    counted exactly.
+    """
+    est = df.agg(F.approx_count_distinct(present_value(df, name), SCREEN_RSD)).first()[0]
     if est > max(EXACT_BELOW, 10 * k):
         return False
     return df.agg(_distinct_expr(df, name)).first()[0] <= k

@@ -1,55 +1,29 @@
 """Pairwise Pearson correlation of the numeric columns.
 
-Each pair uses the rows where both values are present (pairwise-complete),
-which Spark's ``regr_*`` aggregates do by construction: they skip rows where
-either argument is NULL, and NaN is turned into NULL first. The coefficient is
-``regr_sxy / sqrt(regr_sxx * regr_syy)``; a constant column or fewer than two
-shared rows gives a zero denominator, and ``try_divide`` makes that NULL.
-The sums come from Spark's numerically stable, mergeable co-moment updates,
-so one pass over the table computes every pair with partial aggregation.
-
-Columns are centred by their means first, which keeps the sums accurate for
-values far from zero. Only one triangle of the matrix is aggregated; the other half is mirrored.
-On wide tables the pairs are split into batches of ``PAIRS_PER_PASS`` so a
-single aggregate stays within code-generation limits.
+Each pair uses the rows where both values are present (pairwise-complete).
+Every row contributes one entry per pair of its present numeric values
+(the row's width squared at most, never a pairing of rows); the entries are
+aggregated per pair with Spark's ``regr_*`` functions, whose numerically
+stable co-moment updates merge across partitions, so the map side
+pre-aggregates before a shuffle of one small row per pair and task. The
+coefficient is ``regr_sxy / sqrt(regr_sxx * regr_syy)``; a constant column,
+or fewer than two shared rows, gives a zero denominator, which ``try_divide``
+turns into NULL.
+
+Columns are first shifted by their means (one cheap pass). Pearson's r does
+not change under a shift, and centred values keep the sums accurate for
+values far from zero, such as large identifiers. One triangle of the matrix
+is aggregated and the other half mirrored.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import numeric_fields, present_value
 from ..functions.formatting import corr_band, round2
 
-PAIRS_PER_PASS = 512
-
-
-def _pair_corr(x, y):
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-
-
-def _triangle(df: DataFrame, names: list[str]):
-    """One-row DataFrames holding ``_c{i}_{j}`` for i <= j, batched.
-
-    Each column is first shifted by its mean (a cheap first pass): Pearson's
-    r does not change under a shift, and centred values keep the co-moment
-    sums accurate for columns such as large identifiers.
-    """
-    raw = {n: present_value(df, n).cast("double") for n in names}
-    means = df.agg(*[F.avg(raw[n]).alias(f"_a{i}") for i, n in enumerate(names)]).first()
-    vals = {n: raw[n] - F.lit(float(means[i] or 0.0)) for i, n in enumerate(names)}
-    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
-    batches = []
-    for start in range(0, len(pairs), PAIRS_PER_PASS):
-        chunk = pairs[start : start + PAIRS_PER_PASS]
-        batches.append(
-            (chunk, df.agg(*[_pair_corr(vals[names[i]], vals[names[j]]).alias(f"_c{i}_{j}") for i, j in chunk]))
-        )
-    return batches
-
 
 def _numeric_names(df: DataFrame, at_least: int) -> list[str]:
     names = [f.name for f in numeric_fields(df)]
@@ -58,19 +32,48 @@ def _numeric_names(df: DataFrame, at_least: int) -> list[str]:
     return names
 
 
+def pair_correlations(df: DataFrame, names: list[str]) -> DataFrame:
+    """``i, j, corr`` for every pair of column indexes ``i <= j`` of ``names``."""
+    spark = df.sparkSession
+    raw = [present_value(df, n).cast("double") for n in names]
+    means = df.agg(*[F.avg(v).alias(f"_a{i}") for i, v in enumerate(raw)]).first()
+    centred = [v - F.lit(float(means[i] if means[i] is not None else 0.0)) for i, v in enumerate(raw)]
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), v.alias("x")) for i, v in enumerate(centred)])
+    present = df.select(F.filter(cells, lambda c: c["x"].isNotNull()).alias("c"))
+    pairs = present.select(
+        F.explode(
+            F.flatten(
+                F.transform(
+                    "c",
+                    lambda a: F.transform(
+                        F.filter("c", lambda b: b["i"] >= a["i"]),
+                        lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), a["x"].alias("x"), b["x"].alias("y")),
+                    ),
+                )
+            )
+        ).alias("p")
+    ).select("p.*")
+    x, y = F.col("x"), F.col("y")
+    stats = pairs.groupBy("i", "j").agg(
+        F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("corr")
+    )
+    k = len(names)
+    grid = spark.createDataFrame([(i, j) for i in range(k) for j in range(i, k)], "i int, j int")
+    return grid.join(stats, on=["i", "j"], how="left")
+
+
 def corr_cells(df: DataFrame, min_columns: int = 2) -> DataFrame:
     """Every ordered pair of numeric columns: ``col_a, col_b, corr`` (unrounded)."""
     names = _numeric_names(df, min_columns)
-    parts = []
-    for chunk, row in _triangle(df, names):
-        cells = []
-        for i, j in chunk:
-            c = F.col(f"_c{i}_{j}")
-            cells.append(F.struct(F.lit(names[i]).alias("col_a"), F.lit(names[j]).alias("col_b"), c.alias("corr")))
-            if i != j:
-                cells.append(F.struct(F.lit(names[j]).alias("col_a"), F.lit(names[i]).alias("col_b"), c.alias("corr")))
-        parts.append(row.select(F.inline(F.array(*cells))))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    tri = pair_correlations(df, names)
+    upper = tri.select(F.col("i").alias("_a"), F.col("j").alias("_b"), "corr")
+    lower = tri.where(F.col("i") != F.col("j")).select(F.col("j").alias("_a"), F.col("i").alias("_b"), "corr")
+    labels = F.array(*[F.lit(n) for n in names])
+    return upper.unionByName(lower).select(
+        F.element_at(labels, F.col("_a") + 1).alias("col_a"),
+        F.element_at(labels, F.col("_b") + 1).alias("col_b"),
+        "corr",
+    )
 
 
 def corr_bands(df: DataFrame, min_columns: int = 1) -> DataFrame:
@@ -88,23 +91,11 @@ def corr_matrix(df: DataFrame) -> DataFrame:
     names = _numeric_names(df, 1)
     if df.isEmpty():
         raise ValueError("the table has no rows")
-    batches = _triangle(df, names)
-    if len(batches) == 1:
-        row = batches[0][1]
-    else:
-        # Wide tables: the batch results are single rows; join them on a
-        # constant key (each side has exactly one row).
-        row = reduce(
-            lambda a, b: a.join(b, on="_k"),
-            [r.withColumn("_k", F.lit(0)) for _, r in batches],
-        )
-
-    def cell(i: int, j: int):
-        a, b = (i, j) if i <= j else (j, i)
-        return round2(F.col(f"_c{a}_{b}"))
-
-    rows = [
-        F.struct(F.lit(names[i]).alias("column_name"), *[cell(i, j).alias(names[j]) for j in range(len(names))])
-        for i in range(len(names))
-    ]
-    return row.select(F.inline(F.array(*rows)))
+    tri = pair_correlations(df, names)
+    both = tri.select("i", "j", "corr").unionByName(
+        tri.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "corr")
+    )
+    k = len(names)
+    wide = both.groupBy("i").pivot("j", list(range(k))).agg(F.first(round2(F.col("corr"))))
+    label = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1)
+    return wide.select(label.alias("column_name"), *[F.col(f"`{j}`").alias(names[j]) for j in range(k)])
