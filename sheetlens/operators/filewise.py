@@ -17,6 +17,7 @@ from ..sources.uploads import LOADED, NUMERIC_TYPES, data_cells, file_status
 from .columns import MAX_CATEGORIES
 from .common import join_per_group
 from .profile import RANK_BUCKETS, _numeric_rows, numeric_summary
+from .quantiles import exact_quantiles
 
 PAGE_SIZE = 100
 
@@ -157,3 +158,66 @@ def corr_view(typed: DataFrame, types: DataFrame) -> DataFrame:
     )
     r = round2(F.col("corr"))
     return both.select("file_id", "col_a", "col_b", r.alias("corr"), corr_band(r).alias("band"))
+
+
+def handle_missing_files(cells: DataFrame, types: DataFrame, plans: DataFrame) -> DataFrame:
+    """Apply a cleaning plan per file to the cell table; returns cleaned cells.
+
+    ``plans`` holds ``file_id, column_name, strategy``. The rules are those of
+    :func:`sheetlens.operators.cleaning.handle_missing`, applied to every file
+    at once: columns with gaps in table order, drops affecting only later
+    statistics, means and medians of long or double columns over the rows
+    kept by earlier drops, fills written as decimal text.
+    """
+    data = data_cells(cells)
+    gaps = data.groupBy("file_id", "position").agg(F.count_if(F.col("value").isNull()).alias("_gaps"))
+    plan = (
+        plans.join(types.select("file_id", "position", "column_name", "data_type"), on=["file_id", "column_name"])
+        .join(gaps.where(F.col("_gaps") > 0), on=["file_id", "position"])
+        .select("file_id", "position", "strategy", "data_type")
+    )
+    drops = plan.where(F.col("strategy") == "drop").select("file_id", "position")
+    fills = plan.where(F.col("strategy").isin("mean", "median") & F.col("data_type").isin(*NUMERIC_TYPES)).select(
+        "file_id", "position", "strategy"
+    )
+    first_drop = (
+        data.where(F.col("value").isNull())
+        .join(drops, on=["file_id", "position"], how="left_semi")
+        .groupBy("file_id", "row_no")
+        .agg(F.min("position").alias("_fd"))
+    )
+    marked = data.join(first_drop, on=["file_id", "row_no"], how="left")
+    candidates = marked.join(fills, on=["file_id", "position"]).where(
+        F.col("value").isNotNull() & (F.col("_fd").isNull() | (F.col("_fd") > F.col("position")))
+    ).select("file_id", "position", "strategy", F.col("value").try_cast("double").alias("_v"))
+    means = candidates.where(F.col("strategy") == "mean").groupBy("file_id", "position").agg(F.avg("_v").alias("_stat"))
+    medians = exact_quantiles(candidates.where(F.col("strategy") == "median"), "_v", [0.5], by=["file_id", "position"])
+    stats = means.unionByName(medians.select("file_id", "position", F.col("q0").alias("_stat")))
+    kept = marked.where(F.col("_fd").isNull()).join(stats, on=["file_id", "position"], how="left")
+    filled = F.col("value").isNull() & F.col("_stat").isNotNull()
+    cleaned = kept.select(
+        "file_id",
+        "row_no",
+        "position",
+        "column_name",
+        F.when(filled, F.col("_stat").cast("string")).otherwise(F.col("value")).alias("value"),
+        F.when(filled, F.lit("n")).otherwise(F.col("kind")).alias("kind"),
+    )
+    heads = cells.where(F.col("row_no") == 0)
+    n_rows = cleaned.groupBy("file_id").agg(F.countDistinct("row_no").alias("_n"))
+    heads = heads.join(n_rows, on="file_id", how="left").withColumn("n_rows", F.coalesce("_n", F.lit(0)).cast("long")).drop("_n")
+    cols = heads.columns
+    body = cleaned.select(
+        "file_id",
+        F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("string").alias("format"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("long").alias("n_rows"),
+        "row_no",
+        "position",
+        "column_name",
+        "value",
+        "kind",
+    )
+    return heads.select(*cols).unionByName(body)

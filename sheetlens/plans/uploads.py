@@ -143,3 +143,68 @@ def ingest_landing_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = listed.join(names, on="file_id").select("file_id", F.col("_name").alias("file_name"), "body")
     cells = up.read_sheets(listed)
     return landing.write_ingest(cells, scratch_path(spark, "ingest"))
+
+
+STRATEGY_FIELD = "strategy_"
+
+
+def request_plans(requests: DataFrame) -> DataFrame:
+    """Per request: ``file_id, request_id, requested_at, column_name, strategy``.
+
+    Fields named ``strategy_<column>`` carry the strategy; when a name repeats,
+    its first field wins. Values are kept exactly (case and spaces matter).
+    """
+    fields = requests.select("file_id", "request_id", "requested_at", F.posexplode("fields").alias("_pos", "_f"))
+    named = fields.where(F.col("_f.name").startswith(STRATEGY_FIELD)).select(
+        "file_id",
+        "request_id",
+        "requested_at",
+        "_pos",
+        F.substring(F.col("_f.name"), len(STRATEGY_FIELD) + 1, 1 << 30).alias("column_name"),
+        F.col("_f.value").alias("strategy"),
+    )
+    return named.groupBy("file_id", "request_id", "requested_at", "column_name").agg(
+        F.min_by("strategy", "_pos").alias("strategy")
+    )
+
+
+def replay_cleaning_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every cleaning form, in time order, to the upload it targets.
+
+    Requests are replayed in rounds: round r applies each file's r-th request
+    (by ``requested_at``, then ``request_id``) to every targeted file at
+    once, writes the cleaned files in their own format, and parses them again
+    for the next round, as a rewrite followed by a fresh read would. Landing
+    files are never touched; the final files are written to a new folder.
+    Result per loaded file targeted at least once: ``file_id, n_requests,
+    n_rows, n_cols, n_missing``.
+    """
+    from pyspark.sql import Window
+
+    ups = uploads(spark, tables_dir)
+    requests = load(spark, tables_dir, "cleaning_requests")
+    cells = up.read_sheets(ups.join(requests.select("file_id").distinct(), on="file_id", how="left_semi"))
+    loaded_ids = filewise.loaded(cells).select("file_id")
+    reqs = requests.join(loaded_ids, on="file_id", how="left_semi")
+    order = Window.partitionBy("file_id").orderBy("requested_at", "request_id")
+    reqs = reqs.withColumn("_seq", F.row_number().over(order)).checkpoint(eager=True)
+    counts = reqs.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_requests"), F.max("_seq").alias("_rounds"))
+    rounds = counts.agg(F.max("_rounds")).first()[0] or 0
+    plans = request_plans(reqs.drop("_seq")).join(reqs.select("request_id", "_seq"), on="request_id")
+    files = ups.join(loaded_ids, on="file_id", how="left_semi").select("file_id", "file_name", "body")
+    for r in range(1, rounds + 1):
+        cells = up.read_sheets(files)
+        types = up.infer_types(cells)
+        round_plans = plans.where(F.col("_seq") == r).select("file_id", "column_name", "strategy")
+        targeted = reqs.where(F.col("_seq") == r).select("file_id")
+        cleaned = filewise.handle_missing_files(cells.join(targeted, on="file_id", how="left_semi"), types, round_plans)
+        rewritten = up.write_sheets(cleaned)
+        untouched = files.join(targeted, on="file_id", how="left_anti")
+        path = scratch_path(spark, f"replay-round-{r}")
+        untouched.unionByName(rewritten).write.parquet(path)
+        files = spark.read.parquet(path)
+    file_io.write_bodies(files, scratch_path(spark, "cleaned-files"))
+    final = filewise.browse_summary(up.read_sheets(files))
+    return counts.join(final, on="file_id").select(
+        "file_id", F.col("n_requests").cast("long"), "n_rows", "n_cols", "n_missing"
+    )

@@ -326,3 +326,25 @@ def _read_xlsx(body: bytes):
             cells.append((value, kind))
         out.append(cells)
     return names, out
+
+
+# ---------------------------------------------------------------------------
+# Writing one file back in its own format
+# ---------------------------------------------------------------------------
+
+
+def write_csv_bytes(names: list[str], rows: list[list[str | None]]) -> bytes:
+    """A UTF-8 CSV file with a header; missing cells are written empty."""
+    out = io.StringIO()
+    w = csv.writer(out, lineterminator="\n")
+    w.writerow(names)
+    for row in rows:
+        w.writerow(["" if v is None else v for v in row])
+    return out.getvalue().encode("utf-8")
+
+
+def write_xlsx_bytes(names: list[str], rows: list[list[tuple[str | None, str | None]]]) -> bytes:
+    """A one-sheet workbook of (value text, kind) cells, kinds as :func:`read_xlsx_bytes` gives them."""
+    from .xlsx import workbook_bytes
+
+    return workbook_bytes(names, rows)

@@ -219,3 +219,51 @@ def typed_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
         F.when(v.isNotNull(), text).alias("text"),
         num.alias("num"),
     )
+
+
+def _writer(batch_key_cols=("file_id",)):
+    def write(key, pdf):
+        import pandas as pd
+
+        fmt = pdf["format"].dropna().iloc[0] if pdf["format"].notna().any() else "csv"
+        name = pdf["file_name"].dropna().iloc[0]
+        head = pdf[pdf["row_no"] == 0].sort_values("position")
+        names = head["column_name"].tolist()
+        data = pdf[pdf["row_no"] > 0]
+        rows = []
+        for _, cells in data.sort_values(["row_no", "position"]).groupby("row_no", sort=True):
+            values = [None] * len(names)
+            kinds = [None] * len(names)
+            for pos, value, kind in zip(cells["position"], cells["value"], cells["kind"]):
+                values[int(pos)] = None if value is None or (isinstance(value, float) and value != value) else value
+                kinds[int(pos)] = kind if isinstance(kind, str) else None
+            rows.append(list(zip(values, kinds)) if fmt == "xlsx" else values)
+        if fmt == "xlsx":
+            body = sheetfile.write_xlsx_bytes(names, rows)
+        else:
+            body = sheetfile.write_csv_bytes(names, rows)
+        return pd.DataFrame({"file_id": [int(key[0])], "file_name": [name], "body": [body]})
+
+    return write
+
+
+def write_sheets(cells: DataFrame) -> DataFrame:
+    """Serialise loaded files' cells back into files in their own format.
+
+    Returns ``file_id, file_name, body``. A file is one unit of work (one
+    group), as it was when it arrived as one body.
+    """
+    heads = cells.where((F.col("row_no") == 0) & (F.col("position") == 0)).select(
+        "file_id", F.col("file_name").alias("_n"), F.col("format").alias("_f")
+    )
+    tagged = cells.where(F.col("row_no") >= 0).join(heads, on="file_id").select(
+        "file_id",
+        F.col("_n").alias("file_name"),
+        F.col("_f").alias("format"),
+        "row_no",
+        "position",
+        "column_name",
+        "value",
+        "kind",
+    )
+    return tagged.groupBy("file_id").applyInPandas(_writer(), "file_id long, file_name string, body binary")

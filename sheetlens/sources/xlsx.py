@@ -261,3 +261,43 @@ def scan_excel(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
         v = null_if_token(col(f.name))
         out.append((v if isinstance(f.dataType, T.StringType) else v.cast(f.dataType)).alias(f.name))
     return raw.select(*out)
+
+
+def workbook_bytes(names: list[str], rows: list[list[tuple[str | None, str | None]]]) -> bytes:
+    """An in-memory one-sheet workbook of (value text, kind) cells.
+
+    Kinds: ``n`` number text, ``b`` ``true``/``false``, ``d`` timestamp text,
+    ``s`` (or None) text.
+    """
+    import io
+
+    letters = [_column_letters(i) for i in range(len(names))]
+    parts = [_SHEET_HEAD, '<row r="1">', "".join(_cell_xml(f"{letters[i]}1", n, "s") for i, n in enumerate(names)), "</row>"]
+    for r, row in enumerate(rows, start=2):
+        cells = []
+        for i, (value, kind) in enumerate(row):
+            if value is None:
+                continue
+            ref = f"{letters[i]}{r}"
+            if kind == "n":
+                cells.append(f'<c r="{ref}"><v>{value}</v></c>')
+            elif kind == "b":
+                cells.append(_cell_xml(ref, value == "true", "b"))
+            elif kind == "d":
+                cells.append(_cell_xml(ref, dt.datetime.fromisoformat(value), "d"))
+            else:
+                cells.append(_cell_xml(ref, value, "s"))
+        parts.append(f'<row r="{r}">{"".join(cells)}</row>')
+    parts.append(_SHEET_TAIL)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_DEFLATED) as z:
+        for name, body in (
+            ("[Content_Types].xml", _CONTENT_TYPES),
+            ("_rels/.rels", _ROOT_RELS),
+            ("xl/workbook.xml", _WORKBOOK),
+            ("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS),
+            ("xl/styles.xml", _STYLES),
+            ("xl/worksheets/sheet1.xml", "".join(parts)),
+        ):
+            z.writestr(name, body)
+    return buf.getvalue()
