@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ..functions.columns import all_of, col, field, is_numeric, missing, present_value
 from .columns import group_label
 from .common import join_per_group
+from ..session import materialize
 from .quantiles import exact_quantiles
 
 WHISKER = 1.5
@@ -125,8 +126,8 @@ def box_stats_approx(df: DataFrame, group: str, value: str, accuracy: int = APPR
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("_g", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
         .select("*", (F.col("q1") - F.lit(WHISKER) * iqr).alias("_lo"), (F.col("q3") + F.lit(WHISKER) * iqr).alias("_hi"))
-        .checkpoint(eager=True)
     )
+    fences = materialize(fences, "box-fences")
     v = F.col("_v")
     keys = ["_g", "n", "q1", "median", "q3", "_lo", "_hi"]
     stats = join_per_group(base, fences, on=["_g"]).groupBy(*keys).agg(

@@ -15,9 +15,11 @@ aggregation buffer, which does not survive a hot group holding a third of a
 3. A window over each (group, target) bracket ranks the few candidate values,
    and the order statistics are read off and interpolated.
 
-A bracket that misses its rank (the sketch's error bound makes this
-impossible in practice) is detected and the whole computation repeats with a
-wider margin, up to the full value range, so the result is always exact.
+Groups of at most ``accuracy`` values skip the sketch and rank their whole
+(bounded) value set. A bracket that misses its rank (the sketch's error
+bound makes this impossible in practice) is detected and the whole
+computation repeats with a wider margin, up to the full value range, so the
+result is always exact.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 DEFAULT_ACCURACY = 100_000
 _MARGIN = 3.0
 
@@ -60,7 +64,7 @@ def exact_quantiles(
         result = _quantiles_once(base, probs, by, accuracy, margin)
         if result is None:
             return _empty(df.sparkSession, base, by, len(probs))
-        result = result.checkpoint(eager=True)
+        result = materialize(result, "quantiles")
         if result.where(~F.col("_ok")).limit(1).count() == 0 or margin >= 1.0:
             return result.drop("_ok")
         margin = min(1.0, margin * 10)
@@ -88,8 +92,12 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
     )
 
     def bounds(i: int, src) -> tuple:
-        lo = F.when(F.lit(lo_ps[i] <= 0.0), src["_min"]).otherwise(src["_br"][i])
-        hi = F.when(F.lit(hi_ps[i] >= 1.0), src["_max"]).otherwise(src["_br"][k + i])
+        # Groups of at most ``accuracy`` values are ranked whole: the sketch's
+        # rank (p n) and the interpolation's rank (p (n - 1)) can differ by one,
+        # which the margin only covers in larger groups.
+        small = src["_n"] <= F.lit(accuracy)
+        lo = F.when(F.lit(lo_ps[i] <= 0.0) | small, src["_min"]).otherwise(src["_br"][i])
+        hi = F.when(F.lit(hi_ps[i] >= 1.0) | small, src["_max"]).otherwise(src["_br"][k + i])
         return lo, hi
 
     if by:
@@ -119,9 +127,10 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
             return None
         n = row["_n"]
         tgt = []
+        small = n <= accuracy
         for i, p in enumerate(probs):
-            lo = row["_min"] if lo_ps[i] <= 0.0 else row["_br"][i]
-            hi = row["_max"] if hi_ps[i] >= 1.0 else row["_br"][k + i]
+            lo = row["_min"] if lo_ps[i] <= 0.0 or small else row["_br"][i]
+            hi = row["_max"] if hi_ps[i] >= 1.0 or small else row["_br"][k + i]
             h = p * (n - 1)
             tgt.append(
                 F.struct(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import filewise
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources import files as file_io
 from ..sources import landing
 from ..sources import uploads as up
@@ -187,7 +187,7 @@ def replay_cleaning_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded_ids = filewise.loaded(cells).select("file_id")
     reqs = requests.join(loaded_ids, on="file_id", how="left_semi")
     order = Window.partitionBy("file_id").orderBy("requested_at", "request_id")
-    reqs = reqs.withColumn("_seq", F.row_number().over(order)).checkpoint(eager=True)
+    reqs = materialize(reqs.withColumn("_seq", F.row_number().over(order)), "replay-requests")
     counts = reqs.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_requests"), F.max("_seq").alias("_rounds"))
     rounds = counts.agg(F.max("_rounds")).first()[0] or 0
     plans = request_plans(reqs.drop("_seq")).join(reqs.select("request_id", "_seq"), on="request_id")

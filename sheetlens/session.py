@@ -56,3 +56,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/sheetlens/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once to a new folder under the checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing it) with one job, where an eager ``checkpoint`` of an
+    unpersisted plan computes it twice.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.tokens import BOOL_SPELLINGS, FLOAT_PATTERN, INT_PATTERN
-from ..session import scratch_path
+from ..session import materialize as write_and_reread
 from . import sheetfile
 
 CELL_SCHEMA = (
@@ -103,10 +103,7 @@ def read_sheets(files: DataFrame, mode: str = "sheets", materialize: bool = True
     cells = files.select("file_id", "file_name", "body").mapInPandas(_parser(mode), CELL_SCHEMA)
     if not materialize:
         return cells
-    spark = files.sparkSession
-    path = scratch_path(spark, "cells")
-    cells.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_and_reread(cells, "cells")
 
 
 def file_status(cells: DataFrame) -> DataFrame:
