@@ -295,6 +295,12 @@ def _temporal_summary(long_df: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _numeric_text():
+    """A numeric summary value as text: the count as plain digits, the rest as decimals."""
+    v = F.col("value")
+    return F.when(F.col("label") == "count", v.cast("long").cast("string")).otherwise(as_text(v, T.DoubleType()))
+
+
 def describe_any(df: DataFrame, name: str) -> DataFrame:
     """Generic summary of any column, with no role guard: ``label, value`` (text).
 
@@ -306,7 +312,7 @@ def describe_any(df: DataFrame, name: str) -> DataFrame:
     if is_numeric(dt):
         long_df = df.select(present_value(df, name).cast("double").alias("_v"))
         rows = _numeric_rows(numeric_summary(long_df, []), [])
-        return rows.select("label", as_text(F.col("value"), T.DoubleType()).alias("value"))
+        return rows.select("label", _numeric_text().alias("value"))
     if is_temporal(dt):
         long_df = df.select(_micros(col(name), dt).alias("_v"))
         return _temporal_summary(long_df, [])
@@ -328,7 +334,7 @@ def profile_all_columns(df: DataFrame) -> DataFrame:
         names = df.sparkSession.createDataFrame([(n,) for n in numeric], "column_name string")
         summary = names.join(summary, on="column_name", how="left").fillna(0, subset=["count"])
         rows = _numeric_rows(summary, ["column_name"])
-        parts.append(rows.select("column_name", "label", as_text(F.col("value"), T.DoubleType()).alias("value")))
+        parts.append(rows.select("column_name", "label", _numeric_text().alias("value")))
     if temporal:
         long_df = _stack(df, [f.name for f in temporal], lambda n: _micros(col(n), field(df, n).dataType))
         parts.append(_temporal_summary(long_df, ["column_name"]))

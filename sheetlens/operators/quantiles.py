@@ -15,8 +15,9 @@ aggregation buffer, which does not survive a hot group holding a third of a
 3. A window over each (group, target) bracket ranks the few candidate values,
    and the order statistics are read off and interpolated.
 
-Groups of at most ``accuracy`` values skip the sketch and rank their whole
-(bounded) value set. A bracket that misses its rank (the sketch's error
+The sketch is asked for brackets of several widths at once; each group uses
+the narrowest one that is valid for its size, and groups of fewer than ten
+values rank their whole value set. A bracket that misses its rank (the sketch's error
 bound makes this impossible in practice) is detected and the whole
 computation repeats with a wider margin, up to the full value range, so the
 result is always exact.
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .common import join_per_group
 
 DEFAULT_ACCURACY = 100_000
 _MARGIN = 3.0
@@ -76,34 +78,54 @@ def _empty(spark, base: DataFrame, by: list[str], k: int) -> DataFrame:
     return base.limit(0).select(*cols)
 
 
+# Bracket half-widths, narrowest first, and the smallest group each is valid
+# for. The sketch ranks at p n with error n / accuracy, while interpolation
+# needs ranks floor(p (n - 1)) and ceil(p (n - 1)), up to two ranks away, so a
+# half-width d covers groups with (d - 1 / accuracy) n >= 2. Smaller groups
+# are ranked whole.
+def _widths(accuracy: int, margin: float) -> list[tuple[float, int]]:
+    eps = 1.0 / accuracy
+    out = []
+    d = margin
+    while d < 0.5:
+        out.append((d, int(2.0 / (d - eps)) + 1 if d > eps else 1 << 62))
+        d *= 10
+    return out
+
+
 def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy: int, margin: float):
     k = len(probs)
-    if margin >= 1.0:
-        lo_ps = [0.0] * k
-        hi_ps = [1.0] * k
-    else:
-        lo_ps = [max(0.0, p - margin) for p in probs]
-        hi_ps = [min(1.0, p + margin) for p in probs]
-    summary = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", lo_ps + hi_ps, accuracy).alias("_br"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-    )
-
-    def bounds(i: int, src) -> tuple:
-        # Groups of at most ``accuracy`` values are ranked whole: the sketch's
-        # rank (p n) and the interpolation's rank (p (n - 1)) can differ by one,
-        # which the margin only covers in larger groups.
-        small = src["_n"] <= F.lit(accuracy)
-        lo = F.when(F.lit(lo_ps[i] <= 0.0) | small, src["_min"]).otherwise(src["_br"][i])
-        hi = F.when(F.lit(hi_ps[i] >= 1.0) | small, src["_max"]).otherwise(src["_br"][k + i])
+    widths = _widths(accuracy, margin) if margin < 1.0 else []
+    levels = []
+    for p in probs:
+        for d, _ in widths:
+            levels += [max(0.0, p - d), min(1.0, p + d)]
+    aggs = [F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")]
+    if levels:
+        aggs.append(F.percentile_approx("_v", levels, accuracy).alias("_br"))
+    summary = base.groupBy(*by).agg(*aggs)
+
+    def bracket(i: int, n, br, vmin, vmax, lit):
+        """(lo, hi) for target i: the narrowest valid width, else the whole range."""
+        lo, hi = vmin, vmax
+        for w in reversed(range(len(widths))):
+            d, min_n = widths[w]
+            j = 2 * (i * len(widths) + w)
+            p_lo, p_hi = levels[j], levels[j + 1]
+            lo_w = vmin if p_lo <= 0.0 else br[j]
+            hi_w = vmax if p_hi >= 1.0 else br[j + 1]
+            if lit:
+                if n >= min_n:
+                    lo, hi = lo_w, hi_w
+            else:
+                lo = F.when(n >= F.lit(min_n), lo_w).otherwise(lo)
+                hi = F.when(n >= F.lit(min_n), hi_w).otherwise(hi)
         return lo, hi
 
     if by:
         target_cols = []
         for i, p in enumerate(probs):
-            lo, hi = bounds(i, summary)
+            lo, hi = bracket(i, summary["_n"], summary["_br"] if levels else None, summary["_min"], summary["_max"], False)
             h = F.lit(p) * (summary["_n"] - 1)
             target_cols.append(
                 F.struct(
@@ -115,10 +137,10 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
                     h.alias("h"),
                 )
             )
-        targets = summary.select(*by, "_n", F.array(*target_cols).alias("_t"))
-        # One row per group: a broadcast when small, a shuffle join (split by
-        # AQE when a group is hot) beyond that.
-        tagged = base.join(targets, on=by, how="inner")
+        # One row per group, written once; broadcast to the values when its
+        # row count is small, joined by shuffle (AQE splits a hot group) beyond.
+        targets = materialize(summary.select(*by, "_n", F.array(*target_cols).alias("_t")), "quantile-targets")
+        tagged = join_per_group(base, targets, on=by)
         n_col = F.col("_n")
         tgt = [F.col("_t")[i] for i in range(k)]
     else:
@@ -127,10 +149,8 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
             return None
         n = row["_n"]
         tgt = []
-        small = n <= accuracy
         for i, p in enumerate(probs):
-            lo = row["_min"] if lo_ps[i] <= 0.0 or small else row["_br"][i]
-            hi = row["_max"] if hi_ps[i] >= 1.0 or small else row["_br"][k + i]
+            lo, hi = bracket(i, n, row["_br"] if levels else None, row["_min"], row["_max"], True)
             h = p * (n - 1)
             tgt.append(
                 F.struct(
@@ -173,17 +193,21 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
     ranked = counts.withColumn("_end", F.sum("c").over(w) - 1).withColumn("_start", F.col("_end") - F.col("c") + 1)
     hit_lo = (F.col("_start") <= F.col("klo")) & (F.col("klo") <= F.col("_end")) & F.col("bv").isNotNull()
     hit_hi = (F.col("_start") <= F.col("khi")) & (F.col("khi") <= F.col("_end")) & F.col("bv").isNotNull()
-    per_target = ranked.groupBy(*keys).agg(
-        F.max(F.when(hit_lo, F.col("bv"))).alias("vlo"),
-        F.max(F.when(hit_hi, F.col("bv"))).alias("vhi"),
-    )
-    q = F.col("vlo") + (F.col("h") - F.col("klo")) * (F.col("vhi") - F.col("vlo"))
-    per_target = per_target.select(
-        *by, "_n", "i", q.alias("q"), (F.col("vlo").isNotNull() & F.col("vhi").isNotNull()).alias("ok")
-    )
-    out = per_target.groupBy(*by).agg(
-        F.max("_n").alias("n"),
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(k)],
-        (F.bool_and("ok") & (F.count(F.lit(1)) == k)).alias("_ok"),
-    )
+    hits = ranked.where(hit_lo | hit_hi | F.col("bv").isNull())
+    i = F.col("i")
+    aggs = [F.max("_n").alias("n")]
+    for t in range(k):
+        aggs += [
+            F.max(F.when((i == t) & hit_lo, F.col("bv"))).alias(f"_lo{t}"),
+            F.max(F.when((i == t) & hit_hi, F.col("bv"))).alias(f"_hi{t}"),
+            F.max(F.when(i == t, F.col("h") - F.col("klo"))).alias(f"_f{t}"),
+        ]
+    per_group = hits.groupBy(*by).agg(*aggs)
+    ok = F.lit(True)
+    qs = []
+    for t in range(k):
+        lo, hi, frac = F.col(f"_lo{t}"), F.col(f"_hi{t}"), F.col(f"_f{t}")
+        qs.append((lo + frac * (hi - lo)).alias(f"q{t}"))
+        ok = ok & lo.isNotNull() & hi.isNotNull()
+    out = per_group.select(*by, "n", *qs, ok.alias("_ok"))
     return out

@@ -124,3 +124,13 @@ SELECT a.col AS col_a, b.col AS col_b,
        THEN regr_sxy(b.x, a.x) / sqrt(regr_sxx(b.x, a.x) * regr_syy(b.x, a.x)) END AS corr
 FROM l a JOIN l b USING (_r) GROUP BY 1, 2
 """
+
+AIR_TABLE_STATS_SQL = """
+SELECT count(*) AS n_rows, 12 AS n_cols,
+  CAST(count_if(reading_id IS NULL) + count_if(station_code IS NULL) + count_if(read_at IS NULL)
+     + count_if(received_at IS NULL) + count_if(pm25 IS NULL OR isnan(pm25)) + count_if(pm10 IS NULL OR isnan(pm10))
+     + count_if(temperature_c IS NULL OR isnan(temperature_c))
+     + count_if(humidity_pct IS NULL OR isnan(humidity_pct)) + count_if(wind_kmh IS NULL OR isnan(wind_kmh))
+     + count_if(battery_pct IS NULL) + count_if(firmware IS NULL) + count_if(status IS NULL) AS BIGINT) AS n_missing
+FROM air_readings
+"""

@@ -50,3 +50,21 @@ SELECT CAST(CASE column_name WHEN 'source_file' THEN 1 WHEN 'seller' THEN 2 WHEN
   column_name, CAST(count(*) AS BIGINT) AS missing
 FROM l JOIN t ON l.v = t.tok GROUP BY column_name
 """
+
+LISTING_CELLS_NULLED_SQL = """
+SELECT line_no,
+  CASE WHEN source_file IN ({t}) THEN NULL ELSE source_file END AS source_file,
+  CASE WHEN seller IN ({t}) THEN NULL ELSE seller END AS seller,
+  CASE WHEN city IN ({t}) THEN NULL ELSE city END AS city,
+  CASE WHEN area IN ({t}) THEN NULL ELSE area END AS area,
+  CASE WHEN price IN ({t}) THEN NULL ELSE price END AS price,
+  CASE WHEN bedrooms IN ({t}) THEN NULL ELSE bedrooms END AS bedrooms,
+  CASE WHEN parking IN ({t}) THEN NULL ELSE parking END AS parking,
+  CASE WHEN listed_on IN ({t}) THEN NULL ELSE listed_on END AS listed_on,
+  CASE WHEN note IN ({t}) THEN NULL ELSE note END AS note
+FROM listing_cells
+""".replace(
+    "{t}",
+    "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
+    "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'",
+)

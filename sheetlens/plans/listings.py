@@ -307,3 +307,54 @@ q AS (SELECT g, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM
 SELECT l.* FROM listings l JOIN q ON l.property_type = q.g
 WHERE NOT isnan(l.price) AND (l.price < q1 - 1.5 * (q3 - q1) OR l.price > q3 + 1.5 * (q3 - q1))
 """
+
+LISTINGS_MISSING_REPORT_SQL = """
+WITH flags AS (
+  SELECT count_if(listing_id IS NULL) AS listing_id, count_if(seller_code IS NULL) AS seller_code,
+    count_if(city IS NULL) AS city, count_if(district IS NULL) AS district,
+    count_if(property_type IS NULL) AS property_type, count_if(price IS NULL OR isnan(price)) AS price,
+    count_if(area_m2 IS NULL OR isnan(area_m2)) AS area_m2, count_if(bedrooms IS NULL) AS bedrooms,
+    count_if(bathrooms IS NULL) AS bathrooms, count_if(floors IS NULL) AS floors,
+    count_if(has_parking IS NULL) AS has_parking, count_if(is_verified IS NULL) AS is_verified,
+    count_if(listed_at IS NULL) AS listed_at, count_if(updated_at IS NULL) AS updated_at,
+    count_if(description IS NULL) AS description
+  FROM listings),
+cols(position, column_name, is_numeric) AS (VALUES
+  (0, 'listing_id', true), (1, 'seller_code', false), (2, 'city', false), (3, 'district', false),
+  (4, 'property_type', false), (5, 'price', true), (6, 'area_m2', true), (7, 'bedrooms', true),
+  (8, 'bathrooms', true), (9, 'floors', true), (10, 'has_parking', false), (11, 'is_verified', false),
+  (12, 'listed_at', false), (13, 'updated_at', false), (14, 'description', false)),
+m AS (UNPIVOT flags ON COLUMNS(*) INTO NAME column_name VALUE missing)
+SELECT CAST(position AS INTEGER) AS position, column_name, CAST(missing AS BIGINT) AS missing, is_numeric
+FROM m JOIN cols USING (column_name) WHERE missing > 0
+"""
+
+LISTINGS_DISTINCT_COUNTS_SQL = """
+WITH d AS (
+  SELECT count(DISTINCT listing_id) AS listing_id, count(DISTINCT seller_code) AS seller_code,
+    count(DISTINCT city) AS city, count(DISTINCT district) AS district,
+    count(DISTINCT property_type) AS property_type,
+    count(DISTINCT CASE WHEN NOT isnan(price) THEN price + 0.0 END) AS price,
+    count(DISTINCT CASE WHEN NOT isnan(area_m2) THEN area_m2 + 0.0 END) AS area_m2,
+    count(DISTINCT bedrooms) AS bedrooms, count(DISTINCT bathrooms) AS bathrooms,
+    count(DISTINCT floors) AS floors, count(DISTINCT has_parking) AS has_parking,
+    count(DISTINCT is_verified) AS is_verified, count(DISTINCT listed_at) AS listed_at,
+    count(DISTINCT updated_at) AS updated_at, count(DISTINCT description) AS description
+  FROM listings),
+cols(position, column_name) AS (VALUES
+  (0, 'listing_id'), (1, 'seller_code'), (2, 'city'), (3, 'district'), (4, 'property_type'), (5, 'price'),
+  (6, 'area_m2'), (7, 'bedrooms'), (8, 'bathrooms'), (9, 'floors'), (10, 'has_parking'),
+  (11, 'is_verified'), (12, 'listed_at'), (13, 'updated_at'), (14, 'description')),
+u AS (UNPIVOT d ON COLUMNS(*) INTO NAME column_name VALUE n_distinct)
+SELECT CAST(position AS INTEGER) AS position, column_name, CAST(n_distinct AS BIGINT) AS n_distinct
+FROM u JOIN cols USING (column_name)
+"""
+
+CITY_TEXT_SUMMARY_SQL = """
+WITH c AS (SELECT city, count(*) AS n FROM listings WHERE city IS NOT NULL GROUP BY city),
+t AS (SELECT city AS top, n AS freq FROM c ORDER BY n DESC, city COLLATE "C" LIMIT 1)
+SELECT 'count' AS label, CAST((SELECT sum(n) FROM c) AS VARCHAR) AS value UNION ALL
+SELECT 'unique', CAST((SELECT count(*) FROM c) AS VARCHAR) UNION ALL
+SELECT 'top', (SELECT top FROM t) UNION ALL
+SELECT 'freq', CAST((SELECT freq FROM t) AS VARCHAR)
+"""

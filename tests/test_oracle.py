@@ -38,6 +38,11 @@ CASES = {
     "box_stats_pm25_by_station": (air.box_stats_pm25_by_station, air.PM25_BOX_BY_STATION_SQL),
     "describe_numeric_pm25": (air.describe_numeric_pm25, air.PM25_SUMMARY_SQL),
     "corr_cells_air": (air.corr_cells_air, air.AIR_CORR_CELLS_SQL),
+    "null_tokens_listing_cells": (cells.null_tokens_listing_cells, cells.LISTING_CELLS_NULLED_SQL),
+    "missing_report_listings": (listings.missing_report_listings, listings.LISTINGS_MISSING_REPORT_SQL),
+    "distinct_counts_listings": (listings.distinct_counts_listings, listings.LISTINGS_DISTINCT_COUNTS_SQL),
+    "describe_any_city": (listings.describe_any_city, listings.CITY_TEXT_SUMMARY_SQL),
+    "table_stats_air": (air.table_stats_air, air.AIR_TABLE_STATS_SQL),
     "token_missing_report_listing_cells": (
         cells.token_missing_report_listing_cells,
         cells.LISTING_CELLS_TOKEN_COUNTS_SQL,
