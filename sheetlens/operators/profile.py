@@ -94,11 +94,22 @@ def top_values(df: DataFrame, name: str, k: int = 10) -> DataFrame:
     The limit runs as a per-partition top-k followed by a merge of those, so
     no task sorts all distinct values.
     """
-    counts = value_counts(df, name)
-    order = [F.col("count").desc(), F.col("value").asc()]
-    top = counts.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "value", "count"
+    return rank_top_k(value_counts(df, name), "value", k)
+
+
+def rank_top_k(counts: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` highest ``count`` rows of ``counts`` ranked 1..k, ties by ascending ``key``.
+
+    The limit is a per-partition top-k merged in one task (at most ``k`` rows
+    per partition); the ranks come from sorting those ``k`` winners inside a
+    single aggregate, with no window over the data.
+    """
+    top = counts.orderBy(F.col("count").desc(), F.col(key).asc()).limit(k)
+    ranked = top.agg(F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("_c"), F.col(key).alias("_k")))).alias("_top"))
+    return ranked.select(F.posexplode("_top").alias("_pos", "_e")).select(
+        (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("_e._k").alias("value"),
+        (-F.col("_e._c")).alias("count"),
     )
 
 

@@ -72,15 +72,9 @@ def top_k_view(key: str, k: int = 10) -> Callable[[DataFrame], DataFrame]:
     """Shape running value counts into the ``k`` most frequent: ``rank, value, count``."""
 
     def shape(state: DataFrame) -> DataFrame:
-        from pyspark.sql import Window
-
-        order = [F.col("count").desc(), F.col(key).asc()]
-        top = state.orderBy(*order).limit(k)
-        return top.select(
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-            F.col(key).alias("value"),
-            "count",
-        )
+        from ..operators.profile import rank_top_k
+
+        return rank_top_k(state, key, k)
 
     return shape
 
