@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.formatting import corr_band, round2
 from ..sources.uploads import LOADED, NUMERIC_TYPES, data_cells, file_status
 from .columns import MAX_CATEGORIES
+from ..session import materialize
 from .common import join_per_group
 from .profile import RANK_BUCKETS, _numeric_rows, numeric_summary
 from .quantiles import exact_quantiles
@@ -187,13 +188,13 @@ def handle_missing_files(cells: DataFrame, types: DataFrame, plans: DataFrame) -
         .agg(F.min("position").alias("_fd"))
     )
     marked = data.join(first_drop, on=["file_id", "row_no"], how="left")
-    candidates = marked.join(fills, on=["file_id", "position"]).where(
+    candidates = join_per_group(marked, fills, on=["file_id", "position"]).where(
         F.col("value").isNotNull() & (F.col("_fd").isNull() | (F.col("_fd") > F.col("position")))
     ).select("file_id", "position", "strategy", F.col("value").try_cast("double").alias("_v"))
     means = candidates.where(F.col("strategy") == "mean").groupBy("file_id", "position").agg(F.avg("_v").alias("_stat"))
     medians = exact_quantiles(candidates.where(F.col("strategy") == "median"), "_v", [0.5], by=["file_id", "position"])
     stats = means.unionByName(medians.select("file_id", "position", F.col("q0").alias("_stat")))
-    kept = marked.where(F.col("_fd").isNull()).join(stats, on=["file_id", "position"], how="left")
+    kept = join_per_group(marked.where(F.col("_fd").isNull()), materialize(stats, "fill-stats"), on=["file_id", "position"], how="left")
     filled = F.col("value").isNull() & F.col("_stat").isNotNull()
     cleaned = kept.select(
         "file_id",

@@ -134,3 +134,13 @@ SELECT count(*) AS n_rows, 12 AS n_cols,
      + count_if(battery_pct IS NULL) + count_if(firmware IS NULL) + count_if(status IS NULL) AS BIGINT) AS n_missing
 FROM air_readings
 """
+
+
+def describe_continuous_air(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary tables of every continuous reading column of the logger export."""
+    return profile.describe_continuous(air(spark, tables_dir))
+
+
+def corr_bands_air(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile view's correlation table of the readings, rounded and banded."""
+    return correlation.corr_bands(air(spark, tables_dir))

@@ -68,3 +68,10 @@ FROM listing_cells
     "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
     "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'",
 )
+
+
+def column_roles_listing_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chart view's column roles of listing_cells once the reader has typed it."""
+    from ..operators import columns
+
+    return columns.column_roles(csv_source.apply_types(listing_cells(spark, tables_dir)))

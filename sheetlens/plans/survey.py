@@ -153,3 +153,22 @@ SELECT response_id, submitted_at, region,
 FROM survey_answers, s
 WHERE gender IS NOT NULL AND q3 IS NOT NULL AND satisfaction_score IS NOT NULL AND NOT isnan(satisfaction_score)
 """
+
+
+def box_stats_wait_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of waiting time per region, spellings kept apart."""
+    return charts.box_stats(survey(spark, tables_dir), "region", "wait_time_min")
+
+
+WAIT_BOX_BY_REGION_SQL = """
+WITH v AS (SELECT region AS g, wait_time_min AS x FROM survey_answers
+           WHERE region IS NOT NULL AND wait_time_min IS NOT NULL AND NOT isnan(wait_time_min)),
+q AS (SELECT g, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY g),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.g AS region, n, q1, median, q3,
+       least(q1, min(CASE WHEN x >= lo THEN x END)) AS whisker_low,
+       greatest(q3, max(CASE WHEN x <= hi THEN x END)) AS whisker_high,
+       CAST(count_if(x < lo OR x > hi) AS BIGINT) AS n_outliers
+FROM f JOIN v USING (g) GROUP BY f.g, n, q1, median, q3, lo, hi
+"""

@@ -187,7 +187,9 @@ def typed_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
     struct ordering values natively (integers, doubles, then text with false
     before true); and ``text``, the value as display text.
     """
-    d = data_cells(cells).join(types.select("file_id", "position", "data_type"), on=["file_id", "position"])
+    from ..operators.common import join_per_group
+
+    d = join_per_group(data_cells(cells), types.select("file_id", "position", "data_type"), on=["file_id", "position"])
     v = F.col("value")
     t = F.col("data_type")
     as_long = v.try_cast("bigint")

@@ -43,6 +43,7 @@ CASES = {
     "distinct_counts_listings": (listings.distinct_counts_listings, listings.LISTINGS_DISTINCT_COUNTS_SQL),
     "describe_any_city": (listings.describe_any_city, listings.CITY_TEXT_SUMMARY_SQL),
     "table_stats_air": (air.table_stats_air, air.AIR_TABLE_STATS_SQL),
+    "box_stats_wait_by_region": (survey.box_stats_wait_by_region, survey.WAIT_BOX_BY_REGION_SQL),
     "token_missing_report_listing_cells": (
         cells.token_missing_report_listing_cells,
         cells.LISTING_CELLS_TOKEN_COUNTS_SQL,

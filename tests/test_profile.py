@@ -86,3 +86,14 @@ def test_distinct_counts_exact_and_approx(spark):
     approx = {r["column_name"]: r["n_distinct"] for r in columns.distinct_counts_approx(df).collect()}
     assert exact == approx == {"x": 2, "t": 2}
     assert not math.isnan(1.0)
+
+
+def test_roles_after_typing_text_cells(spark):
+    from sheetlens.operators import columns as cols
+    from sheetlens.sources import csv as csv_source
+
+    # Made-up text cells: numbers with tokens, true/false spellings and dates.
+    rows = [(str(i), "NA" if i % 4 == 0 else str(i * 1.5), "TRUE" if i % 2 else "false", f"2024-01-{i:02d}") for i in range(1, 13)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    got = {r["column_name"]: r["role"] for r in cols.column_roles(csv_source.apply_types(df)).collect()}
+    assert got == {"a": "continuous", "b": "coded", "c": "categorical", "d": "categorical"}
