@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Per-group tables (one row per group) are broadcast to the rows they annotate
 # when they hold at most this many rows; beyond it the join shuffles, and AQE
 # splits a hot group's partition.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 250_000
 
 
 def join_per_group(big: DataFrame, per_group: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,10 +22,3 @@ def join_per_group(big: DataFrame, per_group: DataFrame, on: Sequence[str], how:
     if per_group.count() <= BROADCAST_MAX_ROWS:
         per_group = F.broadcast(per_group)
     return big.join(per_group, on=list(on), how=how)
-
-
-def labelled_rows(pairs: Sequence[tuple[str, object]], value_type: str = "double") -> object:
-    """An ``inline`` expression turning (label, Column) pairs into label rows."""
-    return F.inline(
-        F.array(*[F.struct(F.lit(label).alias("label"), c.cast(value_type).alias("value")) for label, c in pairs])
-    )

@@ -332,23 +332,69 @@ def describe_any(df: DataFrame, name: str) -> DataFrame:
 
 
 def profile_all_columns(df: DataFrame) -> DataFrame:
-    """The generic summary of every column by its kind: ``column_name, label, value``."""
+    """The generic summary of every column by its kind: ``column_name, label, value``.
+
+    Numbers and timestamps share one stacked pass: one moments aggregate and
+    one exact-quantile computation keyed by column; text and booleans share
+    one frequency aggregate. An all-missing numeric column reports count 0.
+    """
+    spark = df.sparkSession
     fields = df.schema.fields
     numeric = [f.name for f in fields if is_numeric(f.dataType)]
-    temporal = [f for f in fields if is_temporal(f.dataType)]
+    temporal = [f.name for f in fields if is_temporal(f.dataType)]
     text = [f.name for f in fields if not is_numeric(f.dataType) and not is_temporal(f.dataType)]
     parts = []
-    if numeric:
-        long_df = _stack(df, numeric, lambda n: present_value(df, n).cast("double"))
-        summary = numeric_summary(long_df, ["column_name"])
-        # An all-missing numeric column still gets a row: count 0, the rest NULL.
-        names = df.sparkSession.createDataFrame([(n,) for n in numeric], "column_name string")
-        summary = names.join(summary, on="column_name", how="left").fillna(0, subset=["count"])
-        rows = _numeric_rows(summary, ["column_name"])
-        parts.append(rows.select("column_name", "label", _numeric_text().alias("value")))
-    if temporal:
-        long_df = _stack(df, [f.name for f in temporal], lambda n: _micros(col(n), field(df, n).dataType))
-        parts.append(_temporal_summary(long_df, ["column_name"]))
+    measured = numeric + temporal
+    if measured:
+        entries = []
+        for n in measured:
+            if n in numeric:
+                v, m = present_value(df, n).cast("double"), F.lit(None).cast("decimal(20,0)")
+            else:
+                micros = _micros(col(n), field(df, n).dataType)
+                v, m = micros.cast("double"), micros.cast("decimal(20,0)")
+            entries.append(F.struct(F.lit(n).alias("column_name"), v.alias("_v"), m.alias("_m")))
+        long_df = df.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+        present = long_df.where(F.col("_v").isNotNull())
+        moments = present.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("count"),
+            F.avg("_v").alias("mean"),
+            F.stddev_samp("_v").alias("std"),
+            F.min("_v").alias("min"),
+            F.max("_v").alias("max"),
+            F.avg("_m").alias("_mean_micros"),
+        )
+        qs = exact_quantiles(long_df, "_v", QUARTILES, by=["column_name"]).select(
+            "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
+        )
+        names = spark.createDataFrame([(n,) for n in measured], "column_name string")
+        summary = names.join(join_per_group(moments, qs, on=["column_name"]), on="column_name", how="left").fillna(
+            0, subset=["count"]
+        )
+        if numeric:
+            rows = _numeric_rows(summary.where(F.col("column_name").isin(*numeric)), ["column_name"])
+            parts.append(rows.select("column_name", "label", _numeric_text().alias("value")))
+        if temporal:
+
+            def ts(c: Column) -> Column:
+                return _from_micros(F.round(c).cast("long")).cast("string")
+
+            t = summary.where(F.col("column_name").isin(*temporal))
+            labelled = [
+                ("count", F.col("count").cast("string")),
+                ("mean", ts(F.col("_mean_micros"))),
+                ("min", ts(F.col("min"))),
+                ("25%", ts(F.col("q25"))),
+                ("50%", ts(F.col("q50"))),
+                ("75%", ts(F.col("q75"))),
+                ("max", ts(F.col("max"))),
+            ]
+            parts.append(
+                t.select(
+                    "column_name",
+                    F.inline(F.array(*[F.struct(F.lit(lb).alias("label"), c.alias("value")) for lb, c in labelled])),
+                )
+            )
     if text:
         long_df = _stack(df, text, lambda n: col(n).cast("string"))
         parts.append(_text_rows(_text_summary(long_df, ["column_name"]), ["column_name"]))
