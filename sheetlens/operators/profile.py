@@ -151,9 +151,8 @@ def numeric_summary(long_df: DataFrame, by: Sequence[str], value: str = "_v") ->
     if not by:
         m = moments.first()
         if m is None:
-            return qs.limit(0).select(
-                F.lit(0).cast("long").alias("count"),
-                *[F.lit(None).cast("double").alias(x) for x in ("mean", "std", "min", "q25", "q50", "q75", "max")],
+            return long_df.sparkSession.createDataFrame(
+                [], "count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
             )
         return qs.select(
             F.lit(m["count"]).cast("long").alias("count"),
@@ -221,9 +220,7 @@ def describe_continuous(df: DataFrame, max_categories: int = MAX_CATEGORIES) ->
     roles = column_roles(df, max_categories).where(F.col("role") == "continuous").select("column_name").collect()
     names = [r[0] for r in roles]
     if not names:
-        return df.limit(0).select(
-            F.lit("").alias("column_name"), F.lit("").alias("label"), F.lit(0.0).alias("value")
-        )
+        return df.sparkSession.createDataFrame([], "column_name string, label string, value double")
     return describe_numeric_columns(df, names)
 
 
@@ -269,12 +266,8 @@ def _temporal_summary(long_df: DataFrame, by: Sequence[str]) -> DataFrame:
     else:
         row = moments.first()
         if row is None or row["count"] == 0:
-            joined = qs.limit(0).select(
-                F.lit(0).cast("long").alias("count"),
-                *[F.lit(None).cast("long").alias(x) for x in ("_mean", "_min", "_max")],
-                "q0",
-                "q1",
-                "q2",
+            joined = long_df.sparkSession.createDataFrame(
+                [], "count bigint, _mean decimal(38,4), _min bigint, _max bigint, q0 double, q1 double, q2 double"
             )
         else:
             joined = qs.select(

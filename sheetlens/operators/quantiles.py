@@ -29,6 +29,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import materialize
 from .common import join_per_group
@@ -67,15 +68,17 @@ def exact_quantiles(
         if result is None:
             return _empty(df.sparkSession, base, by, len(probs))
         result = materialize(result, "quantiles")
-        if result.where(~F.col("_ok")).limit(1).count() == 0 or margin >= 1.0:
+        if result.where(~F.col("_ok")).isEmpty() or margin >= 1.0:
             return result.drop("_ok")
         margin = min(1.0, margin * 10)
 
 
 def _empty(spark, base: DataFrame, by: list[str], k: int) -> DataFrame:
-    cols = [F.col(b) for b in by] + [F.lit(0).cast("long").alias("n")]
-    cols += [F.lit(None).cast("double").alias(f"q{i}") for i in range(k)]
-    return base.limit(0).select(*cols)
+    fields = [f for f in base.schema.fields if f.name in by]
+    schema = T.StructType(
+        fields + [T.StructField("n", T.LongType())] + [T.StructField(f"q{i}", T.DoubleType()) for i in range(k)]
+    )
+    return spark.createDataFrame([], schema)
 
 
 # Bracket half-widths, narrowest first, and the smallest group each is valid
