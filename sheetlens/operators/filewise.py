@@ -118,12 +118,17 @@ def corr_view(typed: DataFrame, types: DataFrame) -> DataFrame:
     """Per loaded file, every ordered pair of numeric columns with rounded r and band.
 
     Each row's numeric cells are gathered into one short array (the row's
-    width), the pairs of that row are emitted, and the pair co-moments are
+    width) after centring each column by its mean, the pairs of that row are
+    emitted, and the pair co-moments are
     aggregated per (file, pair) with partial aggregation. Files with no
     numeric column or no row give no rows.
     """
-    numeric = typed.where(F.col("data_type").isin(*NUMERIC_TYPES))
-    rows = numeric.where(F.col("num").isNotNull()).groupBy("file_id", "row_no").agg(
+    numeric = typed.where(F.col("data_type").isin(*NUMERIC_TYPES) & F.col("num").isNotNull())
+    # Centre each column by its mean (r is unchanged by a shift) to keep the
+    # co-moment sums accurate for values far from zero.
+    means = numeric.groupBy("file_id", "position").agg(F.avg("num").alias("_mean"))
+    centred = join_per_group(numeric, means, on=["file_id", "position"]).withColumn("num", F.col("num") - F.col("_mean"))
+    rows = centred.groupBy("file_id", "row_no").agg(
         F.collect_list(F.struct("position", F.col("num").alias("x"))).alias("_cells")
     )
     pairs = rows.select(
