@@ -121,10 +121,15 @@ def role_of(dt: T.DataType, n_distinct, max_categories: int = MAX_CATEGORIES):
     return F.lit("other")
 
 
-def column_roles(df: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFrame:
-    """Every column with ``position, column_name, n_distinct, role``."""
+def column_roles(df: DataFrame, max_categories: int = MAX_CATEGORIES, approximate: bool = False) -> DataFrame:
+    """Every column with ``position, column_name, n_distinct, role``.
+
+    With ``approximate``, ``n_distinct`` comes from :func:`distinct_counts_approx`
+    (exact up to 100, an estimate above), which avoids shuffling every distinct
+    value of long free-text columns; the roles are the same either way.
+    """
     fields = df.schema.fields
-    counts = distinct_counts(df)
+    counts = distinct_counts_approx(df) if approximate else distinct_counts(df)
     role = F.lit("other")
     for i, f in enumerate(fields):
         role = F.when(F.col("position") == i, role_of(f.dataType, F.col("n_distinct"), max_categories)).otherwise(

@@ -97,3 +97,11 @@ def test_roles_after_typing_text_cells(spark):
     df = spark.createDataFrame(rows, "a string, b string, c string, d string")
     got = {r["column_name"]: r["role"] for r in cols.column_roles(csv_source.apply_types(df)).collect()}
     assert got == {"a": "continuous", "b": "coded", "c": "categorical", "d": "categorical"}
+
+
+def test_approximate_roles_agree(spark, roles_table):
+    from sheetlens.operators import columns as cols
+
+    exact = {r["column_name"]: r["role"] for r in cols.column_roles(roles_table).collect()}
+    approx = {r["column_name"]: r["role"] for r in cols.column_roles(roles_table, approximate=True).collect()}
+    assert exact == approx
