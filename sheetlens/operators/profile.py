@@ -135,36 +135,23 @@ def numeric_summary(long_df: DataFrame, by: Sequence[str], value: str = "_v") ->
     """Count, mean, std, min, quartiles and max of ``value`` per group.
 
     ``long_df`` holds one row per cell with NULL for missing; the result has
-    the group columns and ``count, mean, std, min, q25, q50, q75, max``.
+    the group columns and ``count, mean, std, min, q25, q50, q75, max``. The
+    moments ride along in the quantile engine's first pass over the values.
     """
     by = list(by)
-    v = F.col(value).cast("double")
-    moments = long_df.where(v.isNotNull()).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
+    extra = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    qs = exact_quantiles(long_df, value, QUARTILES, by=by, extra=extra)
+    return qs.select(
+        *by,
+        F.col("n").cast("long").alias("count"),
+        "mean",
+        "std",
+        "min",
+        F.col("q0").alias("q25"),
+        F.col("q1").alias("q50"),
+        F.col("q2").alias("q75"),
+        "max",
     )
-    qs = exact_quantiles(long_df, value, QUARTILES, by=by)
-    qs = qs.select(*by, F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
-    if not by:
-        m = moments.first()
-        if m is None:
-            return long_df.sparkSession.createDataFrame(
-                [], "count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
-            )
-        return qs.select(
-            F.lit(m["count"]).cast("long").alias("count"),
-            F.lit(m["mean"]).cast("double").alias("mean"),
-            F.lit(m["std"]).cast("double").alias("std"),
-            F.lit(m["min"]).cast("double").alias("min"),
-            "q25",
-            "q50",
-            "q75",
-            F.lit(m["max"]).cast("double").alias("max"),
-        )
-    return join_per_group(moments, qs, on=by)
 
 
 def _numeric_rows(summary: DataFrame, by: Sequence[str]) -> DataFrame:

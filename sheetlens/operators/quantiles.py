@@ -44,9 +44,14 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
+    extra: dict | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``by``.
 
+    ``extra`` maps result column names to aggregate functions of a column
+    name (for example ``F.avg``); they are computed in the same first pass
+    over the values and returned per group, saving a scan.
+
     Rows whose value or any group key is NULL are skipped; callers turn NaN
     into NULL first. The result has the ``by`` columns, ``n`` (the number of
     values) and ``q0``, ``q1`` ... aligned with ``probs``. Position ``p(n-1)``
@@ -64,19 +69,22 @@ def exact_quantiles(
 
     margin = _MARGIN / accuracy
     while True:
-        result = _quantiles_once(base, probs, by, accuracy, margin)
+        result = _quantiles_once(base, probs, by, accuracy, margin, dict(extra or {}))
         if result is None:
-            return _empty(df.sparkSession, base, by, len(probs))
+            return _empty(df.sparkSession, base, by, len(probs), extra)
         result = materialize(result, "quantiles")
         if result.where(~F.col("_ok")).isEmpty() or margin >= 1.0:
             return result.drop("_ok")
         margin = min(1.0, margin * 10)
 
 
-def _empty(spark, base: DataFrame, by: list[str], k: int) -> DataFrame:
+def _empty(spark, base: DataFrame, by: list[str], k: int, extra: dict | None = None) -> DataFrame:
     fields = [f for f in base.schema.fields if f.name in by]
     schema = T.StructType(
-        fields + [T.StructField("n", T.LongType())] + [T.StructField(f"q{i}", T.DoubleType()) for i in range(k)]
+        fields
+        + [T.StructField("n", T.LongType())]
+        + [T.StructField(f"q{i}", T.DoubleType()) for i in range(k)]
+        + [T.StructField(name, T.DoubleType()) for name in (extra or {})]
     )
     return spark.createDataFrame([], schema)
 
@@ -96,7 +104,7 @@ def _widths(accuracy: int, margin: float) -> list[tuple[float, int]]:
     return out
 
 
-def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy: int, margin: float):
+def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy: int, margin: float, extra: dict):
     k = len(probs)
     widths = _widths(accuracy, margin) if margin < 1.0 else []
     levels = []
@@ -104,6 +112,8 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
         for d, _ in widths:
             levels += [max(0.0, p - d), min(1.0, p + d)]
     aggs = [F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")]
+    aggs += [fn("_v").alias(f"_x_{name}") for name, fn in extra.items()]
+    carried = [f"_x_{name}" for name in extra]
     if levels:
         aggs.append(F.percentile_approx("_v", levels, accuracy).alias("_br"))
     summary = base.groupBy(*by).agg(*aggs)
@@ -142,7 +152,9 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
             )
         # One row per group, written once; broadcast to the values when its
         # row count is small, joined by shuffle (AQE splits a hot group) beyond.
-        targets = materialize(summary.select(*by, "_n", F.array(*target_cols).alias("_t")), "quantile-targets")
+        targets = materialize(
+            summary.select(*by, "_n", *carried, F.array(*target_cols).alias("_t")), "quantile-targets"
+        )
         tagged = join_per_group(base, targets, on=by)
         n_col = F.col("_n")
         tgt = [F.col("_t")[i] for i in range(k)]
@@ -165,7 +177,7 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
                     F.lit(float(h)).alias("h"),
                 )
             )
-        tagged = base
+        tagged = base.select("*", *[F.lit(row[c]).cast("double").alias(c) for c in carried])
         n_col = F.lit(n).cast("long")
 
     v = F.col("_v")
@@ -185,10 +197,11 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
     exploded = tagged.select(
         *[F.col(b) for b in by],
         n_col.alias("_n"),
+        *[F.col(c) for c in carried],
         F.explode(F.filter(entries, lambda e: e["keep"])).alias("e"),
-    ).select(*by, "_n", "e.i", "e.bv", "e.klo", "e.khi", "e.h")
+    ).select(*by, "_n", *carried, "e.i", "e.bv", "e.klo", "e.khi", "e.h")
 
-    keys = by + ["_n", "i", "klo", "khi", "h"]
+    keys = by + ["_n"] + carried + ["i", "klo", "khi", "h"]
     counts = exploded.groupBy(*keys, "bv").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*[F.col(x) for x in by + ["i"]]).orderBy(F.col("bv").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -198,7 +211,7 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
     hit_hi = (F.col("_start") <= F.col("khi")) & (F.col("khi") <= F.col("_end")) & F.col("bv").isNotNull()
     hits = ranked.where(hit_lo | hit_hi | F.col("bv").isNull())
     i = F.col("i")
-    aggs = [F.max("_n").alias("n")]
+    aggs = [F.max("_n").alias("n")] + [F.max(c).alias(c) for c in carried]
     for t in range(k):
         aggs += [
             F.max(F.when((i == t) & hit_lo, F.col("bv"))).alias(f"_lo{t}"),
@@ -212,5 +225,7 @@ def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy
         lo, hi, frac = F.col(f"_lo{t}"), F.col(f"_hi{t}"), F.col(f"_f{t}")
         qs.append((lo + frac * (hi - lo)).alias(f"q{t}"))
         ok = ok & lo.isNotNull() & hi.isNotNull()
-    out = per_group.select(*by, "n", *qs, ok.alias("_ok"))
+    out = per_group.select(
+        *by, "n", *qs, *[F.col(f"_x_{name}").alias(name) for name in extra], ok.alias("_ok")
+    )
     return out
