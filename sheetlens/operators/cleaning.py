@@ -15,8 +15,8 @@ A cleaning plan maps column names to ``'drop'``, ``'mean'`` or ``'median'``
   stays missing.
 
 Because a fill never changes another column's gaps, the column-by-column
-loop collapses to one pass for all means, one grouped exact median for all
-medians, and one filter plus projection.
+loop collapses to one pass for all gap counts and means, one grouped exact
+median for all medians, and one filter plus projection.
 """
 
 from __future__ import annotations
@@ -70,6 +70,9 @@ def _medians(df: DataFrame, conds: Mapping[str, object]) -> dict[str, float | No
             )
         ).alias("_e")
     ).select("_e._i", "_e._v")
+    if len(names) == 1:
+        first = exact_quantiles(stacked, "_v", [0.5]).first()
+        return {names[0]: first["q0"] if first is not None else None}
     found = {r["_i"]: r["q0"] for r in exact_quantiles(stacked, "_v", [0.5], by=["_i"]).collect()}
     return {n: found.get(i) for i, n in enumerate(names)}
 
@@ -94,31 +97,42 @@ def fill_median(df: DataFrame, name: str) -> DataFrame:
 
 
 def handle_missing(df: DataFrame, plan: Mapping[str, str]) -> DataFrame:
-    """Apply a per-column plan of ``drop``, ``mean`` and ``median``; see the module notes."""
+    """Apply a per-column plan of ``drop``, ``mean`` and ``median``; see the module notes.
+
+    One pass counts every column's gaps and takes every planned mean. The
+    keep condition of a mean is built from all planned drops before it; a
+    drop column without gaps removes nothing, so it does not change the
+    condition, and the gaps found in the same pass decide what is applied.
+    """
     fields = df.schema.fields
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(missing(df, f.name)) for f in fields]).first()
-    gaps = [f for f, m in zip(fields, list(counts)[1:]) if m > 0]
-    drops: list[str] = []
+    planned_drops: list[str] = []
     means: dict[str, object] = {}
+    for f in fields:
+        strategy = plan.get(f.name)
+        if strategy == "drop":
+            planned_drops.append(f.name)
+        elif strategy == "mean" and is_numeric(f.dataType):
+            means[f.name] = all_of([~missing(df, d) for d in planned_drops])
+    mean_names = list(means)
+    row = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(missing(df, f.name)).alias(f"_g{i}") for i, f in enumerate(fields)],
+        *[F.avg(F.when(means[n], present_value(df, n).cast("double"))).alias(f"_m{i}") for i, n in enumerate(mean_names)],
+    ).first()
+    gaps = [f for i, f in enumerate(fields) if row[f"_g{i}"] > 0]
+    drops: list[str] = []
     medians: dict[str, object] = {}
     fill_cols: list[str] = []
+    stats: dict[str, float | None] = {}
     for f in gaps:
         strategy = plan.get(f.name)
-        kept = all_of([~missing(df, d) for d in drops])
         if strategy == "drop":
             drops.append(f.name)
         elif strategy == "mean" and is_numeric(f.dataType):
-            means[f.name] = kept
+            stats[f.name] = row[f"_m{mean_names.index(f.name)}"]
             fill_cols.append(f.name)
         elif strategy == "median" and is_numeric(f.dataType):
-            medians[f.name] = kept
+            medians[f.name] = all_of([~missing(df, d) for d in drops])
             fill_cols.append(f.name)
-    stats: dict[str, float | None] = {}
-    if means:
-        names = list(means)
-        row = df.agg(
-            *[F.avg(F.when(means[n], present_value(df, n).cast("double"))).alias(f"_m{i}") for i, n in enumerate(names)]
-        ).first()
-        stats.update({n: row[i] for i, n in enumerate(names)})
     stats.update(_medians(df, medians))
     return _fill(df, {n: stats[n] for n in fill_cols}, drops)

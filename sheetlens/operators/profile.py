@@ -27,7 +27,7 @@ from ..functions.columns import (
     present_value,
 )
 from ..functions.formatting import as_text
-from .columns import MAX_CATEGORIES, distinct_at_most
+from .columns import EXACT_BELOW, MAX_CATEGORIES, SCREEN_RSD, distinct_at_most
 from .common import join_per_group
 from .quantiles import exact_quantiles
 
@@ -179,10 +179,30 @@ def describe_numeric(df: DataFrame, name: str, max_categories: int = MAX_CATEGOR
     f = field(df, name)
     if not is_numeric(f.dataType):
         raise ValueError(f"column {name!r} is not numeric")
-    if distinct_at_most(df, name, max_categories):
-        raise ValueError(f"column {name!r} has at most {max_categories} distinct values")
     long_df = df.select(present_value(df, name).cast("double").alias("_v"))
-    return _numeric_rows(numeric_summary(long_df, []), [])
+    # The distinct-count screen rides in the summary's first pass; only a
+    # column estimated near the threshold is counted exactly.
+    extra = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max, "_screen": _screen_distinct}
+    qs = exact_quantiles(long_df, "_v", QUARTILES, extra=extra)
+    first = qs.first()
+    estimate = first["_screen"] if first is not None else 0
+    if estimate <= max(EXACT_BELOW, 10 * max_categories) and distinct_at_most(df, name, max_categories):
+        raise ValueError(f"column {name!r} has at most {max_categories} distinct values")
+    summary = qs.select(
+        F.col("n").cast("long").alias("count"),
+        "mean",
+        "std",
+        "min",
+        F.col("q0").alias("q25"),
+        F.col("q1").alias("q50"),
+        F.col("q2").alias("q75"),
+        "max",
+    )
+    return _numeric_rows(summary, [])
+
+
+def _screen_distinct(c):
+    return F.approx_count_distinct(c, SCREEN_RSD)
 
 
 def _stack(df: DataFrame, names: Sequence[str], value_of) -> DataFrame:
