@@ -459,11 +459,9 @@ def describe_numeric_approx(
     f = field(df, name)
     if not is_numeric(f.dataType):
         raise ValueError(f"column {name!r} is not numeric")
-    if distinct_at_most(df, name, max_categories):
-        raise ValueError(f"column {name!r} has at most {max_categories} distinct values")
     v = present_value(df, name).cast("double")
     q = F.percentile_approx(v, list(QUARTILES), accuracy)
-    summary = df.agg(
+    row = df.agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
@@ -472,5 +470,12 @@ def describe_numeric_approx(
         q[1].alias("q50"),
         q[2].alias("q75"),
         F.max(v).alias("max"),
+        _screen_distinct(v).alias("_screen"),
+    ).first()
+    if row["_screen"] <= max(EXACT_BELOW, 10 * max_categories) and distinct_at_most(df, name, max_categories):
+        raise ValueError(f"column {name!r} has at most {max_categories} distinct values")
+    # One pass gave every statistic; the eight label rows are built from it.
+    values = [row["count"], row["mean"], row["std"], row["min"], row["q25"], row["q50"], row["q75"], row["max"]]
+    return df.sparkSession.createDataFrame(
+        [(label, None if x is None else float(x)) for label, x in zip(NUMERIC_LABELS, values)], "label string, value double"
     )
-    return _numeric_rows(summary, [])
