@@ -126,8 +126,7 @@ def corr_view(typed: DataFrame, types: DataFrame) -> DataFrame:
     numeric = typed.where(F.col("data_type").isin(*NUMERIC_TYPES) & F.col("num").isNotNull())
     # Centre each column by its mean (r is unchanged by a shift) to keep the
     # co-moment sums accurate for values far from zero.
-    means = numeric.groupBy("file_id", "position").agg(F.avg("num").alias("_mean"))
-    centred = join_per_group(numeric, means, on=["file_id", "position"]).withColumn("num", F.col("num") - F.col("_mean"))
+    centred = numeric.withColumn("num", F.col("num") - F.coalesce(F.col("mean_value"), F.lit(0.0)))
     rows = centred.groupBy("file_id", "row_no").agg(
         F.collect_list(F.struct("position", F.col("num").alias("x"))).alias("_cells")
     )

@@ -129,7 +129,10 @@ def data_cells(cells: DataFrame) -> DataFrame:
 
 
 def infer_types(cells: DataFrame) -> DataFrame:
-    """Each loaded file's column types: ``file_id, position, column_name, format, data_type``.
+    """Each loaded file's column types: ``file_id, position, column_name, format, data_type, mean_value``.
+
+    ``mean_value`` is the mean of the cells that read as numbers, taken in the
+    same pass; numeric jobs use it to centre values.
 
     CSV columns by their non-missing text (all integers: bigint; all numbers,
     exponents or inf: double; all true/false spellings: boolean; otherwise
@@ -149,6 +152,7 @@ def infer_types(cells: DataFrame) -> DataFrame:
         every(F.col("kind") == "n").alias("_n"),
         every(F.col("kind") == "b").alias("_b"),
         every(F.col("kind") == "d").alias("_d"),
+        F.avg(v.try_cast("double")).alias("_mean"),
     )
     h = header(cells)
     j = h.join(flags, on=["file_id", "position"], how="left")
@@ -174,6 +178,7 @@ def infer_types(cells: DataFrame) -> DataFrame:
         "column_name",
         "format",
         F.when(F.col("format") == "xlsx", xlsx_type).otherwise(csv_type).alias("data_type"),
+        F.col("_mean").alias("mean_value"),
     )
 
 
@@ -189,7 +194,9 @@ def typed_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
     """
     from ..operators.common import join_per_group
 
-    d = join_per_group(data_cells(cells), types.select("file_id", "position", "data_type"), on=["file_id", "position"])
+    d = join_per_group(
+        data_cells(cells), types.select("file_id", "position", "data_type", "mean_value"), on=["file_id", "position"]
+    )
     v = F.col("value")
     t = F.col("data_type")
     as_long = v.try_cast("bigint")
@@ -214,6 +221,7 @@ def typed_cells(cells: DataFrame, types: DataFrame) -> DataFrame:
         "column_name",
         "value",
         "data_type",
+        "mean_value",
         F.when(v.isNotNull(), key).alias("key"),
         F.when(v.isNotNull(), text).alias("text"),
         num.alias("num"),
