@@ -144,3 +144,45 @@ def describe_continuous_air(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corr_bands_air(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profile view's correlation table of the readings, rounded and banded."""
     return correlation.corr_bands(air(spark, tables_dir))
+
+AIR_MISSING_REPORT_SQL = """
+WITH flags AS (
+  SELECT count_if(reading_id IS NULL) AS reading_id, count_if(station_code IS NULL) AS station_code,
+    count_if(read_at IS NULL) AS read_at, count_if(received_at IS NULL) AS received_at,
+    count_if(pm25 IS NULL OR isnan(pm25)) AS pm25, count_if(pm10 IS NULL OR isnan(pm10)) AS pm10,
+    count_if(temperature_c IS NULL OR isnan(temperature_c)) AS temperature_c,
+    count_if(humidity_pct IS NULL OR isnan(humidity_pct)) AS humidity_pct,
+    count_if(wind_kmh IS NULL OR isnan(wind_kmh)) AS wind_kmh, count_if(battery_pct IS NULL) AS battery_pct,
+    count_if(firmware IS NULL) AS firmware, count_if(status IS NULL) AS status
+  FROM air_readings),
+cols(position, column_name, is_numeric) AS (VALUES
+  (0, 'reading_id', true), (1, 'station_code', false), (2, 'read_at', false), (3, 'received_at', false),
+  (4, 'pm25', true), (5, 'pm10', true), (6, 'temperature_c', true), (7, 'humidity_pct', true),
+  (8, 'wind_kmh', true), (9, 'battery_pct', true), (10, 'firmware', true), (11, 'status', false)),
+m AS (UNPIVOT flags ON COLUMNS(*) INTO NAME column_name VALUE missing)
+SELECT CAST(position AS INTEGER) AS position, column_name, CAST(missing AS BIGINT) AS missing, is_numeric
+FROM m JOIN cols USING (column_name) WHERE missing > 0
+"""
+
+AIR_COLUMN_ROLES_SQL = """
+WITH d AS (
+  SELECT count(DISTINCT reading_id) AS reading_id, count(DISTINCT station_code) AS station_code,
+    count(DISTINCT read_at) AS read_at, count(DISTINCT received_at) AS received_at,
+    count(DISTINCT CASE WHEN NOT isnan(pm25) THEN pm25 + 0.0 END) AS pm25,
+    count(DISTINCT CASE WHEN NOT isnan(pm10) THEN pm10 + 0.0 END) AS pm10,
+    count(DISTINCT CASE WHEN NOT isnan(temperature_c) THEN temperature_c + 0.0 END) AS temperature_c,
+    count(DISTINCT CASE WHEN NOT isnan(humidity_pct) THEN humidity_pct + 0.0 END) AS humidity_pct,
+    count(DISTINCT CASE WHEN NOT isnan(wind_kmh) THEN wind_kmh + 0.0 END) AS wind_kmh,
+    count(DISTINCT battery_pct) AS battery_pct, count(DISTINCT firmware) AS firmware,
+    count(DISTINCT status) AS status
+  FROM air_readings),
+cols(position, column_name, kind) AS (VALUES
+  (0, 'reading_id', 'n'), (1, 'station_code', 't'), (2, 'read_at', 'o'), (3, 'received_at', 'o'),
+  (4, 'pm25', 'n'), (5, 'pm10', 'n'), (6, 'temperature_c', 'n'), (7, 'humidity_pct', 'n'),
+  (8, 'wind_kmh', 'n'), (9, 'battery_pct', 'n'), (10, 'firmware', 'n'), (11, 'status', 't')),
+u AS (UNPIVOT d ON COLUMNS(*) INTO NAME column_name VALUE n_distinct)
+SELECT CAST(position AS INTEGER) AS position, column_name, CAST(n_distinct AS BIGINT) AS n_distinct,
+  CASE kind WHEN 'n' THEN (CASE WHEN n_distinct > 10 THEN 'continuous' ELSE 'coded' END)
+            WHEN 't' THEN 'categorical' ELSE 'other' END AS role
+FROM u JOIN cols USING (column_name)
+"""

@@ -172,3 +172,9 @@ SELECT f.g AS region, n, q1, median, q3,
        CAST(count_if(x < lo OR x > hi) AS BIGINT) AS n_outliers
 FROM f JOIN v USING (g) GROUP BY f.g, n, q1, median, q3, lo, hi
 """
+
+SURVEY_NUMERIC_SQL = """
+SELECT response_id, age, q1, q2, q3, q4, q5, q6, q7, q8, q9, q10, q11, q12,
+  wait_time_min, income_monthly, satisfaction_score, unnamed_20, form_version
+FROM survey_answers
+"""

@@ -44,6 +44,9 @@ CASES = {
     "describe_any_city": (listings.describe_any_city, listings.CITY_TEXT_SUMMARY_SQL),
     "table_stats_air": (air.table_stats_air, air.AIR_TABLE_STATS_SQL),
     "box_stats_wait_by_region": (survey.box_stats_wait_by_region, survey.WAIT_BOX_BY_REGION_SQL),
+    "missing_report_air": (air.missing_report_air, air.AIR_MISSING_REPORT_SQL),
+    "column_roles_air": (air.column_roles_air, air.AIR_COLUMN_ROLES_SQL),
+    "select_numeric_survey": (survey.select_numeric_survey, survey.SURVEY_NUMERIC_SQL),
     "token_missing_report_listing_cells": (
         cells.token_missing_report_listing_cells,
         cells.LISTING_CELLS_TOKEN_COUNTS_SQL,
