@@ -224,7 +224,17 @@ def describe_continuous(df: DataFrame, max_categories: int = MAX_CATEGORIES) ->
     """Summaries of every continuous column (numeric, more than ``max_categories`` values)."""
     from .columns import column_roles
 
-    roles = column_roles(df, max_categories).where(F.col("role") == "continuous").select("column_name").collect()
+    # Roles from sketches (exact up to 100 distinct values): the threshold
+    # decision is exact without counting every distinct text value.
+    numeric_only = df.select(*[col(f.name) for f in df.schema.fields if is_numeric(f.dataType)])
+    if not numeric_only.columns:
+        return df.sparkSession.createDataFrame([], "column_name string, label string, value double")
+    roles = (
+        column_roles(numeric_only, max_categories, approximate=True)
+        .where(F.col("role") == "continuous")
+        .select("column_name")
+        .collect()
+    )
     names = [r[0] for r in roles]
     if not names:
         return df.sparkSession.createDataFrame([], "column_name string, label string, value double")
