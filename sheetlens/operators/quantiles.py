@@ -16,7 +16,7 @@ aggregation buffer, which does not survive a hot group holding a third of a
    and the order statistics are read off and interpolated.
 
 The sketch is asked for brackets of several widths at once; each group uses
-the narrowest one that is valid for its size, and groups of fewer than ten
+the narrowest one that is valid for its size, and groups of fewer than seven
 values rank their whole value set. A bracket that misses its rank (the sketch's error
 bound makes this impossible in practice) is detected and the whole
 computation repeats with a wider margin, up to the full value range, so the
