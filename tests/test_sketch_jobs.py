@@ -65,3 +65,30 @@ def test_approximate_distinct_counts(spark, sf001):
             assert got[name] == exact, name
         else:
             assert abs(got[name] - exact) <= 0.1 * exact, name
+
+
+def test_top_values_of_every_column(spark, sf001):
+    from sheetlens.plans import survey
+
+    t = pq.read_table(f"{sf001}/survey_answers.parquet").to_pandas()
+    got = {}
+    for r in survey.top_values_all_columns_survey(spark, sf001).collect():
+        got.setdefault(r["column_name"], []).append((r["rank"], r["value"], r["count"]))
+    for name in t.columns:
+        col = t[name].dropna()
+        if col.empty:
+            assert name not in got, name
+            continue
+        counts = col.value_counts()
+        ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        rows = sorted(got[name])
+        assert [c for _, _, c in rows] == [c for _, c in ordered], name
+        for (_, text, _), (value, _) in zip(rows, ordered):
+            if isinstance(value, float):
+                assert float(text) == value, name
+            elif isinstance(value, (bool, np.bool_)):
+                assert text == str(bool(value)).lower(), name
+            elif hasattr(value, "isoformat"):
+                assert dt.datetime.fromisoformat(text) == value.to_pydatetime(), name
+            else:
+                assert text == str(value), name
