@@ -92,3 +92,30 @@ def test_top_values_of_every_column(spark, sf001):
                 assert dt.datetime.fromisoformat(text) == value.to_pydatetime(), name
             else:
                 assert text == str(value), name
+
+
+def test_profile_of_every_listings_column(spark, sf001):
+    t = pq.read_table(f"{sf001}/listings.parquet").to_pandas()
+    got = {}
+    for r in listings.profile_all_columns_listings(spark, sf001).collect():
+        got.setdefault(r["column_name"], {})[r["label"]] = r["value"]
+    for name in t.columns:
+        col = t[name].dropna()
+        g = got[name]
+        assert g["count"] == str(len(col)), name
+        kind = t[name].dtype.kind
+        if kind in "if":
+            x = col.to_numpy(dtype=float)
+            expected = {"mean": x.mean(), "std": x.std(ddof=1), "min": x.min(), "max": x.max()}
+            expected.update({f"{p}%": np.percentile(x, p) for p in (25, 50, 75)})
+            for label, value in expected.items():
+                assert float(g[label]) == pytest.approx(value, rel=1e-9), (name, label)
+        elif kind == "M":
+            micros = col.to_numpy().astype("datetime64[us]").astype("int64")
+            got_min = dt.datetime.fromisoformat(g["min"]) - dt.datetime(1970, 1, 1)
+            assert got_min // dt.timedelta(microseconds=1) == micros.min(), name
+        else:
+            is_bool = col.map(lambda v: isinstance(v, (bool, np.bool_))).all()
+            counts = col.astype(str).str.lower().value_counts() if is_bool else col.value_counts()
+            top, freq = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0]
+            assert (g["unique"], g["top"], g["freq"]) == (str(len(counts)), str(top), str(freq)), name
