@@ -135,3 +135,22 @@ def test_default_top_values(spark, sf001, files):
         values = [v for v in cols[2][2] if v is not None]
         counts = sorted((values.count(v) for v in set(values)), reverse=True)[:10]
         assert [c for _, c in sorted(got.get(fid, []))] == counts
+
+
+def test_refusal_reasons(spark, sf001):
+    expected = {}
+    for u in pq.read_table(f"{sf001}/uploads.parquet").to_pylist():
+        name, body = u["file_name"], u["body"]
+        reason = sheetfile.admission(name, len(body))
+        if reason is None:
+            try:
+                if name.lower().endswith(".csv"):
+                    sheetfile.read_csv_bytes(body)
+                else:
+                    sheetfile.read_xlsx_bytes(body)
+            except sheetfile.SheetError as e:
+                reason = e.reason
+        if reason is not None:
+            expected[u["file_id"]] = (name, reason)
+    got = {r["file_id"]: (r["file_name"], r["reason"]) for r in upload_jobs.scan_folder_uploads(spark, sf001).collect()}
+    assert got == expected
