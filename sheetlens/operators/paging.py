@@ -33,3 +33,12 @@ def page(df: DataFrame, order_by: Sequence[str | Column], number: int = 1, size:
 def page_count(df: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """One row, ``total_pages``: ceil(rows / size), so 0 rows give 0 pages."""
     return df.agg(F.expr(f"(count(1) + {size - 1}) div {size}").cast("long").alias("total_pages"))
+
+
+def file_order(df: DataFrame) -> list[Column]:
+    """An order key for a Parquet scan's file order: file path, then row index.
+
+    Use it as ``page(df, file_order(df), n)`` on a DataFrame read directly
+    from Parquet files, to page through rows in the order they were written.
+    """
+    return [df["_metadata.file_path"], df["_metadata.row_index"]]

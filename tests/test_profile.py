@@ -105,3 +105,18 @@ def test_approximate_roles_agree(spark, roles_table):
     exact = {r["column_name"]: r["role"] for r in cols.column_roles(roles_table).collect()}
     approx = {r["column_name"]: r["role"] for r in cols.column_roles(roles_table, approximate=True).collect()}
     assert exact == approx
+
+
+def test_pages_in_file_order(spark, workdir):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as papq
+
+    # Made-up values written in a known, unsorted order.
+    values = [(i * 7919) % 1000 for i in range(250)]
+    path = os.path.join(workdir, "ordered.parquet")
+    papq.write_table(pa.table({"v": values}), path, row_group_size=64)
+    df = spark.read.parquet(path)
+    got = [r["v"] for r in paging.page(df, paging.file_order(df), 2).collect()]
+    assert got == values[100:200]
