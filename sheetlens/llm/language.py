@@ -29,7 +29,7 @@ CENTROIDS_PER_LANGUAGE = 4
 SAMPLE_PER_LANGUAGE = 500
 # A text is rejected when its similarity is under this share of the typical
 # similarity of learned texts of its length to their own centroids.
-MIN_TYPICAL_SHARE = 0.25
+MIN_TYPICAL_SHARE = 0.1
 # Digits, punctuation and control characters part words and tell no language.
 _WORD_BYTES = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 ADDED = ("lang_pred", "lang_score", "lang_rejected")

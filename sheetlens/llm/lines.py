@@ -87,23 +87,21 @@ def align(later: Sequence, earlier: Sequence) -> list[tuple[int, int]]:
 def repeated_lines(later: Sequence, words: Sequence[int], earlier: Sequence, min_words: int = MIN_BLOCK_WORDS) -> list[int]:
     """Positions of the lines to delete from the later of two documents.
 
-    After a deletion the rest is aligned again, so that moved and repeated
-    blocks are found too.
+    Lines that could not be aligned are aligned again without the others, so that
+    moved and repeated blocks are found too.
     """
     left, gone = list(range(len(later))), []
-    while left:
+    while matched := align([later[i] for i in left], earlier):
         blocks: list[list[int]] = []
         last = (-2, -2)
-        for a, b in align([later[i] for i in left], earlier):
-            if (a, b) != (last[0] + 1, last[1] + 1):
+        for a, b in matched:
+            if (left[a], b) != (last[0] + 1, last[1] + 1):
                 blocks.append([])
             blocks[-1].append(left[a])
-            last = (a, b)
-        found = {i for block in blocks if sum(words[i] for i in block) >= min_words for i in block}
-        if not found:
-            break
-        gone += found
-        left = [i for i in left if i not in found]
+            last = (left[a], b)
+        gone += [i for block in blocks if sum(words[i] for i in block) >= min_words for i in block]
+        done = {i for block in blocks for i in block}
+        left = [i for i in left if i not in done]
     return sorted(gone)
 
 
