@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetlens.llm.components import connected_components
+from sheetlens.llm.components import connected_components, merge_components
 from sheetlens.llm.shingles import WordHashes, mix, shingle_set
 from sheetlens.operators.common import join_per_group
 from sheetlens.session import materialize
@@ -187,13 +187,12 @@ def near_duplicates(
         .mapInArrow(_sets(shingle_words), "node long, shingles array<long>"),
         "sets",
     )
-    links, groups, round_no = None, None, 0
+    groups, round_no = None, 0
     while True:
         found = materialize(_links(_candidates(crowded, round_no, groups), sets, min_percent), "found")
         if round_no and found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        groups = materialize(connected_components(links), "groups")
+        groups = materialize(merge_components(groups, found) if round_no else connected_components(found), "groups")
         round_no += 1
     named = texts.select("text_key", "node", "first_id").join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
