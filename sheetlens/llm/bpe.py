@@ -159,6 +159,8 @@ class Encoder:
     def _piece(self, piece: str) -> bytes:
         data = piece.encode(errors="replace")
         step = self.vocabulary.lookahead or 1
+        if len(data) <= step:  # nothing can be settled before the end
+            return array("i", self.vocabulary.merge(data)).tobytes()
         tokens = self.vocabulary.stream(data[i : i + step] for i in range(0, len(data), step))
         return array("i", tokens).tobytes()
 
