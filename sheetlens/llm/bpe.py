@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 # Cuts a text into contractions, words, numbers, other signs and white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Pieces whose tokens one Python worker remembers, and their greatest length.
-MAX_CACHED_PIECES = 500_000
+# Pieces whose tokens one Python worker remembers (twice so many at most), and
+# their greatest length.
+MAX_CACHED_PIECES = 100_000
 MAX_CACHED_LENGTH = 64
 
 
@@ -126,15 +127,22 @@ def load_vocabulary(definition: bytes) -> Vocabulary:
 
 
 class _Remembered(dict):
-    """Results of a function of a short string, up to a number of them."""
+    """Results of a function of a short string.
+
+    When as many as allowed are held they become the old ones; those that are asked
+    for again move back, and the rest is forgotten the next time.
+    """
 
     def __init__(self, compute):
-        self.compute = compute
+        self.compute, self.old = compute, {}
 
     def __missing__(self, text: str) -> bytes:
-        found = self.compute(text)
+        found = self.old.get(text)
+        if found is None:
+            found = self.compute(text)
         if len(text) <= MAX_CACHED_LENGTH:
             if len(self) >= MAX_CACHED_PIECES:
+                self.old = dict(self)
                 self.clear()
             self[text] = found
         return found

@@ -130,6 +130,13 @@ def _candidates(crowded: DataFrame, round_no: int, groups: DataFrame | None) ->
     return pairs.where(apart).select("a", "b")
 
 
+def _unsettled(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets that still hold texts of several groups."""
+    group = F.coalesce("component", "node")
+    spread = crowded.join(groups, "node", "left").groupBy("bucket").agg(F.min(group).alias("low"), F.max(group).alias("high"))
+    return crowded.join(spread.where("low < high").select("bucket"), "bucket")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
@@ -193,6 +200,7 @@ def near_duplicates(
         if round_no and found.isEmpty():
             break
         groups = materialize(merge_components(groups, found) if round_no else connected_components(found), "groups")
+        crowded = materialize(_unsettled(crowded, groups), "buckets")
         round_no += 1
     named = texts.select("text_key", "node", "first_id").join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))

@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 
 # Word hashes kept by one Python worker before its table is emptied.
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 200_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
