@@ -36,8 +36,8 @@ NULL_TOKENS: tuple[str, ...] = (
 NULL_TOKEN_SET = frozenset(NULL_TOKENS)
 
 # Whole-cell patterns of the typed values the reader recognises.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?inf$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?inf\z"
 BOOL_TRUE = ("True", "TRUE", "true")
 BOOL_FALSE = ("False", "FALSE", "false")
 BOOL_SPELLINGS = BOOL_TRUE + BOOL_FALSE

@@ -99,40 +99,23 @@ def fill_median(df: DataFrame, name: str) -> DataFrame:
 def handle_missing(df: DataFrame, plan: Mapping[str, str]) -> DataFrame:
     """Apply a per-column plan of ``drop``, ``mean`` and ``median``; see the module notes.
 
-    One pass counts every column's gaps and takes every planned mean. The
-    keep condition of a mean is built from all planned drops before it; a
-    drop column without gaps removes nothing, so it does not change the
-    condition, and the gaps found in the same pass decide what is applied.
+    One pass takes every planned mean, over the rows that the planned drops of
+    earlier columns leave. Only planned columns are read for it. Planned fills make
+    their columns double whether or not there are gaps, so the result's types follow
+    from the plan alone.
     """
-    fields = df.schema.fields
-    planned_drops: list[str] = []
-    means: dict[str, object] = {}
-    for f in fields:
-        strategy = plan.get(f.name)
-        if strategy == "drop":
-            planned_drops.append(f.name)
-        elif strategy == "mean" and is_numeric(f.dataType):
-            means[f.name] = all_of([~missing(df, d) for d in planned_drops])
-    mean_names = list(means)
-    row = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(missing(df, f.name)).alias(f"_g{i}") for i, f in enumerate(fields)],
-        *[F.avg(F.when(means[n], present_value(df, n).cast("double"))).alias(f"_m{i}") for i, n in enumerate(mean_names)],
-    ).first()
-    gaps = [f for i, f in enumerate(fields) if row[f"_g{i}"] > 0]
     drops: list[str] = []
+    means: dict[str, object] = {}
     medians: dict[str, object] = {}
-    fill_cols: list[str] = []
-    stats: dict[str, float | None] = {}
-    for f in gaps:
+    for f in df.schema.fields:
         strategy = plan.get(f.name)
         if strategy == "drop":
             drops.append(f.name)
-        elif strategy == "mean" and is_numeric(f.dataType):
-            stats[f.name] = row[f"_m{mean_names.index(f.name)}"]
-            fill_cols.append(f.name)
-        elif strategy == "median" and is_numeric(f.dataType):
-            medians[f.name] = all_of([~missing(df, d) for d in drops])
-            fill_cols.append(f.name)
+        elif strategy in ("mean", "median") and is_numeric(f.dataType):
+            (means if strategy == "mean" else medians)[f.name] = all_of([~missing(df, d) for d in drops])
+    stats: dict[str, float | None] = {}
+    if means:
+        taken = [F.avg(F.when(keep, present_value(df, n).cast("double"))) for n, keep in means.items()]
+        stats.update(zip(means, df.agg(*taken).first(), strict=True))
     stats.update(_medians(df, medians))
-    return _fill(df, {n: stats[n] for n in fill_cols}, drops)
+    return _fill(df, stats, drops)

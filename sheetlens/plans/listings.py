@@ -191,7 +191,7 @@ def clean_listings_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame
     cleaned = clean_listings(spark, tables_dir)
     out = scratch_path(spark, "listings-export")
     csv_source.sink_csv(cleaned, out)
-    return csv_source.read_csv(spark, out, cleaned.schema)
+    return csv_source.read_csv(spark, out, cleaned.schema, tokens_missing=False)
 
 
 def csv_round_trip_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +199,7 @@ def csv_round_trip_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = listings(spark, tables_dir)
     out = scratch_path(spark, "listings-csv")
     csv_source.sink_csv(table, out)
-    return csv_source.read_csv(spark, out, table.schema)
+    return csv_source.read_csv(spark, out, table.schema, tokens_missing=False)
 
 
 # ---------------------------------------------------------------------------

@@ -104,7 +104,7 @@ def export_survey_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = survey(spark, tables_dir)
     out = scratch_path(spark, "survey-xlsx")
     xlsx.sink_excel(table, out)
-    return xlsx.scan_excel(spark, out, table.schema)
+    return xlsx.scan_excel(spark, out, table.schema, tokens_missing=False)
 
 
 # ---------------------------------------------------------------------------

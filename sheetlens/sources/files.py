@@ -7,7 +7,7 @@ Writes are idempotent: a retried task rewrites the same path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,9 +26,19 @@ def filesystem(uri: str):
 
 
 def safe_name(name: str) -> str:
-    """A file name usable as one path segment."""
-    name = name.replace("/", "_").replace("\\", "_")
-    return name if name not in ("", ".", "..") else "_" + name
+    """A file name usable as one path segment.
+
+    File sources skip names that start with ``_`` or ``.``, so a first such
+    character is written as its percent code; :func:`original_name` restores it.
+    """
+    name = name.replace("/", "_").replace("\\", "_") or "_"
+    return name if name[0] not in "_." else f"%{ord(name[0]):02X}{name[1:]}"
+
+
+def original_name(path: Column) -> Column:
+    """The file name at the end of a path that :func:`safe_name` made."""
+    name = F.element_at(F.split(path, "/"), -1)
+    return F.regexp_replace(F.regexp_replace(name, "^%5F", "_"), r"^%2E", ".")
 
 
 def write_bodies(files: DataFrame, folder: str, manifest: str | None = None) -> DataFrame:
@@ -116,7 +126,7 @@ def list_files(spark: SparkSession, folder: str, key=None) -> DataFrame:
     if empty:
         raw = raw.unionByName(empty_files_frame(spark, empty))
     path = F.col("path")
-    name = F.element_at(F.split(path, "/"), -1)
+    name = original_name(path)
     file_id = key(path) if key is not None else F.xxhash64(path)
     return raw.select(file_id.alias("file_id"), name.alias("file_name"), path.alias("path"), F.col("content").alias("body"))
 

@@ -150,8 +150,10 @@ def _unescape(cell: str) -> str:
     # Each character is a Latin-1 byte; decode Python string-literal escapes.
     if "\\" not in cell:
         return cell
+    # A last backslash that escapes nothing stays as written.
+    lone = (len(cell) - len(cell.rstrip("\\"))) % 2
     try:
-        return cell.encode("latin-1").decode("unicode_escape")
+        return cell[: len(cell) - lone].encode("latin-1").decode("unicode_escape") + "\\" * lone
     except UnicodeDecodeError:
         raise SheetError(DECODE_ERROR) from None
 
@@ -201,7 +203,8 @@ def _text_of(el) -> str:
             continue
         if node.tag == f"{_NS}t" and node.text:
             parts.append(node.text)
-    return "".join(parts)
+    # Characters that XML cannot hold are written as _xHHHH_.
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), "".join(parts))
 
 
 def serial_to_datetime(serial: float) -> dt.datetime:
@@ -217,7 +220,7 @@ def format_timestamp(t: dt.datetime) -> str:
     return text
 
 
-def read_xlsx_bytes(body: bytes) -> tuple[list[str], list[list[tuple[str | None, str | None]]]]:
+def read_xlsx_bytes(body: bytes, tokens_missing: bool = True) -> tuple[list[str], list[list[tuple[str | None, str | None]]]]:
     """Header names and rows of (value text, kind) of an xlsx workbook's first sheet.
 
     kind is ``n`` for numbers, ``b`` booleans, ``d`` date-time cells (value as
@@ -227,7 +230,7 @@ def read_xlsx_bytes(body: bytes) -> tuple[list[str], list[list[tuple[str | None,
     if not body:
         raise SheetError(EMPTY_FILE)
     try:
-        return _read_xlsx(body)
+        return _read_xlsx(body, tokens_missing)
     except SheetError:
         raise
     except Exception:
@@ -266,7 +269,7 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def _read_xlsx(body: bytes):
+def _read_xlsx(body: bytes, tokens_missing: bool = True):
     z = zipfile.ZipFile(io.BytesIO(body))
     shared: list[str] = []
     if "xl/sharedStrings.xml" in z.namelist():
@@ -276,7 +279,7 @@ def _read_xlsx(body: bytes):
     sheet = ET.fromstring(z.read(_first_sheet_path(z)))
     data = sheet.find(f"{_NS}sheetData")
     rows: list[dict[int, tuple[str | None, str | None]]] = []
-    width = 0
+    width, blank = 0, 0
     for row in data.iter(f"{_NS}row") if data is not None else []:
         cells: dict[int, tuple[str | None, str | None]] = {}
         nxt = 0
@@ -311,7 +314,12 @@ def _read_xlsx(body: bytes):
                 cells[idx] = (value, kind if value is not None else None)
                 width = max(width, idx + 1)
         if any(val is not None for val, _ in cells.values()):
+            # Blank rows between others count; those at the end do not.
+            rows += [{}] * (int(row.get("r", 0)) - 1 - len(rows) if row.get("r") else blank)
             rows.append(cells)
+            blank = 0
+        else:
+            blank += 1
     if not rows:
         raise SheetError(EMPTY_FILE)
     header = rows[0]
@@ -321,7 +329,7 @@ def _read_xlsx(body: bytes):
         cells = []
         for i in range(width):
             value, kind = r.get(i, (None, None))
-            if kind == "s" and value in NULL_TOKEN_SET:
+            if kind == "s" and (value == "" or tokens_missing and value in NULL_TOKEN_SET):
                 value, kind = None, None
             cells.append((value, kind))
         out.append(cells)

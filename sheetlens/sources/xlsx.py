@@ -10,6 +10,7 @@ and aligns columns by header name, so the export reads back as one table.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -81,8 +82,13 @@ def _column_letters(i: int) -> str:
     return s
 
 
+# Characters that XML cannot hold, and text that looks like their escapes.
+_UNWRITABLE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+
+
 def _text_xml(value: str) -> str:
     # Escape markup and keep carriage returns, which XML parsers would fold away.
+    value = _UNWRITABLE.sub(lambda m: f"_x{ord(m[0]):04X}_", value)
     return escape(value).replace("\r", "&#13;")
 
 
@@ -168,7 +174,7 @@ def _workbook_writer(folder: str, names: list[str], kinds: list[str], rows_per_b
                 cells = []
                 for i in range(len(names)):
                     v = values[i][r]
-                    if v is None or (isinstance(v, float) and v != v):
+                    if pd.isna(v):
                         continue
                     if kinds[i] == "d":
                         v = pd.Timestamp(v).to_pydatetime()
@@ -178,7 +184,8 @@ def _workbook_writer(folder: str, names: list[str], kinds: list[str], rows_per_b
                     close_book()
         if state["zip"] is not None:
             close_book()
-        yield pd.DataFrame({"path": [p for p, _ in done], "n_rows": [n for _, n in done]})
+        if done:
+            yield pd.DataFrame({"path": [p for p, _ in done], "n_rows": [n for _, n in done]})
 
     return write
 
@@ -219,13 +226,13 @@ def sink_excel(df: DataFrame, path: str, rows_per_sheet: int = SHEET_ROW_LIMIT)
     return spark.read.parquet(listing)
 
 
-def _sheet_reader(names: list[str]):
+def _sheet_reader(names: list[str], tokens_missing: bool):
     def read(batches):
         import pandas as pd
 
         for pdf in batches:
             for body in pdf["content"]:
-                header, rows = sheetfile.read_xlsx_bytes(bytes(body))
+                header, rows = sheetfile.read_xlsx_bytes(bytes(body), tokens_missing)
                 index = {h: i for i, h in enumerate(header)}
                 cols = {n: [] for n in names}
                 for row in rows:
@@ -237,12 +244,12 @@ def _sheet_reader(names: list[str]):
     return read
 
 
-def scan_excel(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def scan_excel(spark: SparkSession, path: str, schema: T.StructType | str, tokens_missing: bool = True) -> DataFrame:
     """Read the first sheet of every workbook under ``path`` into ``schema``.
 
     Columns are matched by header name; a workbook lacking a column gives
-    NULL there. Missing-value tokens become NULL and each column is cast to
-    its schema type. Parallelism is one task per workbook file.
+    NULL there. Missing-value tokens become NULL, or stay in text columns when
+    ``tokens_missing`` is false, and each column is cast to its schema type. Parallelism is one task per workbook file.
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
@@ -254,12 +261,13 @@ def scan_excel(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
         .option("recursiveFileLookup", "true")
         .load(path)
         .select("content")
-        .mapInPandas(_sheet_reader(names), text_schema)
+        .mapInPandas(_sheet_reader(names, tokens_missing), text_schema)
     )
     out = []
     for f in schema.fields:
-        v = null_if_token(col(f.name))
-        out.append((v if isinstance(f.dataType, T.StringType) else v.cast(f.dataType)).alias(f.name))
+        text = isinstance(f.dataType, T.StringType)
+        v = col(f.name) if text and not tokens_missing else null_if_token(col(f.name))
+        out.append((v if text else v.cast(f.dataType)).alias(f.name))
     return raw.select(*out)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.files import BINARY_FILE_SCHEMA, empty_files_frame, zero_length_files
+from ..sources.files import BINARY_FILE_SCHEMA, empty_files_frame, zero_length_files, original_name
 from ..sources.landing import ingest_report
 from ..sources.uploads import data_cells, read_sheets
 
@@ -58,7 +58,7 @@ def ingest_stream(
         file_id = key(path) if key is not None else F.xxhash64(path)
         files = batch.select(
             file_id.alias("file_id"),
-            F.element_at(F.split(path, "/"), -1).alias("file_name"),
+            original_name(path).alias("file_name"),
             F.col("content").alias("body"),
         )
         cells = read_sheets(files)
