@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 # Cuts a text into contractions, words, numbers, other signs and white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Pieces whose tokens one Python worker remembers (twice so many at most), and
-# their greatest length.
-MAX_CACHED_PIECES = 100_000
+# Words and parts of words whose tokens one Python worker remembers (twice so many
+# at most), and their greatest length.
+MAX_CACHED_WORDS = 250_000
+MAX_CACHED_PIECES = 50_000
 MAX_CACHED_LENGTH = 64
 
 
@@ -133,15 +134,15 @@ class _Remembered(dict):
     for again move back, and the rest is forgotten the next time.
     """
 
-    def __init__(self, compute):
-        self.compute, self.old = compute, {}
+    def __init__(self, compute, limit: int):
+        self.compute, self.limit, self.old = compute, limit, {}
 
     def __missing__(self, text: str) -> bytes:
         found = self.old.get(text)
         if found is None:
             found = self.compute(text)
         if len(text) <= MAX_CACHED_LENGTH:
-            if len(self) >= MAX_CACHED_PIECES:
+            if len(self) >= self.limit:
                 self.old = dict(self)
                 self.clear()
             self[text] = found
@@ -159,8 +160,8 @@ class Encoder:
         # A space after a sign that is no white space always starts a piece, so a
         # text without other spaces can be cut there and encoded word by word.
         self.crowded_space = regex.compile(r"\s ")
-        self.of_piece = _Remembered(self._piece)
-        self.after_space = _Remembered(lambda word: self._word(" " + word))
+        self.of_piece = _Remembered(self._piece, MAX_CACHED_PIECES)
+        self.after_space = _Remembered(lambda word: self._word(" " + word), MAX_CACHED_WORDS)
         added = sorted(vocabulary.added, key=len, reverse=True)
         self.added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
 

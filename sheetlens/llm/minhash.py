@@ -112,14 +112,16 @@ def _sets(width: int):
 def _candidates(crowded: DataFrame, round_no: int, groups: DataFrame | None) -> DataFrame:
     """Pairs of a bucket's centre with its other texts: ``a, b``.
 
-    The first round takes the smallest node as centre, so that buckets agree
-    on it; later rounds draw one per bucket by reordering the nodes with a
+    The first round takes the smallest node as centre and pairs a text with the
+    smallest centre of its buckets only, which settles most groups; later rounds draw one per bucket by reordering the nodes with a
     bucket-specific mask. Texts already in one group are not paired again.
     """
     mask = F.xxhash64("bucket", F.lit(round_no)) if round_no else F.lit(0).cast("long")
     centre = F.min(F.col("node").bitwiseXOR(mask)).alias("centre")
     centres = crowded.groupBy("bucket").agg(centre).select("bucket", F.col("centre").bitwiseXOR(mask).alias("centre"))
     pairs = crowded.join(centres, "bucket").where("node != centre")
+    if not round_no:
+        pairs = pairs.groupBy("node").agg(F.min("centre").alias("centre"))
     pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     if groups is None:
         return pairs
