@@ -109,34 +109,40 @@ def _sets(width: int):
     return made
 
 
-def _candidates(crowded: DataFrame, round_no: int, groups: DataFrame | None) -> DataFrame:
-    """Pairs of a bucket's centre with its other texts: ``a, b``.
+def _around_centres(members: DataFrame, round_no: int, groups: DataFrame | None = None) -> DataFrame:
+    """The buckets that hold texts of several groups, with the centre of each.
 
-    The first round takes the smallest node as centre and pairs a text with the
-    smallest centre of its buckets only, which settles most groups; later rounds draw one per bucket by reordering the nodes with a
-    bucket-specific mask. Texts already in one group are not paired again.
+    Gives ``bucket, node, component, centre, centre_component``. The first round
+    takes the smallest node as centre; later rounds draw one per bucket by
+    reordering the nodes with a bucket-specific mask.
     """
-    mask = F.xxhash64("bucket", F.lit(round_no)) if round_no else F.lit(0).cast("long")
-    centre = F.min(F.col("node").bitwiseXOR(mask)).alias("centre")
-    centres = crowded.groupBy("bucket").agg(centre).select("bucket", F.col("centre").bitwiseXOR(mask).alias("centre"))
-    pairs = crowded.join(centres, "bucket").where("node != centre")
-    if not round_no:
-        pairs = pairs.groupBy("node").agg(F.min("centre").alias("centre"))
-    pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    members = members.select("bucket", "node")
     if groups is None:
-        return pairs
-    for side in "ab":
-        of = groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-        pairs = pairs.join(of, side, "left")
-    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    return pairs.where(apart).select("a", "b")
+        members = members.withColumn("component", F.col("node"))
+    else:
+        members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mask = F.xxhash64("bucket", F.lit(round_no)) if round_no else F.lit(0).cast("long")
+    rank = F.col("node").bitwiseXOR(mask)
+    centres = members.groupBy("bucket").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.min(rank).alias("rank"),
+        F.min_by("component", rank).alias("centre_component"),
+    )
+    centres = centres.where("low < high").select("bucket", F.col("rank").bitwiseXOR(mask).alias("centre"), "centre_component")
+    return members.join(centres, "bucket")
 
 
-def _unsettled(crowded: DataFrame, groups: DataFrame) -> DataFrame:
-    """The buckets that still hold texts of several groups."""
-    group = F.coalesce("component", "node")
-    spread = crowded.join(groups, "node", "left").groupBy("bucket").agg(F.min(group).alias("low"), F.max(group).alias("high"))
-    return crowded.join(spread.where("low < high").select("bucket"), "bucket")
+def _candidates(crowded: DataFrame, round_no: int) -> DataFrame:
+    """Pairs of a bucket's centre with the texts of other groups: ``a, b``.
+
+    The first round pairs a text with the smallest centre of its buckets only,
+    which settles most groups.
+    """
+    pairs = crowded.where("component != centre_component")
+    if not round_no:
+        pairs = pairs.groupBy("node").agg(F.min("centre").alias("centre"))
+    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
 def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -185,8 +191,7 @@ def near_duplicates(
         "texts",
     )
     members = texts.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    crowded = materialize(members.join(shared, "bucket"), "buckets")
+    crowded = materialize(_around_centres(members, 0), "buckets")
     wanted = materialize(
         texts.join(crowded.select("node").distinct(), "node").select(F.col("first_id").alias("doc_id"), "node", "text_key"), "wanted"
     )
@@ -198,12 +203,12 @@ def near_duplicates(
     )
     groups, round_no = None, 0
     while True:
-        found = materialize(_links(_candidates(crowded, round_no, groups), sets, min_percent), "found")
+        found = materialize(_links(_candidates(crowded, round_no), sets, min_percent), "found")
         if round_no and found.isEmpty():
             break
         groups = materialize(merge_components(groups, found) if round_no else connected_components(found), "groups")
-        crowded = materialize(_unsettled(crowded, groups), "buckets")
         round_no += 1
+        crowded = materialize(_around_centres(crowded, round_no, groups), "buckets")
     named = texts.select("text_key", "node", "first_id").join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
