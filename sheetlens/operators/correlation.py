@@ -1,14 +1,9 @@
 """Pairwise Pearson correlation of the numeric columns.
 
 Each pair uses the rows where both values are present (pairwise-complete).
-Every row contributes one entry per pair of its present numeric values
-(the row's width squared at most, never a pairing of rows); the entries are
-aggregated per pair with Spark's ``regr_*`` functions, whose numerically
-stable co-moment updates merge across partitions, so the map side
-pre-aggregates before a shuffle of one small row per pair and task. The
-coefficient is ``regr_sxy / sqrt(regr_sxx * regr_syy)``; a constant column,
-or fewer than two shared rows, gives a zero denominator, which ``try_divide``
-turns into NULL.
+Every task sums up its rows with a few matrix products per Arrow batch and
+gives one small row per pair of columns; Spark adds those up per pair. A
+constant column, or fewer than two shared rows, gives NULL.
 
 Columns are first shifted by their means (one cheap pass). Pearson's r does
 not change under a shift, and centred values keep the sums accurate for
@@ -18,12 +13,19 @@ is aggregated and the other half mirrored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import numeric_fields, present_value
 from ..functions.formatting import corr_band, round2
 
+# What a task knows of each pair: shared rows, sums, and the range of either side.
+_SUMS = ("n", "sx", "sy", "sxx", "syy", "sxy")
+_LOWEST, _HIGHEST = ("low_x", "low_y"), ("high_x", "high_y")
+
 
 def _numeric_names(df: DataFrame, at_least: int) -> list[str]:
     names = [f.name for f in numeric_fields(df)]
@@ -32,31 +34,67 @@ def _numeric_names(df: DataFrame, at_least: int) -> list[str]:
     return names
 
 
+def _batch_sums(x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums, lowest and highest values of every ordered pair of columns of a batch.
+
+    Entry ``[..., i, j]`` covers column ``i`` on the rows that hold both columns.
+    """
+    shared = there.astype(float)
+    products = x.T @ x
+    squares = (x * x).T @ shared
+    np.fill_diagonal(products, squares.diagonal())
+    sums = np.stack([shared.T @ shared, x.T @ shared, squares, products])
+    low, high = np.full(products.shape, np.inf), np.full(products.shape, -np.inf)
+    # Columns with gaps in the same rows share their ranges.
+    patterns, of = np.unique(there, axis=1, return_inverse=True)
+    for k, rows in enumerate(patterns.T):
+        held = there & rows[:, None]
+        same = of.reshape(-1) == k
+        low[:, same] = np.where(held, x, np.inf).min(axis=0)[:, None]
+        high[:, same] = np.where(held, x, -np.inf).max(axis=0)[:, None]
+    return sums, low, high
+
+
+def _pair_sums(batches: Iterator) -> Iterator:
+    import pyarrow as pa
+
+    total = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        there = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+        x = np.where(there, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1), 0.0)
+        with np.errstate(all="ignore"):  # infinite values make their own pairs undefined
+            sums, low, high = _batch_sums(x, there)
+            if total is not None:
+                sums, low, high = total[0] + sums, np.minimum(total[1], low), np.maximum(total[2], high)
+        total = sums, low, high
+    if total is not None:
+        (n, sx, sxx, sxy), low, high = total
+        i, j = np.triu_indices(len(n))
+        columns = [n[i, j], sx[i, j], sx[j, i], sxx[i, j], sxx[j, i], sxy[i, j], low[i, j], low[j, i], high[i, j], high[j, i]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(i, pa.int32()), pa.array(j, pa.int32()), *map(pa.array, columns)], ["i", "j", *_SUMS, *_LOWEST, *_HIGHEST]
+        )
+
+
 def pair_correlations(df: DataFrame, names: list[str]) -> DataFrame:
     """``i, j, corr`` for every pair of column indexes ``i <= j`` of ``names``."""
     spark = df.sparkSession
     raw = [present_value(df, n).cast("double") for n in names]
     means = df.agg(*[F.avg(v).alias(f"_a{i}") for i, v in enumerate(raw)]).first()
-    centred = [v - F.lit(float(means[i] if means[i] is not None else 0.0)) for i, v in enumerate(raw)]
-    cells = F.array(*[F.struct(F.lit(i).alias("i"), v.alias("x")) for i, v in enumerate(centred)])
-    present = df.select(F.filter(cells, lambda c: c["x"].isNotNull()).alias("c"))
-    pairs = present.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "c",
-                    lambda a: F.transform(
-                        F.filter("c", lambda b: b["i"] >= a["i"]),
-                        lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), a["x"].alias("x"), b["x"].alias("y")),
-                    ),
-                )
-            )
-        ).alias("p")
-    ).select("p.*")
-    x, y = F.col("x"), F.col("y")
-    stats = pairs.groupBy("i", "j").agg(
-        F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("corr")
+    centred = df.select(*[(v - F.lit(float(means[i] or 0.0))).alias(f"_c{i}") for i, v in enumerate(raw)])
+    fields = ", ".join(f"{c} double" for c in (*_SUMS, *_LOWEST, *_HIGHEST))
+    totals = centred.mapInArrow(_pair_sums, f"i int, j int, {fields}").groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in _SUMS], *[F.min(c).alias(c) for c in _LOWEST], *[F.max(c).alias(c) for c in _HIGHEST]
     )
+
+    def moment(total: str, a: str, b: str):
+        return F.col(total) - F.col(a) * F.col(b) / F.col("n")
+
+    varied = (F.col("low_x") != F.col("high_x")) & (F.col("low_y") != F.col("high_y"))
+    spread = F.sqrt(moment("sxx", "sx", "sx")) * F.sqrt(moment("syy", "sy", "sy"))
+    stats = totals.where(varied).select("i", "j", F.try_divide(moment("sxy", "sx", "sy"), spread).alias("corr"))
     k = len(names)
     grid = spark.createDataFrame([(i, j) for i in range(k) for j in range(i, k)], "i int, j int")
     return grid.join(stats, on=["i", "j"], how="left")
