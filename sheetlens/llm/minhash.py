@@ -8,9 +8,9 @@ is one run). Two texts are linked when the exact similarity of their sets
 Signatures come from one hash pass: the shingle hashes are dealt into equal
 bins by their leading bits, the smallest of each bin is kept, and an empty bin
 borrows from the first filled bin of its own fixed random order. Groups of bins
-make buckets. Within a bucket every text is compared with one centre only, so a
-bucket of n texts gives n - 1 candidate pairs. Later rounds draw new centres and
-compare only texts that are not connected yet, until a round links nothing.
+make buckets. Within a bucket texts are compared with its centre only, so a
+bucket of n texts gives n - 1 candidate pairs. Later rounds draw a few new centres
+and compare only texts that are not connected yet, until a round links nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetlens.llm.components import connected_components, merge_components
@@ -33,6 +33,8 @@ MIN_SIMILARITY_PERCENT = 75
 # and none of the 32 with probability 5e-6.
 BANDS = 32
 BINS_PER_BAND = 4
+# Centres that a bucket draws in every round after the first.
+CENTRES = 4
 
 
 def _borrowing_order(bins: int) -> np.ndarray:
@@ -110,38 +112,43 @@ def _sets(width: int):
 
 
 def _around_centres(members: DataFrame, round_no: int, groups: DataFrame | None = None) -> DataFrame:
-    """The buckets that hold texts of several groups, with the centre of each.
+    """The buckets that hold texts of several groups, with the centres of each.
 
-    Gives ``bucket, node, component, centre, centre_component``. The first round
-    takes the smallest node as centre; later rounds draw one per bucket by
-    reordering the nodes with a bucket-specific mask.
+    Gives ``bucket, node, size, component, centres``. The first round takes the
+    smallest node as the only centre; each later round draws ``CENTRES`` per bucket
+    by reordering the nodes with masks of the bucket.
     """
-    members = members.select("bucket", "node")
+    members = members.select("bucket", "node", "size")
     if groups is None:
         members = members.withColumn("component", F.col("node"))
     else:
         members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mask = F.xxhash64("bucket", F.lit(round_no)) if round_no else F.lit(0).cast("long")
-    rank = F.col("node").bitwiseXOR(mask)
-    centres = members.groupBy("bucket").agg(
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.min(rank).alias("rank"),
-        F.min_by("component", rank).alias("centre_component"),
-    )
-    centres = centres.where("low < high").select("bucket", F.col("rank").bitwiseXOR(mask).alias("centre"), "centre_component")
-    return members.join(centres, "bucket")
-
+    masks = [F.xxhash64("bucket", F.lit(round_no), F.lit(k)) for k in range(CENTRES)] if round_no else [F.lit(0).cast("long")]
+    drawn, centres = [], []
+    for k, mask in enumerate(masks):
+        rank = F.col("node").bitwiseXOR(mask)
+        drawn += [F.min(rank).alias(f"rank{k}"), F.min_by("component", rank).alias(f"component{k}"), F.min_by("size", rank).alias(f"size{k}")]
+        node = F.col(f"rank{k}").bitwiseXOR(mask)
+        centres.append(F.struct(node.alias("node"), F.col(f"component{k}").alias("component"), F.col(f"size{k}").alias("size")))
+    buckets = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), *drawn)
+    return members.join(buckets.where("low < high").select("bucket", F.array(*centres).alias("centres")), "bucket")
+
+
+def _candidates(crowded: DataFrame, round_no: int, min_percent: int) -> DataFrame:
+    """Pairs of a bucket's centres with the texts of other groups: ``a, b``.
+
+    Sets whose sizes alone rule out the similarity are not paired. The first
+    round pairs a text only with the centre that most of its buckets share, which
+    settles many groups.
+    """
 
-def _candidates(crowded: DataFrame, round_no: int) -> DataFrame:
-    """Pairs of a bucket's centre with the texts of other groups: ``a, b``.
+    def possible(centre: Column) -> Column:
+        near = F.least("size", centre["size"]) * 100 >= F.greatest("size", centre["size"]) * min_percent
+        return (centre["component"] != F.col("component")) & near
 
-    The first round pairs a text with the smallest centre of its buckets only,
-    which settles most groups.
-    """
-    pairs = crowded.where("component != centre_component")
+    pairs = crowded.select("node", F.explode(F.filter("centres", possible)["node"]).alias("centre"))
     if not round_no:
-        pairs = pairs.groupBy("node").agg(F.min("centre").alias("centre"))
+        pairs = pairs.groupBy("node").agg(F.mode("centre", True).alias("centre"))
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
@@ -154,7 +161,6 @@ def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return (
         pairs.join(left, "a")
         .join(right, "b")
-        .where(F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * min_percent)
         .withColumn("common", common)
         .where(F.col("common") * 100 >= (size_a + size_b - F.col("common")) * min_percent)
         .select("a", "b")
@@ -186,11 +192,11 @@ def near_duplicates(
     texts = materialize(
         signed.where("text_key is not null and doc_id is not null")
         .groupBy("text_key")
-        .agg(F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets"), F.first("n_shingles").alias("size"))
         .withColumn("node", F.monotonically_increasing_id()),
         "texts",
     )
-    members = texts.select("node", F.explode("buckets").alias("bucket"))
+    members = texts.select("node", "size", F.explode("buckets").alias("bucket"))
     crowded = materialize(_around_centres(members, 0), "buckets")
     wanted = materialize(
         texts.join(crowded.select("node").distinct(), "node").select(F.col("first_id").alias("doc_id"), "node", "text_key"), "wanted"
@@ -203,7 +209,7 @@ def near_duplicates(
     )
     groups, round_no = None, 0
     while True:
-        found = materialize(_links(_candidates(crowded, round_no), sets, min_percent), "found")
+        found = materialize(_links(_candidates(crowded, round_no, min_percent), sets, min_percent), "found")
         if round_no and found.isEmpty():
             break
         groups = materialize(merge_components(groups, found) if round_no else connected_components(found), "groups")
