@@ -246,7 +246,7 @@ def _text_summary(long_df: DataFrame, by: Sequence[str]) -> DataFrame:
     by = list(by)
     counts = long_df.where(F.col("_v").isNotNull()).groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
     return counts.groupBy(*by).agg(
-        F.sum("_c").alias("count"),
+        F.coalesce(F.sum("_c"), F.lit(0)).alias("count"),
         F.count(F.lit(1)).alias("unique"),
         F.min_by("_v", F.struct(-F.col("_c"), F.col("_v"))).alias("top"),
         F.max("_c").alias("freq"),
@@ -284,7 +284,7 @@ def _temporal_summary(long_df: DataFrame, by: Sequence[str]) -> DataFrame:
         row = moments.first()
         if row is None or row["count"] == 0:
             joined = long_df.sparkSession.createDataFrame(
-                [], "count bigint, _mean decimal(38,4), _min bigint, _max bigint, q0 double, q1 double, q2 double"
+                [(0, *[None] * 6)], "count bigint, _mean decimal(38,4), _min bigint, _max bigint, q0 double, q1 double, q2 double"
             )
         else:
             joined = qs.select(
@@ -322,17 +322,25 @@ def _numeric_text():
     return F.when(F.col("label") == "count", v.cast("long").cast("string")).otherwise(as_text(v, T.DoubleType()))
 
 
+def _with_every_name(summary: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``summary`` with a row of count 0 for every column that has no present value."""
+    every = summary.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    return every.join(summary, on="column_name", how="left").fillna(0, subset=["count"])
+
+
 def describe_any(df: DataFrame, name: str) -> DataFrame:
     """Generic summary of any column, with no role guard: ``label, value`` (text).
 
     Numbers get count, mean, std, min, quartiles and max; timestamps the same
-    without std; text and booleans count, unique, top and freq.
+    without std; text and booleans count, unique, top and freq. A column without
+    a present value has count 0.
     """
     f = field(df, name)
     dt = f.dataType
     if is_numeric(dt):
         long_df = df.select(present_value(df, name).cast("double").alias("_v"))
-        rows = _numeric_rows(numeric_summary(long_df, []), [])
+        summary = numeric_summary(long_df, []).withColumn("column_name", F.lit(name))
+        rows = _numeric_rows(_with_every_name(summary, [name]), [])
         return rows.select("label", _numeric_text().alias("value"))
     if is_temporal(dt):
         long_df = df.select(_micros(col(name), dt).alias("_v"))
@@ -346,9 +354,8 @@ def profile_all_columns(df: DataFrame) -> DataFrame:
 
     Numbers and timestamps share one stacked pass: one moments aggregate and
     one exact-quantile computation keyed by column; text and booleans share
-    one frequency aggregate. An all-missing numeric column reports count 0.
+    one frequency aggregate. An all-missing column reports count 0.
     """
-    spark = df.sparkSession
     fields = df.schema.fields
     numeric = [f.name for f in fields if is_numeric(f.dataType)]
     temporal = [f.name for f in fields if is_temporal(f.dataType)]
@@ -377,10 +384,7 @@ def profile_all_columns(df: DataFrame) -> DataFrame:
         qs = exact_quantiles(long_df, "_v", QUARTILES, by=["column_name"]).select(
             "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
         )
-        names = spark.createDataFrame([(n,) for n in measured], "column_name string")
-        summary = names.join(join_per_group(moments, qs, on=["column_name"]), on="column_name", how="left").fillna(
-            0, subset=["count"]
-        )
+        summary = _with_every_name(join_per_group(moments, qs, on=["column_name"]), measured)
         if numeric:
             rows = _numeric_rows(summary.where(F.col("column_name").isin(*numeric)), ["column_name"])
             parts.append(rows.select("column_name", "label", _numeric_text().alias("value")))
@@ -407,7 +411,8 @@ def profile_all_columns(df: DataFrame) -> DataFrame:
             )
     if text:
         long_df = _stack(df, text, lambda n: col(n).cast("string"))
-        parts.append(_text_rows(_text_summary(long_df, ["column_name"]), ["column_name"]))
+        summary = _with_every_name(_text_summary(long_df, ["column_name"]), text).fillna(0, subset=["unique"])
+        parts.append(_text_rows(summary, ["column_name"]))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

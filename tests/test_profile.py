@@ -120,3 +120,14 @@ def test_pages_in_file_order(spark, workdir):
     df = spark.read.parquet(path)
     got = [r["v"] for r in paging.page(df, paging.file_order(df), 2).collect()]
     assert got == values[100:200]
+
+
+def test_columns_without_values_have_count_zero(spark):
+    df = spark.createDataFrame([(None, None, None)], "n double, s string, t timestamp")
+    for name in df.columns:
+        got = {r["label"]: r["value"] for r in profile.describe_any(df, name).collect()}
+        assert got.pop("count") == "0"
+        assert got.pop("unique", "0") == "0"
+        assert got and set(got.values()) == {None}
+    counts = {r["column_name"]: r["value"] for r in profile.profile_all_columns(df).where("label = 'count'").collect()}
+    assert counts == {"n": "0", "s": "0", "t": "0"}
