@@ -9,8 +9,10 @@ Signatures come from one hash pass: the shingle hashes are dealt into equal
 bins by their leading bits, the smallest of each bin is kept, and an empty bin
 borrows from the first filled bin of its own fixed random order. Groups of bins
 make buckets. Within a bucket texts are compared with its centre only, so a
-bucket of n texts gives n - 1 candidate pairs. Later rounds draw a few new centres
-and compare only texts that are not connected yet, until a round links nothing.
+bucket of n texts gives n - 1 candidate pairs. A second round draws a few new centres
+and compares only texts that are not connected yet. That joins large groups cheaply.
+Texts whose buckets still hold several groups are then searched exactly: two similar
+sets must share one of their rarest shingles, so each such shingle pairs its holders.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ MIN_SIMILARITY_PERCENT = 75
 # and none of the 32 with probability 5e-6.
 BANDS = 32
 BINS_PER_BAND = 4
-# Centres that a bucket draws in every round after the first.
+# Centres that a bucket draws after the first round.
 CENTRES = 4
 
 
@@ -115,7 +117,7 @@ def _around_centres(members: DataFrame, round_no: int, groups: DataFrame | None
     """The buckets that hold texts of several groups, with the centres of each.
 
     Gives ``bucket, node, size, component, centres``. The first round takes the
-    smallest node as the only centre; each later round draws ``CENTRES`` per bucket
+    smallest node as the only centre; a later round draws ``CENTRES`` per bucket
     by reordering the nodes with masks of the bucket.
     """
     members = members.select("bucket", "node", "size")
@@ -152,6 +154,33 @@ def _candidates(crowded: DataFrame, round_no: int, min_percent: int) -> DataFram
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
+def _sharing_rare_shingles(crowded: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs from different groups of ``crowded`` that can be similar: ``a, b``.
+
+    Every set is put in one order, rarest shingle first, where those that only one
+    group holds come before all others. From the first shingle that two sets share,
+    neither may have fewer shingles left than their similarity needs. So the shorter
+    set is looked up by few shingles, which a large family seldom has in common.
+    """
+    texts = crowded.select("node", "component").distinct()
+    each = sets.join(texts, "node").select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+    ordered = (
+        each.join(shared.where("low < high").select("shingle", "holders"), "shingle")
+        .groupBy("node", "component", "size")
+        .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+        .select("node", "component", "size", F.size("common").alias("n"), F.posexplode("common").alias("at", "entry"))
+        .select("node", "component", "size", (F.col("n") - F.col("at")).alias("left"), F.col("entry.shingle").alias("shingle"))
+    )
+    ordered = materialize(ordered.where(F.col("left") * 100 >= F.col("size") * min_percent), "rare-shingles")
+    short = ordered.where(F.col("left") * (100 + min_percent) >= F.col("size") * 2 * min_percent).alias("s")
+    long = ordered.alias("l")
+    possible = F.least("s.left", "l.left") * (100 + min_percent) >= (F.col("s.size") + F.col("l.size")) * min_percent
+    met = (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.component") != F.col("l.component")) & (F.col("s.size") <= F.col("l.size"))
+    pairs = short.join(long, met & possible)
+    return pairs.select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")).distinct()
+
+
 def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
@@ -207,14 +236,12 @@ def near_duplicates(
         .mapInArrow(_sets(shingle_words), "node long, shingles array<long>"),
         "sets",
     )
-    groups, round_no = None, 0
-    while True:
-        found = materialize(_links(_candidates(crowded, round_no, min_percent), sets, min_percent), "found")
-        if round_no and found.isEmpty():
-            break
-        groups = materialize(merge_components(groups, found) if round_no else connected_components(found), "groups")
-        round_no += 1
-        crowded = materialize(_around_centres(crowded, round_no, groups), "buckets")
+    found = materialize(_links(_candidates(crowded, 0, min_percent), sets, min_percent), "found")
+    groups = materialize(connected_components(found), "groups")
+    for search in (lambda rest: _candidates(rest, 1, min_percent), lambda rest: _sharing_rare_shingles(rest, sets, min_percent)):
+        crowded = materialize(_around_centres(crowded, 1, groups), "buckets")
+        found = materialize(_links(search(crowded), sets, min_percent), "found")
+        groups = materialize(merge_components(groups, found), "groups")
     named = texts.select("text_key", "node", "first_id").join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

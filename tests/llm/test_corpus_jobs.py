@@ -80,6 +80,14 @@ def test_near_duplicates_match_brute_force(spark, varied):
     assert minhash.near_duplicates(_documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_inside_a_family_of_less_similar_texts(spark):
+    # One template makes all texts 72 % alike; texts 2k and 2k + 1 share some more words and are 77 % alike.
+    template = " ".join(f"t{i}" for i in range(200))
+    rows = [(i, " ".join([template, *(f"p{i // 2}x{j}" for j in range(8)), *(f"u{i}x{j}" for j in range(30))])) for i in range(400)]
+    got = minhash.near_duplicates(_documents(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(400)}
+
+
 def test_benchmark_passages_match_brute_force(spark, varied):
     items = [(1, varied[0][1]), (2, "two Three"), (3, None), (4, ""), (None, "w1"), (5, " ".join(varied[-1][1].split()[20:45]))]
     windows = {}
