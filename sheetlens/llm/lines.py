@@ -1,18 +1,16 @@
-"""Repeated lines across documents, removed by aligning pairs of documents.
-
-Every line that several documents share leads each of them to the first document
-that holds it (the smallest id). So a line in n documents gives n - 1 pairs, and
-rare and common lines need no separate treatment. The two documents of a pair are
-aligned by patience diff: lines that both hold exactly once and in the same order
-are the anchors, and matches grow from them. Aligned blocks are deleted from the
-later document; the first holder of a line always keeps it.
+"""Repeated lines across documents, removed by looking up short passages.
+
+A block of lines is repeated when an earlier document (one with a smaller id) holds
+the same lines one after the other. From every line on, and up to every line, the
+shortest passage that is long enough for a block is hashed. These passages cover
+every line of every repeated block, so a line goes exactly when an earlier document
+holds one of its passages. Each passage is compared with its first holder only; rare
+and common ones need no separate treatment, and the first holder always keeps it.
 """
 
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -28,107 +26,49 @@ MIN_BLOCK_WORDS = 10
 ADDED = ("n_lines", "n_lines_removed")
 
 
-def _once(lines: Sequence, start: int, end: int) -> dict:
-    """The lines that occur exactly once in a range, with their positions."""
-    counts = Counter(lines[start:end])
-    return {line: i for i, line in enumerate(lines[start:end], start) if counts[line] == 1}
-
-
-def _first(lines: Sequence, start: int, end: int) -> dict:
-    """All lines of a range with their first positions."""
-    found: dict = {}
-    for i in range(start, end):
-        found.setdefault(lines[i], i)
-    return found
-
-
-def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of pairs, sorted by the first position, that also rises in the second."""
-    tops: list[int] = []
-    ends: list[int] = []
-    before: list[int] = []
-    for i, (_, b) in enumerate(pairs):
-        at = bisect_left(tops, b)
-        before.append(ends[at - 1] if at else -1)
-        tops[at : at + 1] = [b]
-        ends[at : at + 1] = [i]
-    chain, i = [], ends[-1] if ends else -1
-    while i >= 0:
-        chain.append(pairs[i])
-        i = before[i]
-    return chain[::-1]
-
-
-def align(later: Sequence, earlier: Sequence) -> list[tuple[int, int]]:
-    """Patience diff: positions of equal lines in both texts, rising in both."""
-    matched, open_ranges = [], [(0, len(later), 0, len(earlier))]
-    while open_ranges:
-        a, a_end, b, b_end = open_ranges.pop()
-        while a < a_end and b < b_end and later[a] == earlier[b]:
-            matched.append((a, b))
-            a, b = a + 1, b + 1
-        while a < a_end and b < b_end and later[a_end - 1] == earlier[b_end - 1]:
-            a_end, b_end = a_end - 1, b_end - 1
-            matched.append((a_end, b_end))
-        if a >= a_end or b >= b_end:
-            continue
-        for positions in (_once, _first):  # lines repeated in a text anchor only where no other does
-            there = positions(earlier, b, b_end)
-            anchors = _longest_rising([(i, there[line]) for line, i in positions(later, a, a_end).items() if line in there])
-            if anchors:
-                break
-        if anchors:
-            starts = [(a, b), *anchors]
-            ends = [*anchors, (a_end, b_end)]
-            open_ranges += [(a0, a1, b0, b1) for (a0, b0), (a1, b1) in zip(starts, ends, strict=True)]
-    return sorted(matched)
-
-
-def repeated_lines(later: Sequence, words: Sequence[int], earlier: Sequence, min_words: int = MIN_BLOCK_WORDS) -> list[int]:
-    """Positions of the lines to delete from the later of two documents.
-
-    Lines that could not be aligned are aligned again without the others, so that
-    moved and repeated blocks are found too.
+def shortest_passages(words: Sequence[int], min_words: int = MIN_BLOCK_WORDS) -> list[tuple[int, int]]:
+    """First and last line of the shortest passages with ``min_words`` words.
+
+    ``words`` holds the number of words of each line. There is one passage from
+    every line on and one up to every line, as far as the text is long enough.
     """
-    left, gone = list(range(len(later))), []
-    while matched := align([later[i] for i in left], earlier):
-        blocks: list[list[int]] = []
-        last = (-2, -2)
-        for a, b in matched:
-            if (left[a], b) != (last[0] + 1, last[1] + 1):
-                blocks.append([])
-            blocks[-1].append(left[a])
-            last = (left[a], b)
-        gone += [i for block in blocks if sum(words[i] for i in block) >= min_words for i in block]
-        done = {i for block in blocks for i in block}
-        left = [i for i in left if i not in done]
-    return sorted(gone)
-
-
-def _line_hashes(batches: Iterator) -> Iterator:
-    for batch in batches:
-        hashes, words = [], []
-        for text in batch.column(2).to_pylist():
-            lines = [line.split() for line in text.split(b"\n")]
-            lines = [line for line in lines if line]
-            hashes.append([int.from_bytes(hashlib.blake2b(b" ".join(w), digest_size=8).digest(), "little", signed=True) for w in lines])
-            words.append([len(w) for w in lines])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(hashes, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int32()))],
-            ["doc", "text_key", "lines", "words"],
-        )
-
-
-def _aligned(min_words: int):
-    def removed(batches: Iterator) -> Iterator:
+    found, start, total = set(), 0, 0
+    for end, n in enumerate(words):
+        total += n
+        reached = False
+        while start <= end and total >= min_words:  # the first end that is enough for this start
+            found.add((start, end))
+            total -= words[start]
+            start, reached = start + 1, True
+        if not reached and start:  # the last start that is enough for this end
+            first, have = start, total
+            while have < min_words:
+                first -= 1
+                have += words[first]
+            found.add((first, end))
+    return sorted(found)
+
+
+def _passages(min_words: int):
+    def hashed(batches: Iterator) -> Iterator:
         for batch in batches:
-            rows = zip(*(batch.column(n).to_pylist() for n in ("lines", "words", "earlier")), strict=True)
-            gone = [repeated_lines(lines, words, earlier, min_words) for lines, words, earlier in rows]
+            docs, keys, passages, starts, ends = [], [], [], [], []
+            for doc, key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                lines = [line for line in map(bytes.split, text.split(b"\n")) if line]
+                digests = b"".join(hashlib.blake2b(b" ".join(line), digest_size=16).digest() for line in lines)
+                for start, end in shortest_passages([len(line) for line in lines], min_words):
+                    passage = hashlib.blake2b(digests[16 * start : 16 * end + 16], digest_size=8).digest()
+                    docs.append(doc)
+                    keys.append(key)
+                    passages.append(int.from_bytes(passage, "little", signed=True))
+                    starts.append(start)
+                    ends.append(end)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("text_key"), pa.array(gone, pa.list_(pa.int32()))], ["doc", "text_key", "gone"]
+                [pa.array(docs, pa.int64()), pa.array(keys, pa.int64()), pa.array(passages, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
+                ["doc", "text_key", "passage", "start", "end"],
             )
 
-    return removed
+    return hashed
 
 
 def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
@@ -155,23 +95,18 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     they are. Rows of one id are one document: they never lose lines to each
     other. A row without an id keeps its text and takes none from others.
     """
-    own = F.md5(col(text_col).cast("binary"))
+    own = F.xxhash64(col(text_col).cast("binary"))  # tells apart the texts of one id
     rows = docs.select(col(id_col).cast("long").alias("doc"), own.alias("text_key"), col(text_col).cast("binary").alias("text"))
-    lines = materialize(
+    passages = materialize(
         rows.where("doc is not null and text is not null").mapInArrow(
-            _line_hashes, "doc long, text_key string, lines array<long>, words array<int>"
+            _passages(min_block_words), "doc long, text_key long, passage long, start int, end int"
         ),
-        "lines",
+        "passages",
     )
-    each = lines.select("doc", "text_key", F.explode(F.array_distinct("lines")).alias("line"))
-    first = each.groupBy("line").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-    first = first.where("first_doc < last_doc").select("line", "first_doc")
-    pairs = each.join(first, "line").where("doc > first_doc").select("doc", "text_key", "first_doc").distinct()
-    earlier = lines.select(F.col("doc").alias("first_doc"), F.col("lines").alias("earlier"))
-    aligned = pairs.join(earlier, "first_doc").join(lines, ["doc", "text_key"]).select("doc", "text_key", "lines", "words", "earlier")
-    gone = aligned.mapInArrow(_aligned(min_block_words), "doc long, text_key string, gone array<int>").where("size(gone) > 0")
+    first = passages.groupBy("passage").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+    repeated = passages.join(first.where("first_doc < last_doc"), "passage").where("doc > first_doc")
     gone = materialize(
-        gone.groupBy("doc", "text_key").agg(F.array_distinct(F.flatten(F.collect_set("gone"))).alias("_gone")), "repeated"
+        repeated.groupBy("doc", "text_key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end")))).alias("_gone")), "repeated"
     )
     joined = docs.withColumn("_text_key", own).join(
         gone, (col(id_col).cast("long") == gone["doc"]) & (F.col("_text_key") == gone["text_key"]), "left"

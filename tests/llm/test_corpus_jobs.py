@@ -151,6 +151,26 @@ def test_repeated_lines(spark):
     assert lines.remove_repeated_lines(_documents(spark, [])).count() == 0
 
 
+def test_repeated_passage_of_short_lines_known_one_by_one(spark):
+    menu = [f"dish {i} with side {i}" for i in range(12)]
+    rows = [(i, f"opening {i}\n{line}\nclosing {i}") for i, line in enumerate(menu)]
+    rows += [(i, "\n".join([f"guest {i}", *menu, f"bill {i}"])) for i in (50, 51, 52)]
+    got = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(_documents(spark, rows)).collect()}
+    assert got == dict(rows[:13]) | {i: f"guest {i}\nbill {i}" for i in (51, 52)}
+
+
+def test_shortest_passages_cover_every_long_block():
+    rng = random.Random(5)
+    for _ in range(300):
+        words = [rng.choice([1, 2, 4, 9, 12]) for _ in range(rng.randrange(9))]
+        found = lines.shortest_passages(words, 10)
+        assert all(sum(words[a : b + 1]) >= 10 for a, b in found)
+        for start, end in combinations(range(len(words) + 1), 2):
+            if sum(words[start:end]) >= 10:
+                inside = [range(a, b + 1) for a, b in found if start <= a and b < end]
+                assert {i for r in inside for i in r} == set(range(start, end))
+
+
 def test_curve_visits_neighbours():
     for columns, bits in ((2, 4), (3, 3)):
         cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * columns), axis=-1).reshape(-1, columns)
