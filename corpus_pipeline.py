@@ -6,7 +6,7 @@ result is written as Parquet and read again as the input of the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetlens.llm import bpe, contamination, language, lines, minhash
@@ -38,10 +38,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = minhash.near_duplicates(docs)
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one row of every group of near duplicates, with the smallest id.
+
+    An id may be repeated: each of its texts is judged by itself, and of rows with
+    the same id and words one stays. Rows without an id or a word all stay.
+    """
+    keys = ["doc_id", "text_key"]
+    dropped = minhash.grouped_texts(docs).where("doc_id is not null and not (kept and chosen)").select(*keys).distinct()
+    rest = docs.withColumn("text_key", minhash.text_key(F.col("text"))).join(dropped, keys, "left_anti")
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy("text"))
+    return rest.withColumn("copy", copy).where("copy = 1 or doc_id is null or text_key is null").select(*COLUMNS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -72,6 +72,19 @@ def _text_key(words: list[bytes]) -> bytes:
     return hashlib.md5(b" ".join(words), usedforsecurity=False).digest()
 
 
+def text_key(text: Column) -> Column:
+    """The key that texts of the same words share; null for a null or blank text."""
+
+    @F.arrow_udf("binary")
+    def keys(texts):
+        import pyarrow as pa
+
+        words = [(text or b"").lower().split() for text in texts.to_pylist()]
+        return pa.array([_text_key(w) if w else None for w in words], pa.binary())
+
+    return keys(text.cast("binary"))
+
+
 def _sign(width: int):
     def signed(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -212,6 +225,21 @@ def near_duplicates(
     judged by their own text each. A row without an id is never a link's end: it
     stays, with a null ``component_id``. Other columns are ignored.
     """
+    return grouped_texts(docs, id_col, text_col, shingle_words, min_percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def grouped_texts(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_SIMILARITY_PERCENT,
+) -> DataFrame:
+    """``near_duplicates`` with the ``text_key`` of each row and ``chosen``.
+
+    ``chosen`` marks the one text that stands for its group, also where several texts
+    of a group carry the smallest id.
+    """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     signed = materialize(
         rows.mapInArrow(_sign(shingle_words), "doc_id long, text_key binary, n_shingles long, buckets array<long>"),
@@ -244,12 +272,13 @@ def near_duplicates(
         groups = materialize(merge_components(groups, found), "groups")
     named = texts.select("text_key", "node", "first_id").join(groups, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_text = materialize(named.join(smallest, "component").select("text_key", "component_id"), "named")
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min(F.struct("first_id", "text_key")).alias("best"))
+    chosen = (F.col("text_key") == F.col("best.text_key")).alias("chosen")
+    by_text = materialize(named.join(smallest, "component").select("text_key", "component_id", chosen), "named")
     component = F.when(F.col("text_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (
         signed.select("doc_id", "text_key", "n_shingles")
         .join(by_text, "text_key", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
+        .select("doc_id", "text_key", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"), "chosen")
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
