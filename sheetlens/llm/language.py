@@ -3,8 +3,8 @@
 A text becomes a vector of byte n-gram frequencies, weighted by how few learned
 texts hold each n-gram and scaled to length one. Learning clusters a bounded
 sample of each language's vectors; a prediction is the language of the most
-similar (cosine) centroid. A text that lies far from every centroid, compared
-with the learned texts, is marked as rejected.
+similar (cosine) centroid. A text that lies farther from every centroid than texts
+of the learned languages that were held out is marked as rejected.
 """
 
 from __future__ import annotations
@@ -24,12 +24,15 @@ UNDETERMINED = "und"
 # N-grams of one to three bytes are hashed into so many dimensions.
 DIMENSIONS = 8192
 CENTROIDS_PER_LANGUAGE = 4
+# Centroids of a smaller share of a language's texts stand for stray texts only,
+# often in another language, and are left out.
+MIN_CENTROID_SHARE = 0.03
 # About so many texts of each language are clustered; the weights of the
 # n-grams come from all learned texts.
 SAMPLE_PER_LANGUAGE = 500
-# A text is rejected when its similarity is under this share of the typical
-# similarity of learned texts of its length to their own centroids.
-MIN_TYPICAL_SHARE = 0.1
+# A text is rejected when its similarity is under this share of what all but the
+# lowest twentieth of held-out texts of its length reach in their own language.
+MIN_HELD_OUT_SHARE = 0.4
 # Digits, punctuation and control characters part words and tell no language.
 _WORD_BYTES = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 ADDED = ("lang_pred", "lang_score", "lang_rejected")
@@ -66,12 +69,12 @@ def _length_class(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids with their languages, n-gram weights, and typical similarities."""
+    """Centroids with their languages, n-gram weights, and the least similarity by length class."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    typical: np.ndarray
+    least: np.ndarray
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The most similar centroid of every row and the similarity."""
@@ -90,7 +93,16 @@ def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
         of = (vectors @ centres.T).argmax(axis=1)
         sums = np.stack([vectors[of == i].sum(axis=0) if (of == i).any() else centres[i] for i in range(len(centres))])
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centres
+    sizes = np.bincount((vectors @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres[sizes >= MIN_CENTROID_SHARE * len(vectors)]
+
+
+def _held_out_similarity(vectors: np.ndarray, k: int) -> np.ndarray:
+    """How similar each half of a language's texts is to the centroids of the other."""
+    similar = np.empty(len(vectors), np.float32)
+    for half in (0, 1):
+        similar[half::2] = (vectors[half::2] @ _cluster(vectors[1 - half :: 2], k).T).max(axis=1)
+    return similar
 
 
 def _document_frequencies(batches: Iterator) -> Iterator:
@@ -150,7 +162,7 @@ def learn_languages(
     for lang, dims, counts in sorted(sample.collect()):
         by_language.setdefault(lang, []).append((dims, counts))
 
-    languages, centroids, similar, classes = [], [], [], []
+    languages, centroids, similar, classes = [], [], [np.empty(0)], [np.empty(0, int)]
     for lang, rows in by_language.items():
         counts = np.zeros((len(rows), DIMENSIONS), np.int32)
         for row, (dims, values) in zip(counts, rows, strict=True):
@@ -159,18 +171,19 @@ def learn_languages(
         found = _cluster(vectors, centroids_per_language)
         languages += [lang] * len(found)
         centroids.append(found)
-        similar.append((vectors @ found.T).max(axis=1))
-        classes.append(_length_class(counts))
+        if len(vectors) >= 2 * centroids_per_language:  # fewer texts do not show how far a language reaches
+            similar.append(_held_out_similarity(vectors, centroids_per_language))
+            classes.append(_length_class(counts))
     similar, classes = np.concatenate(similar), np.concatenate(classes)
-    typical = np.full(_LENGTH_CLASSES, np.nan)
+    least = np.full(_LENGTH_CLASSES, np.nan)
     for c in range(_LENGTH_CLASSES):
         if (classes == c).sum() >= 5:
-            typical[c] = np.median(similar[classes == c])
+            least[c] = MIN_HELD_OUT_SHARE * np.quantile(similar[classes == c], 0.05)
     # Lengths seldom learned take the value of the next shorter length that was.
     for c in range(1, _LENGTH_CLASSES):
-        if np.isnan(typical[c]):
-            typical[c] = typical[c - 1]
-    return LanguageModel(languages, np.concatenate(centroids), weights, np.nan_to_num(typical))
+        if np.isnan(least[c]):
+            least[c] = least[c - 1]
+    return LanguageModel(languages, np.concatenate(centroids), weights, np.nan_to_num(least))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -195,7 +208,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             part = where[start : start + 256]
             counts = np.stack([ngram_counts(texts[i]) for i in part])
             best, scores[part] = known.nearest(counts)
-            rejected[part] = scores[part] < MIN_TYPICAL_SHARE * known.typical[_length_class(counts)]
+            rejected[part] = scores[part] < known.least[_length_class(counts)]
             for i, b in zip(part, best, strict=True):
                 languages[i] = known.languages[b]
         return pa.StructArray.from_arrays([pa.array(languages), pa.array(scores), pa.array(rejected)], names=list(ADDED))

@@ -260,3 +260,13 @@ def test_learned_models_on_held_out_texts(spark, sf001):
     scored = held_out.join(labels, "doc_id").select("quality", quality.quality_score(docs, model, docs["text"]).alias("score")).toPandas()
     assert ((scored["score"] >= 0.5) == (scored["quality"] == 1)).mean() >= 0.9
     assert 0 <= model.score(b"") <= 1
+
+
+def test_long_texts_of_unlearned_languages_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and length(text) >= 200")
+    for unlearned in ("de", "fr"):
+        model = language.learn_languages(docs.where(f"lang != '{unlearned}' and doc_id % 2 = 0"))
+        found = language.identify_language(docs.where("doc_id % 2 = 1"), model)
+        shares = {r[0]: r[1] for r in found.groupBy(found["lang"] == unlearned).agg({"lang_rejected": "count_if"}).collect()}
+        sizes = {r[0]: r[1] for r in found.groupBy(found["lang"] == unlearned).count().collect()}
+        assert shares[True] >= 0.9 * sizes[True] and shares[False] <= 0.005 * sizes[False], (shares, sizes)
