@@ -140,12 +140,13 @@ def learn_languages(
     """Learn from the rows of ``docs`` that have a text and a language.
 
     N-gram weights count all these rows. About ``sample_per_language`` texts of
-    each language, drawn by a hash of the text, reach the driver as sparse
+    each language, drawn from its distinct texts by a hash, reach the driver as sparse
     counts to be clustered; a language with fewer texts is used whole. Raises
     ``ValueError`` when there is nothing to learn from.
     """
     known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    draw = F.xxhash64("text")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(draw).alias("n"), F.min(draw).alias("first")).collect()
     if not sizes:
         raise ValueError("no row has both a text and a language")
     partial = known.select("text").mapInArrow(_document_frequencies, "n long, held array<long>")
@@ -155,9 +156,14 @@ def learn_languages(
         held[dim] = k
     weights = np.log1p(counted[0][1] / (1.0 + held)).astype(np.float32)
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1_000_000, 1_000_000 * sample_per_language // n))])
-    sample = known.where(draw < share[F.col("lang")]).select("lang", "text").mapInArrow(_vectors, "lang string, dims array<short>, counts array<int>")
+    # The last hash drawn of each language; the first is always drawn. The counts are estimates, hence the margin.
+    last = {}
+    for lang, n, first in sizes:
+        share = (1 << 64) if n <= 1.2 * sample_per_language else (sample_per_language << 64) // n
+        last[lang] = max(first, share - (1 << 63) - 1)
+    limit = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])
+    sample = known.where(draw <= limit[F.col("lang")]).select("lang", "text").distinct()
+    sample = sample.mapInArrow(_vectors, "lang string, dims array<short>, counts array<int>")
     by_language: dict[str, list] = {}
     for lang, dims, counts in sorted(sample.collect()):
         by_language.setdefault(lang, []).append((dims, counts))

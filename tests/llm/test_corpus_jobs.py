@@ -270,3 +270,9 @@ def test_long_texts_of_unlearned_languages_are_rejected(spark, sf001):
         shares = {r[0]: r[1] for r in found.groupBy(found["lang"] == unlearned).agg({"lang_rejected": "count_if"}).collect()}
         sizes = {r[0]: r[1] for r in found.groupBy(found["lang"] == unlearned).count().collect()}
         assert shares[True] >= 0.9 * sizes[True] and shares[False] <= 0.005 * sizes[False], (shares, sizes)
+
+
+def test_every_language_is_learned_however_few_its_texts(spark):
+    rows = [(f"l{i}", f"only text of language {i}") for i in range(20) for _ in range(50)]
+    model = language.learn_languages(spark.createDataFrame(rows, "lang string, text string"), sample_per_language=5)
+    assert sorted(model.languages) == sorted({lang for lang, _ in rows})
