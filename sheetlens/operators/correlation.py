@@ -90,9 +90,10 @@ def pair_correlations(df: DataFrame, names: list[str]) -> DataFrame:
     )
 
     def moment(total: str, a: str, b: str):
-        return F.col(total) - F.col(a) * F.col(b) / F.col("n")
+        # Spark may compute this before it drops the pairs without a shared row.
+        return F.col(total) - F.try_divide(F.col(a) * F.col(b), F.col("n"))
 
-    varied = (F.col("low_x") != F.col("high_x")) & (F.col("low_y") != F.col("high_y"))
+    varied = (F.col("n") >= 2) & (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
     spread = F.sqrt(moment("sxx", "sx", "sx")) * F.sqrt(moment("syy", "sy", "sy"))
     stats = totals.where(varied).select("i", "j", F.try_divide(moment("sxy", "sx", "sy"), spread).alias("corr"))
     k = len(names)

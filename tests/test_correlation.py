@@ -35,3 +35,13 @@ def test_matrix_layout_and_guards(spark, table):
         correlation.corr_matrix(spark.createDataFrame([("a",)], "t string"))
     with pytest.raises(ValueError):
         correlation.corr_matrix(table.limit(0))
+
+
+def test_columns_without_shared_rows_are_undefined(spark):
+    rows = [(1.0, None, None, 3), (2.0, None, None, 5), (None, 1.0, None, 4), (None, 2.0, None, 9)]
+    df = spark.createDataFrame(rows, "x double, y double, empty double, z long")
+    cells = {(r["col_a"], r["col_b"]): r["corr"] for r in correlation.corr_cells(df).collect()}
+    assert cells[("x", "y")] is None and cells[("empty", "empty")] is None and cells[("empty", "z")] is None
+    assert cells[("x", "z")] == pytest.approx(1.0) and cells[("y", "z")] == pytest.approx(1.0)
+    assert {r["band"] for r in correlation.corr_bands(df).where("col_a = 'empty'").collect()} == {"undefined"}
+    assert {r["column_name"]: r["empty"] for r in correlation.corr_matrix(df).collect()} == dict.fromkeys("x y empty z".split())
