@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import codecs
 import json
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -22,14 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from sheetlens.llm.pair_merging import PairTable, TokenCache, TokenLists, batches, ragged
+
 # Cuts a text into contractions, words, numbers, other signs and white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Words and parts of words whose tokens one Python worker remembers (twice so many
-# at most), and their greatest length.
-MAX_CACHED_WORDS = 250_000
-MAX_CACHED_PIECES = 50_000
-MAX_CACHED_LENGTH = 64
-
 
 def _letters_of_bytes() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files."""
@@ -82,6 +77,8 @@ class Vocabulary:
         merges = [(ids[a], ids[b]) for a, b in pairs]
         self.merged = [ids[a + b] for a, b in pairs]
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        left, right = np.array(merges, np.int64).reshape(-1, 2).T
+        self.pairs = PairTable(left, right, np.arange(len(merges)), self.merged, self.byte_ids)
         lengths = {i: len(b) for i, b in self.bytes_of.items()}
         self.lookahead = sufficient_lookahead(merges, self.merged, lengths)
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -127,69 +124,75 @@ def load_vocabulary(definition: bytes) -> Vocabulary:
     return Vocabulary(definition)
 
 
-class _Remembered(dict):
-    """Results of a function of a short string.
+class Encoder:
+    """Token ids of texts.
 
-    When as many as allowed are held they become the old ones; those that are asked
-    for again move back, and the rest is forgotten the next time.
+    A space after a sign that is no white space always starts a piece, so a text
+    without other spaces is cut there, and the tokens of its words are remembered.
     """
 
-    def __init__(self, compute, limit: int):
-        self.compute, self.limit, self.old = compute, limit, {}
-
-    def __missing__(self, text: str) -> bytes:
-        found = self.old.get(text)
-        if found is None:
-            found = self.compute(text)
-        if len(text) <= MAX_CACHED_LENGTH:
-            if len(self) >= self.limit:
-                self.old = dict(self)
-                self.clear()
-            self[text] = found
-        return found
-
-
-class Encoder:
-    """Token ids of texts as packed 32-bit integers."""
-
     def __init__(self, vocabulary: Vocabulary):
         import regex
 
         self.vocabulary = vocabulary
         self.pieces = regex.compile(PIECES)
-        # A space after a sign that is no white space always starts a piece, so a
-        # text without other spaces can be cut there and encoded word by word.
         self.crowded_space = regex.compile(r"\s ")
-        self.of_piece = _Remembered(self._piece, MAX_CACHED_PIECES)
-        self.after_space = _Remembered(lambda word: self._word(" " + word), MAX_CACHED_WORDS)
+        self.cache = TokenCache(self._encoded)
         added = sorted(vocabulary.added, key=len, reverse=True)
         self.added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
+        self.added_ids = {content.encode(): i for content, i in vocabulary.added.items()}
 
-    def _piece(self, piece: str) -> bytes:
-        data = piece.encode(errors="replace")
-        step = self.vocabulary.lookahead or 1
-        if len(data) <= step:  # nothing can be settled before the end
-            return array("i", self.vocabulary.merge(data)).tobytes()
-        tokens = self.vocabulary.stream(data[i : i + step] for i in range(0, len(data), step))
-        return array("i", tokens).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        return b"".join(map(self.of_piece.__getitem__, self.pieces.findall(word)))
+    def _pieces(self, text: str) -> list[bytes]:
+        return [piece.encode(errors="replace") for piece in self.pieces.findall(text)]
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a whole text; added tokens are recognised in it."""
+    def _keys(self, text: str) -> list:
+        """What to look up for a text: words between two spaces as text, other pieces as bytes."""
         parts = self.added.split(text) if self.added and self.added.search(text) else [text]
-        packed = []
+        keys = []
         for i, part in enumerate(parts):
             if i % 2:  # the separators that split() keeps
-                packed.append(np.int32(self.vocabulary.added[part]).tobytes())
+                keys.append(part.encode())
             elif self.crowded_space.search(part):
-                packed.append(self._word(part))
+                keys += self._pieces(part)
             else:
                 first, *words = part.split(" ")
-                packed.append(self._word(first))
-                packed.extend(map(self.after_space.__getitem__, words))
-        return b"".join(packed)
+                last = self._pieces(" " + words.pop()) if words else []
+                keys += self._pieces(first)
+                keys += words
+                keys += last
+        return keys
+
+    def _encoded(self, keys: list) -> TokenLists:
+        """The tokens of every key, all of them merged together."""
+        is_piece = np.fromiter((isinstance(key, bytes) for key in keys), bool, len(keys))
+        words = [key for key in keys if isinstance(key, str)]
+        # Each word starts with the only space in it, and ends with another sign than white space.
+        parts = self._pieces(" " + " ".join(words)) if words else []
+        starts = np.flatnonzero(np.fromiter((part[0] == 32 for part in parts), bool, len(parts)))
+        pieces = [key for key in keys if isinstance(key, bytes)]
+        tokens, sizes = self.vocabulary.pairs.encode(parts + pieces, self.added_ids, self._long)
+        counts = np.empty(len(keys), np.int64)
+        counts[~is_piece] = np.add.reduceat(sizes[: len(parts)], starts) if words else 0
+        counts[is_piece] = sizes[len(parts) :]
+        begins = np.empty(len(keys), np.int64)
+        begins[~is_piece] = np.cumsum(counts[~is_piece]) - counts[~is_piece]
+        begins[is_piece] = len(tokens) - np.cumsum(counts[is_piece][::-1])[::-1]
+        return tokens[ragged(begins, counts)], counts
+
+    def _long(self, piece: bytes) -> Iterator[int]:
+        step = max(1, self.vocabulary.lookahead)
+        return self.vocabulary.stream(piece[i : i + step] for i in range(0, len(piece), step))
+
+    def encode_all(self, texts: list[str | None]) -> TokenLists:
+        """The tokens of all texts; a text that is None or empty has none."""
+        found, counts = [], np.zeros(len(texts), np.int64)
+        for numbers, held in batches(texts):
+            keys = [self._keys(text) if text else [] for text in held]
+            tokens, sizes = self.cache.tokens_of([key for text in keys for key in text])
+            ends = np.cumsum([0, *sizes])[np.cumsum([0, *map(len, keys)])]
+            np.add.at(counts, numbers, np.diff(ends))
+            found.append(tokens)
+        return np.concatenate([np.empty(0, np.int32), *found]), counts
 
 
 @lru_cache(maxsize=2)
@@ -218,23 +221,43 @@ def token_ids(spark: SparkSession, text: Column, vocabulary_path: str) -> Column
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        to_ids = encoder(definition.value)
-        packed = [to_ids.encode(t) if t else b"" for t in texts.to_pylist()]
-        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        return _lists(*encoder(definition.value).encode_all(texts.to_pylist()))
 
     return encoded(text)
 
 
+def _lists(tokens: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(tokens, pa.int32()))
+
+
+def _texts(vocabulary: Vocabulary, arrays: pa.Array) -> pa.Array:
+    values, offsets = arrays.values.to_numpy(), arrays.offsets.to_numpy().tolist()
+    return pa.array(["".join(decode_tokens(vocabulary, values[a:b].tolist())) for a, b in zip(offsets, offsets[1:], strict=False)], pa.string())
+
+
+def round_trip(spark: SparkSession, text: Column, vocabulary_path: str) -> Column:
+    """The ids of each text and the text that they decode to, as ``struct<ids, decoded>``.
+
+    Decoding the column that :func:`token_ids` gives would encode every text twice,
+    because Spark puts both functions into one call.
+    """
+    definition = spark.sparkContext.broadcast(read_definition(spark, vocabulary_path))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        to_ids = encoder(definition.value)
+        ids = _lists(*to_ids.encode_all(texts.to_pylist()))
+        return pa.StructArray.from_arrays([ids, _texts(to_ids.vocabulary, ids)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decoded_text(spark: SparkSession, ids: Column, vocabulary_path: str) -> Column:
     """The text of each array of ids; null or no ids give an empty text."""
     definition = spark.sparkContext.broadcast(read_definition(spark, vocabulary_path))
 
     @F.arrow_udf("string")
     def decoded(arrays: pa.Array) -> pa.Array:
-        vocabulary = load_vocabulary(definition.value)
-        values = arrays.values.to_numpy()
-        offsets = arrays.offsets.to_numpy().tolist()
-        return pa.array(["".join(decode_tokens(vocabulary, values[a:b].tolist())) for a, b in zip(offsets, offsets[1:], strict=False)])
+        return _texts(load_vocabulary(definition.value), arrays)
 
     return decoded(ids)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlens.llm import bpe, contamination, hilbert, host_trust, language, lines, minhash, quality, training_order, vectors
+from sheetlens.llm import bpe, contamination, hilbert, host_trust, language, lines, minhash, quality, scanned_bpe, training_order, vectors
 from sheetlens.plans.tables import load
 from sheetlens.session import scratch_path
 
@@ -22,6 +22,11 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_ranks() -> str:
+    """The same vocabulary as a file of ranks."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def _fold(n: int) -> Column:
     """A stable fold of the documents by their id, to hold some out of learning."""
     return F.crc32(F.col("doc_id").cast("string")) % n
@@ -79,10 +84,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests."""
     docs = load(spark, tables_dir, "documents")
-    vocabulary = default_vocabulary()
-    encoded = docs.select("doc_id", bpe.token_ids(spark, F.col("text"), vocabulary).alias("ids"))
-    both = encoded.withColumn("decoded", bpe.decoded_text(spark, F.col("ids"), vocabulary))
-    return both.select(
+    both = docs.select("doc_id", bpe.round_trip(spark, F.col("text"), default_vocabulary()).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
@@ -90,6 +93,19 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_rank_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded by token ranks and decoded again, as counts and digests."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = scanned_bpe.encode_texts(docs, default_ranks())
+    decoded = scanned_bpe.decoded_bytes(spark, F.col("token_ids"), F.col("token_offsets"), default_ranks())
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(decoded, 256).alias("decoded_sha256"),
+    )
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one holds."""
     cleaned = lines.remove_repeated_lines(load(spark, tables_dir, "documents"))

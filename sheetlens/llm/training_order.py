@@ -103,13 +103,12 @@ def _encoded(definition, end_token: int, kind: np.dtype):
         to_ids = encoder(definition.value)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            starts, sizes, packed = [], [], []
-            for text in texts:
-                ids = np.frombuffer(to_ids.encode(text or "") + np.int32(end_token).tobytes(), np.int32)
-                starts.append(start)
-                sizes.append(len(ids))
-                packed.append(_packed(ids.astype(kind)))
-                start += len(ids)
+            tokens, counts = to_ids.encode_all(texts)
+            sizes = (counts + 1).tolist()  # each text is followed by an end token
+            ends = np.cumsum(counts)
+            packed = [_packed(np.append(tokens[a:b], end_token).astype(kind)) for a, b in zip(ends - counts, ends, strict=True)]
+            starts = (start + np.cumsum([0, *sizes])).tolist()
+            start = starts.pop()
             columns = [batch.column(0), pa.array([part] * len(texts), pa.int32()), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary())], ["doc_id", "part", "start", "n_tokens", "tokens"])
 
