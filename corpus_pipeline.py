@@ -30,7 +30,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Delete line blocks that an earlier document holds; drop texts of which nothing is left."""
+    """Delete line blocks that an earlier document holds; drop texts of which nothing is left.
+
+    Null and empty texts had nothing to lose and stay.
+    """
     cleaned = lines.remove_repeated_lines(docs)
     changed = F.col("n_lines_removed") > 0
     cleaned = cleaned.where(~changed | (F.col("n_lines_removed") < F.col("n_lines")))
@@ -51,17 +54,19 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; null and empty texts hold none."""
     found = contamination.find_benchmark_passages(docs, load(spark, tables_dir, "benchmark"))
     return found.where("size(items) = 0").select(*COLUMNS)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every document, with whether they decode to its text."""
-    vocabulary = default_vocabulary()
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", "lang", "source", text.alias("text"), bpe.token_ids(spark, text, vocabulary).alias("ids"))
-    exact = bpe.decoded_text(spark, F.col("ids"), vocabulary) == F.col("text")
+    """The token ids of every document, with whether they decode to its text.
+
+    A null or empty text has no ids and decodes to an empty text. Repeated rows stay.
+    """
+    both = bpe.round_trip(spark, F.col("text"), default_vocabulary())
+    encoded = docs.select("doc_id", "lang", "source", "text", both.alias("both")).select("doc_id", "lang", "source", "text", "both.*")
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), exact.alias("decodes"))
 
 
