@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlens.llm import bpe, contamination, hilbert, host_trust, language, lines, minhash, quality, scanned_bpe, training_order, vectors
+from sheetlens.llm import bpe, contamination, filter_audit, hilbert, host_trust, language, lines, minhash, periodic_runs, quality, scanned_bpe, training_order, vectors
 from sheetlens.plans.tables import load
 from sheetlens.session import scratch_path
 
@@ -32,6 +32,11 @@ def _fold(n: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n
 
 
+def _whole_share(a: Column, b: Column) -> Column:
+    """``a / b`` rounded down, in integers."""
+    return F.call_function("div", a, b)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, with the one of each group to keep."""
     return minhash.near_duplicates(load(spark, tables_dir, "documents"))
@@ -96,13 +101,11 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_rank_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded by token ranks and decoded again, as counts and digests."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = scanned_bpe.encode_texts(docs, default_ranks())
-    decoded = scanned_bpe.decoded_bytes(spark, F.col("token_ids"), F.col("token_offsets"), default_ranks())
-    return encoded.select(
+    return scanned_bpe.encode_texts(docs, default_ranks(), decode=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoded, 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -128,3 +131,38 @@ def training_order_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         load(spark, tables_dir, "documents"), scratch_path(spark, "token-shards"), default_vocabulary(), TRAINING_ORDER_KEY
     )
     return shards.index
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one with most repeats, and digests.
+
+    The run with most repeats has the greatest length for its period; of equal ones the
+    first, and then the one with the smaller period.
+    """
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+
+    def order(a: Column, b: Column) -> Column:
+        # Compare length / period without rounding; the runs are sorted by start and period.
+        more, fewer = a["length"] * b["period"], b["length"] * a["period"]
+        return F.when(more > fewer, -1).when(more < fewer, 1).when(a["start"] != b["start"], F.signum(a["start"] - b["start"]).cast("int")).otherwise(
+            F.signum(a["period"] - b["period"]).cast("int")
+        )
+
+    most = F.get(F.array_sort("runs", order), F.lit(0))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"].cast("string"), run["length"].cast("string"), run["period"].cast("string")))
+    text = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        most["start"].alias("start"),
+        most["length"].alias("length"),
+        most["period"].alias("period"),
+        _whole_share(1000 * most["length"], most["period"]).alias("exponent_milli"),
+        F.sha2(text.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text filter removes from every source, in every order of the filters."""
+    return filter_audit.audit_text_filters(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))

@@ -154,7 +154,7 @@ class TokenCache:
 
     KEY_BYTES = 150  # about what a dictionary entry with a short key takes
 
-    def __init__(self, encode: Callable[[list], TokenLists], max_bytes: int = 48 << 20):
+    def __init__(self, encode: Callable[[list], TokenLists], max_bytes: int = 32 << 20):
         self.encode, self.max_bytes = encode, max_bytes
         self.clear()
 

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from sheetlens.functions.columns import col
 from sheetlens.llm.bpe import read_definition
+from sheetlens.llm.frames import slices
 from sheetlens.llm.pair_merging import PairTable, TokenCache, TokenLists, batches, ragged
 
 # Classes of codepoints.
@@ -228,25 +229,32 @@ def _binaries(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, offsets.buffers()[1], data]).cast(pa.binary())
 
 
-def encode_texts(df: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
+def encode_texts(df: DataFrame, vocabulary_path: str, text_col: str = "text", decode: bool = False) -> DataFrame:
     """``df`` with ``token_ids`` and ``token_offsets``, both packed little-endian 32-bit integers.
 
     ``token_offsets`` holds the byte at which each token starts in the text's UTF-8
-    form, and last the length of that form. A null or empty text has no tokens.
-    Repeated rows are encoded each, and texts may be of any length. Columns that
-    already bear one of the two names, in any case, are replaced.
+    form, and last the length of that form. With ``decode``, ``decoded`` holds the
+    bytes that the tokens stand for. A null or empty text has no tokens. Repeated rows
+    are encoded each, and texts may be of any length. Columns that already bear one of
+    the added names, in any case, are replaced.
     """
     definition = df.sparkSession.sparkContext.broadcast(read_definition(df.sparkSession, vocabulary_path))
-    added = ("token_ids", "token_offsets")
+    added = ("token_ids", "token_offsets", *(["decoded"] if decode else []))
     kept = df.select(col(text_col).alias(text_col), *[col(c).alias(c) for c in df.columns if c.lower() not in added and c != text_col])
     schema = T.StructType([*kept.schema.fields, *(T.StructField(name, T.BinaryType()) for name in added)])
 
     def encode(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_ranks(definition.value)
-        for batch in arriving:
+        for batch in (part for whole in arriving for part in slices(whole)):
             tokens, counts = vocabulary.encode(batch.column(0).to_pylist())
-            columns = [_binaries(tokens, counts), _binaries(vocabulary.offsets(tokens, counts), counts + 1)]
+            offsets = vocabulary.offsets(tokens, counts)
+            columns = [_binaries(tokens, counts), _binaries(offsets, counts + 1)]
+            if decode:
+                ends = np.cumsum(counts)
+                parts = zip(ends - counts, ends, np.arange(len(counts)), strict=True)  # a text has one offset more than tokens
+                columns.append(pa.array([vocabulary.decode(tokens[a:b], offsets[a + i : b + i + 1]) for a, b, i in parts], pa.binary()))
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
+        vocabulary.cache.clear()
 
     encoded = kept.mapInArrow(encode, schema)
     return encoded.select(*[col(c) for c in df.columns if c.lower() not in added], *added)

@@ -69,6 +69,8 @@ def test_tables_keep_their_columns_and_rows(spark, ranks_path, reference):
         assert ids.tolist() == reference.encode_ordinary(row["text"] or "") and row["back"] == data
         assert [data[a:b] for a, b in zip(offsets, offsets[1:], strict=False)] == [reference.decode_single_token_bytes(i) for i in ids]
     assert scanned_bpe.encode_texts(df.limit(0), ranks_path).count() == 0
+    both = scanned_bpe.encode_texts(df, ranks_path, decode=True)
+    assert all(r["decoded"] == (r["text"] or "").encode() for r in both.collect())
 
 
 def test_job_returns_digests_of_ids_and_texts(spark, reference, workdir):
