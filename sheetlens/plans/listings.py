@@ -7,6 +7,7 @@ DataFrame; the docstring says what the profile or cleaning view would show.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import charts, cleaning, columns, correlation, paging, profile
 from ..session import scratch_path
@@ -125,6 +126,12 @@ def count_by_city_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.count_by(listings(spark, tables_dir), "city", "property_type")
 
 
+def page_listings_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All listings with their row number and browse page, in the order of the stored file."""
+    numbered = paging.number_in_file_order(listings(spark, tables_dir))
+    return numbered.select("row_no", paging.page_of(F.col("row_no")).alias("page_no"), *numbered.columns[1:])
+
+
 def page_count_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paging.page_count(listings(spark, tables_dir))
 
