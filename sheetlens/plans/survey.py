@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import charts, cleaning, columns, correlation, paging, profile
 from ..session import scratch_path
-from ..sources import xlsx
+from ..sources import opened, xlsx
 from .tables import load
 
 TABLE = "survey_answers"
@@ -107,6 +107,14 @@ def export_survey_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return xlsx.scan_excel(spark, out, table.schema, tokens_missing=False)
 
 
+def clean_survey_reopen_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the cleaned sheet as workbooks and describe the columns found on reopening them."""
+    out = scratch_path(spark, "cleaned-survey-xlsx")
+    xlsx.sink_excel(cleaned_survey(spark, tables_dir), out)
+    found = opened.workbook_columns(opened.summarise_workbooks(spark, out))
+    return found.select("position", "column_name", "kind", "role", "missing", "present")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views by name).
 # ---------------------------------------------------------------------------

@@ -24,7 +24,9 @@ import datetime as dt
 import io
 import re
 import sys
+import unicodedata
 import zipfile
+from collections.abc import Iterator
 from fractions import Fraction
 from xml.etree import ElementTree as ET
 
@@ -117,8 +119,8 @@ def _rows_from_records(records, decode=None):
     it = iter(records)
     try:
         header = next(it)
-    except StopIteration:
-        raise SheetError(EMPTY_FILE) from None
+    except StopIteration:  # only blank lines
+        return [], []
     if decode is not None:
         header = [decode(h) for h in header]
     names = header_names(header)
@@ -146,14 +148,31 @@ def read_csv_bytes(body: bytes) -> tuple[list[str], list[list[str | None]]]:
     return _rows_from_records(_csv_records(text))
 
 
+# An escape with all backslashes before it consumed in pairs, or a \N with its name.
+_NAMED = re.compile(r"\\(?:N(\{[^}]*\})?|.)", re.DOTALL)
+
+
+def _known_name(match: re.Match) -> str:
+    """The escape as it is; one by name that names no character gets another backslash."""
+    escape = match[0]
+    if not escape.startswith("\\N"):
+        return escape
+    try:
+        unicodedata.lookup((match[1] or "{}")[1:-1])
+    except KeyError:
+        return "\\" + escape
+    return escape
+
+
 def _unescape(cell: str) -> str:
     # Each character is a Latin-1 byte; decode Python string-literal escapes.
     if "\\" not in cell:
         return cell
-    # A last backslash that escapes nothing stays as written.
+    # A last backslash that escapes nothing stays as written, and so do names of no character.
     lone = (len(cell) - len(cell.rstrip("\\"))) % 2
+    escaped = _NAMED.sub(_known_name, cell[: len(cell) - lone])
     try:
-        return cell[: len(cell) - lone].encode("latin-1").decode("unicode_escape") + "\\" * lone
+        return escaped.encode("latin-1").decode("unicode_escape") + "\\" * lone
     except UnicodeDecodeError:
         raise SheetError(DECODE_ERROR) from None
 
@@ -269,71 +288,104 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def _read_xlsx(body: bytes, tokens_missing: bool = True):
-    z = zipfile.ZipFile(io.BytesIO(body))
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in sst.iter(f"{_NS}si")]
-    dates = _date_styles(z)
-    sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    data = sheet.find(f"{_NS}sheetData")
-    rows: list[dict[int, tuple[str | None, str | None]]] = []
-    width, blank = 0, 0
-    for row in data.iter(f"{_NS}row") if data is not None else []:
-        cells: dict[int, tuple[str | None, str | None]] = {}
-        nxt = 0
-        for c in row.iter(f"{_NS}c"):
-            ref = c.get("r")
-            m = _CELL_REF.match(ref) if ref else None
-            idx = _column_index(m.group(1)) if m else nxt
-            nxt = idx + 1
-            t = c.get("t", "n")
-            v = c.find(f"{_NS}v")
-            vtext = v.text if v is not None else None
-            if t == "inlineStr":
-                is_el = c.find(f"{_NS}is")
-                value, kind = (_text_of(is_el), "s") if is_el is not None else (None, None)
-            elif t == "s":
-                value, kind = (shared[int(vtext)], "s") if vtext is not None else (None, None)
-            elif t in ("str", "e"):
-                value, kind = (vtext, "s") if vtext is not None else (None, None)
-            elif t == "b":
-                value, kind = (("true" if vtext.strip() in ("1", "true") else "false"), "b") if vtext is not None else (None, None)
-            elif t == "d":
-                value, kind = (format_timestamp(dt.datetime.fromisoformat(vtext)), "d") if vtext else (None, None)
-            else:
-                if vtext is None or vtext == "":
-                    value, kind = None, None
-                elif int(c.get("s", "0")) in dates:
-                    value, kind = format_timestamp(serial_to_datetime(float(vtext))), "d"
+Cell = tuple[str | None, str | None]  # value text and kind
+
+
+class SheetReader:
+    """The first sheet of a workbook, read row by row from an open file.
+
+    One row is held at a time, and the workbook's shared texts.
+    """
+
+    def __init__(self, file):
+        self.workbook = zipfile.ZipFile(file)
+        self.shared: list[str] = []
+        if "xl/sharedStrings.xml" in self.workbook.namelist():
+            with self.workbook.open("xl/sharedStrings.xml") as part:
+                for _, el in ET.iterparse(part):
+                    if el.tag == f"{_NS}si":
+                        self.shared.append(_text_of(el))
+                        el.clear()
+        self.dates = _date_styles(self.workbook)
+
+    def rows(self) -> Iterator[dict[int, Cell]]:
+        """The cells of each row by column; blank rows between others are empty, later ones are left out."""
+        given = blank = 0
+        with self.workbook.open(_first_sheet_path(self.workbook)) as part:
+            parents = []
+            for event, el in ET.iterparse(part, events=("start", "end")):
+                if event == "start":
+                    parents.append(el)
+                    continue
+                parents.pop()
+                if el.tag != f"{_NS}row":
+                    continue
+                cells = self._cells(el)
+                if any(value is not None for value, _ in cells.values()):
+                    skipped = int(el.get("r")) - 1 - given if el.get("r") else blank
+                    yield from ({} for _ in range(skipped))
+                    yield cells
+                    given, blank = given + max(skipped, 0) + 1, 0
                 else:
-                    float(vtext)
-                    value, kind = vtext, "n"
-            if value is not None or kind is not None:
-                cells[idx] = (value, kind if value is not None else None)
-                width = max(width, idx + 1)
-        if any(val is not None for val, _ in cells.values()):
-            # Blank rows between others count; those at the end do not.
-            rows += [{}] * (int(row.get("r", 0)) - 1 - len(rows) if row.get("r") else blank)
-            rows.append(cells)
-            blank = 0
-        else:
-            blank += 1
+                    blank += 1
+                parents[-1].clear()  # the rows read so far
+
+    def _cells(self, row) -> dict[int, Cell]:
+        cells: dict[int, Cell] = {}
+        after = 0
+        for c in row.iter(f"{_NS}c"):
+            at = _CELL_REF.match(c.get("r") or "")
+            i = _column_index(at.group(1)) if at else after
+            after = i + 1
+            value, kind = self._cell(c)
+            if value is not None:
+                cells[i] = value, kind
+        return cells
+
+    def _cell(self, c) -> Cell:
+        t, v = c.get("t", "n"), c.find(f"{_NS}v")
+        text = v.text if v is not None else None
+        if t == "inlineStr":
+            inline = c.find(f"{_NS}is")
+            return (_text_of(inline), "s") if inline is not None else (None, None)
+        if text is None:
+            return None, None
+        if t == "s":
+            return self.shared[int(text)], "s"
+        if t in ("str", "e"):
+            return text, "s"
+        if t == "b":
+            return ("true" if text.strip() in ("1", "true") else "false"), "b"
+        if not text:
+            return None, None
+        if t == "d":
+            return format_timestamp(dt.datetime.fromisoformat(text)), "d"
+        number = float(text)
+        if int(c.get("s", "0")) in self.dates:
+            return format_timestamp(serial_to_datetime(number)), "d"
+        return text, "n"
+
+
+def present_cell(cell: Cell, tokens_missing: bool = True) -> Cell:
+    """The cell, or two None if it holds an empty text or a missing-value token."""
+    value, kind = cell
+    if kind == "s" and (value == "" or tokens_missing and value in NULL_TOKEN_SET):
+        return None, None
+    return cell
+
+
+def sheet_names(header: dict[int, Cell], width: int) -> list[str]:
+    """Column names from a sheet's first row."""
+    return header_names([header.get(i, (None, None))[0] or "" for i in range(width)])
+
+
+def _read_xlsx(body: bytes, tokens_missing: bool = True):
+    rows = list(SheetReader(io.BytesIO(body)).rows())
     if not rows:
-        raise SheetError(EMPTY_FILE)
-    header = rows[0]
-    names = header_names([header[i][0] if i in header and header[i][0] is not None else "" for i in range(width)])
-    out = []
-    for r in rows[1:]:
-        cells = []
-        for i in range(width):
-            value, kind = r.get(i, (None, None))
-            if kind == "s" and (value == "" or tokens_missing and value in NULL_TOKEN_SET):
-                value, kind = None, None
-            cells.append((value, kind))
-        out.append(cells)
-    return names, out
+        return [], []
+    width = max(max(cells, default=-1) for cells in rows) + 1
+    data = [[present_cell(cells.get(i, (None, None)), tokens_missing) for i in range(width)] for cells in rows[1:]]
+    return sheet_names(rows[0], width), data
 
 
 # ---------------------------------------------------------------------------

@@ -79,6 +79,8 @@ def _parser(mode: str):
                 except sheetfile.SheetError as e:
                     add(fid, REJECTED, e.reason, None, name, None, None, None, None, None, None)
                     continue
+                if not names:  # a blank sheet has neither columns nor rows
+                    add(fid, LOADED, None, fmt, name, 0, 0, None, None, None, None)
                 for pos, cname in enumerate(names):
                     add(fid, LOADED, None, fmt, name, len(rows), 0, pos, cname, cname, None)
                 for r, row in enumerate(rows, start=1):
@@ -121,7 +123,8 @@ def file_status(cells: DataFrame) -> DataFrame:
 
 def header(cells: DataFrame) -> DataFrame:
     """``file_id, position, column_name, format`` of every loaded file."""
-    return cells.where(F.col("row_no") == 0).select("file_id", "position", "column_name", "format")
+    heads = cells.where((F.col("row_no") == 0) & F.col("position").isNotNull())
+    return heads.select("file_id", "position", "column_name", "format")
 
 
 def data_cells(cells: DataFrame) -> DataFrame:

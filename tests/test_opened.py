@@ -1,13 +1,16 @@
 """Opening folders from their path alone, and numbering rows. The files are made up for the tests."""
 
+import datetime as dt
 import os
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
 from sheetlens.operators import paging
-from sheetlens.sources.opened import open_csv
-from sheetlens.sources.sheetfile import SheetError
+from sheetlens.sources import xlsx
+from sheetlens.sources.opened import open_csv, open_workbooks, summarise_workbooks, workbook_columns
+from sheetlens.sources.sheetfile import SheetError, SheetReader
 
 
 def _write(folder, files):
@@ -79,3 +82,50 @@ def test_parquet_rows_in_file_order(spark, workdir):
     assert got == [(i + 1, n, i // 100 + 1) for i, n in enumerate(ids)]
     assert numbered.columns == ["row_no", "id", "page_no"]
     assert paging.number_in_file_order(table.where("id < 0")).count() == 0
+
+
+def _workbook(names, rows):
+    return xlsx.workbook_bytes(names, rows)
+
+
+def test_workbooks_become_one_typed_table(spark, workdir):
+    n, b, d, s = "n", "b", "d", "s"
+    books = {
+        "2.xlsx": _workbook(["ID", "extra"], [[("7", n), ("x", s)], [(None, None), ("NA", s)]]),
+        "1.XLSX": _workbook(
+            ["id", "", "seen", "mixed", "flag", "none"],
+            [
+                [("1", n), ("0.5", n), ("2024-01-02 03:04:05", d), ("1", n), ("true", b), (None, None)],
+                *[[(str(i), n), ("2", n), (None, None), ("text", s), (None, None), ("NaN", s)] for i in range(2, 13)],
+            ],
+        ),
+        "broken.xlsx": b"no workbook",
+        "blank.xlsx": _workbook([], []),
+    }
+    for name, body in books.items():
+        with open(f"{workdir}/{name}", "wb") as file:
+            file.write(body)
+    summaries = summarise_workbooks(spark, workdir)
+    assert [r["file"][-11:] for r in summaries.where("problem = 'bad_workbook'").collect()] == ["broken.xlsx"]
+    found = [tuple(r) for r in workbook_columns(summaries).orderBy("position").collect()]
+    assert found == [
+        (0, "id", "number", "bigint", "continuous", 1, 13), (1, "Unnamed: 1", "number", "double", "coded", 2, 12),
+        (2, "seen", "timestamp", "timestamp_ntz", "other", 13, 1), (3, "mixed", "text", "string", "categorical", 2, 12),
+        (4, "flag", "boolean", "boolean", "categorical", 13, 1), (5, "none", "number", "double", "coded", 14, 0),
+        (6, "extra", "text", "string", "categorical", 13, 1),
+    ]
+    sheet = open_workbooks(spark, workdir)
+    rows = {r["row_no"]: tuple(r)[1:] for r in sheet.rows.collect()}
+    assert len(rows) == 14 and rows[1] == (1, 0.5, dt.datetime(2024, 1, 2, 3, 4, 5), "1", True, None, None)
+    assert rows[12][0] == 12 and rows[13] == (7, None, None, None, None, None, "x") and rows[14] == (None,) * 7
+
+
+def test_reading_a_large_sheet_holds_one_row(workdir):
+    rows = ([(str(i), "n"), ("some text that takes room", "s")] for i in range(60_000))
+    with open(f"{workdir}/large.xlsx", "wb") as file:
+        file.write(_workbook(["i", "text"], list(rows)))
+    tracemalloc.start()
+    with open(f"{workdir}/large.xlsx", "rb") as file:
+        assert sum(1 for _ in SheetReader(file).rows()) == 60_001
+    assert tracemalloc.get_traced_memory()[1] < 3_000_000
+    tracemalloc.stop()
