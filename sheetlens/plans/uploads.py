@@ -145,6 +145,11 @@ def ingest_landing_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.write_ingest(cells, scratch_path(spark, "ingest"))
 
 
+def combine_uploads_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the rows of every loaded upload as one typed table, and list its columns."""
+    return landing.write_combined(upload_cells(spark, tables_dir), scratch_path(spark, "combined-uploads"))
+
+
 STRATEGY_FIELD = "strategy_"
 
 

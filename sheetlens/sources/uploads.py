@@ -132,10 +132,11 @@ def data_cells(cells: DataFrame) -> DataFrame:
 
 
 def infer_types(cells: DataFrame) -> DataFrame:
-    """Each loaded file's column types: ``file_id, position, column_name, format, data_type, mean_value``.
+    """Each loaded file's column types: ``file_id, position, column_name, format, data_type, mean_value, n_present, whole``.
 
     ``mean_value`` is the mean of the cells that read as numbers, taken in the
-    same pass; numeric jobs use it to centre values.
+    same pass; numeric jobs use it to centre values. ``n_present`` counts the cells that
+    are not missing, and ``whole`` says whether all of them are whole numbers.
 
     CSV columns by their non-missing text (all integers: bigint; all numbers,
     exponents or inf: double; all true/false spellings: boolean; otherwise
@@ -156,6 +157,7 @@ def infer_types(cells: DataFrame) -> DataFrame:
         every(F.col("kind") == "b").alias("_b"),
         every(F.col("kind") == "d").alias("_d"),
         F.avg(v.try_cast("double")).alias("_mean"),
+        every(v.try_cast("double").try_cast("bigint") == v.try_cast("double")).alias("_whole"),
     )
     h = header(cells)
     j = h.join(flags, on=["file_id", "position"], how="left")
@@ -182,6 +184,8 @@ def infer_types(cells: DataFrame) -> DataFrame:
         "format",
         F.when(F.col("format") == "xlsx", xlsx_type).otherwise(csv_type).alias("data_type"),
         F.col("_mean").alias("mean_value"),
+        F.coalesce("_present", F.lit(0)).alias("n_present"),
+        F.coalesce("_whole", F.lit(False)).alias("whole"),
     )
 
 
@@ -237,7 +241,7 @@ def _writer(batch_key_cols=("file_id",)):
 
         fmt = pdf["format"].dropna().iloc[0] if pdf["format"].notna().any() else "csv"
         name = pdf["file_name"].dropna().iloc[0]
-        head = pdf[pdf["row_no"] == 0].sort_values("position")
+        head = pdf[(pdf["row_no"] == 0) & pdf["position"].notna()].sort_values("position")
         names = head["column_name"].tolist()
         data = pdf[pdf["row_no"] > 0]
         rows = []
@@ -263,7 +267,7 @@ def write_sheets(cells: DataFrame) -> DataFrame:
     Returns ``file_id, file_name, body``. A file is one unit of work (one
     group), as it was when it arrived as one body.
     """
-    heads = cells.where((F.col("row_no") == 0) & (F.col("position") == 0)).select(
+    heads = cells.where((F.col("row_no") == 0) & (F.coalesce("position", F.lit(0)) == 0)).select(
         "file_id", F.col("file_name").alias("_n"), F.col("format").alias("_f")
     )
     tagged = cells.where(F.col("row_no") >= 0).join(heads, on="file_id").select(

@@ -52,6 +52,33 @@ def test_ingest_takes_any_file_name_and_header(spark, workdir):
     files.write_bodies(spark.createDataFrame(bodies, "file_id long, file_name string, body binary"), f"{workdir}/in")
     listed = files.list_files(spark, f"{workdir}/in", key=lambda p: F.element_at(F.split(p, "/"), -2).cast("long"))
     assert {r["file_name"] for r in listed.collect()} == {"_a.csv", ".c.csv", "b.csv"}
-    table = landing.combined_table(uploads.read_sheets(listed))
-    assert set(table.columns) == {"file_id", "row_no", "file_id.1", "row_no.1", "x", "`t`"}
-    assert table.count() == 3
+    columns = landing.write_combined(uploads.read_sheets(listed), f"{workdir}/out")
+    assert {r["column_name"] for r in columns.collect()} == {"file_id", "row_no", "x", "`t`"}
+    assert spark.read.parquet(f"{workdir}/out/combined").count() == 3
+
+
+def test_files_become_one_typed_table(spark, workdir):
+    book = xlsx.workbook_bytes(["PRICE", "n", "ok"], [[("2.0", "n"), ("1.5", "n"), ("true", "b")], [(None, None), ("2", "n"), (None, None)]])
+    bodies = [
+        (4, "d.csv", b"price,n,file_id,file_id\n1,7,a,\nNA,8,b,\n"), (2, "b.xlsx", book), (3, "c.csv", b"ok,n\nTRUE,\nfalse,\n"),
+        (5, "only header.csv", b"Price,row_no\n"), (1, "blank.csv", b"\n\n"), (6, "none.csv", b""), (7, "mixed.csv", b"ok,Row_No\n5,1\n,\n"),
+    ]
+    cells = uploads.read_sheets(spark.createDataFrame(bodies, "file_id long, file_name string, body binary"))
+    report = {r["file_id"]: (r["status"], r["reason"], r["n_rows"]) for r in landing.write_ingest(cells, workdir + "/out").collect()}
+    assert report[1] == ("loaded", None, 0) and report[5] == ("loaded", None, 0) and report[6] == ("rejected", "empty_file", None)
+    columns = spark.read.parquet(f"{workdir}/out/columns").drop("name_key")
+    assert sorted(map(tuple, columns.collect())) == [
+        ("PRICE", "bigint", 3, 2), ("file_id", "string", 1, 2), ("file_id.1", "double", 1, 0), ("n", "double", 3, 4), ("ok", "string", 3, 4), ("row_no", "bigint", 2, 1),
+    ]
+    table = spark.read.parquet(f"{workdir}/out/combined")
+    assert table.columns == ["file_id", "row_no", "cells"]
+    got = landing.select_columns(table, {"PRICE": "bigint", "n": "double", "ok": "string"}).collect()
+    assert sorted(map(tuple, got)) == [
+        (2, 1, 2, 1.5, "true"), (2, 2, None, 2.0, None), (3, 1, None, None, "TRUE"), (3, 2, None, None, "false"), (4, 1, 1, 7.0, None), (4, 2, None, 8.0, None),
+        (7, 1, None, None, "5"), (7, 2, None, None, None),
+    ]
+
+
+def test_names_of_no_character_stay_as_written():
+    body = rb"a,b" + b"\n" + rb"C:\Names,\N{BULLET}\x41" + b"\n"
+    assert sheetfile.read_escaped_csv_bytes(body) == (["a", "b"], [["C:\\Names", "\u2022A"]])
