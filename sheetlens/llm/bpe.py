@@ -18,9 +18,12 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sheetlens.functions.columns import col
+from sheetlens.llm.frames import slices
 from sheetlens.llm.pair_merging import PairTable, TokenCache, TokenLists, batches, ragged
 
 # Cuts a text into contractions, words, numbers, other signs and white space.
@@ -235,21 +238,28 @@ def _texts(vocabulary: Vocabulary, arrays: pa.Array) -> pa.Array:
     return pa.array(["".join(decode_tokens(vocabulary, values[a:b].tolist())) for a, b in zip(offsets, offsets[1:], strict=False)], pa.string())
 
 
-def round_trip(spark: SparkSession, text: Column, vocabulary_path: str) -> Column:
-    """The ids of each text and the text that they decode to, as ``struct<ids, decoded>``.
+def encode_and_decode(df: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
+    """``df`` with ``ids``, the tokens of each text, and ``decoded``, the text that they stand for.
 
-    Decoding the column that :func:`token_ids` gives would encode every text twice,
-    because Spark puts both functions into one call.
+    A null or empty text has no ids and decodes to an empty text. Columns that already
+    bear one of the two names, in any case, are replaced. Batches are cut into slices and
+    the remembered words are dropped at the end of a task, so a worker's memory is bounded.
     """
-    definition = spark.sparkContext.broadcast(read_definition(spark, vocabulary_path))
+    definition = df.sparkSession.sparkContext.broadcast(read_definition(df.sparkSession, vocabulary_path))
+    added = ("ids", "decoded")
+    kept = df.select(col(text_col).alias(text_col), *[col(c).alias(c) for c in df.columns if c.lower() not in added and c != text_col])
+    schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
 
-    @F.arrow_udf("ids array<int>, decoded string")
-    def both(texts: pa.Array) -> pa.Array:
+    def encode(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoder(definition.value)
-        ids = _lists(*to_ids.encode_all(texts.to_pylist()))
-        return pa.StructArray.from_arrays([ids, _texts(to_ids.vocabulary, ids)], ["ids", "decoded"])
-
-    return both(text)
+        for batch in (part for whole in arriving for part in slices(whole)):
+            ids = _lists(*to_ids.encode_all(batch.column(0).to_pylist()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids, _texts(to_ids.vocabulary, ids)], [*batch.schema.names, *added])
+        to_ids.cache.clear()
+        pa.default_memory_pool().release_unused()
+
+    encoded = kept.mapInArrow(encode, schema)
+    return encoded.select(*[col(c) for c in df.columns if c.lower() not in added], *added)
 
 
 def decoded_text(spark: SparkSession, ids: Column, vocabulary_path: str) -> Column:

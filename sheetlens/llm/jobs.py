@@ -88,9 +88,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests."""
-    docs = load(spark, tables_dir, "documents")
-    both = docs.select("doc_id", bpe.round_trip(spark, F.col("text"), default_vocabulary()).alias("both"))
-    return both.select("doc_id", "both.*").select(
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(docs, default_vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -3,6 +3,7 @@
 All texts, vectors and URLs here are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 from itertools import combinations
@@ -10,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sheetlens.llm import bpe, contamination, hilbert, host_trust, language, lines, minhash, quality, training_order, vectors
+from sheetlens.llm import bpe, contamination, hilbert, host_trust, jobs, language, lines, minhash, quality, training_order, vectors
 from sheetlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -130,6 +131,21 @@ def test_tokens_equal_the_tokenizers_library(spark, vocabulary_path):
         assert row["back"] == (row["text"] or "")
 
 
+def test_texts_are_encoded_and_decoded_in_one_step(spark, vocabulary_path, workdir):
+    rows = [(i, t, "note") for i, t in enumerate([*ODD_TEXTS, None, "same", "same"])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, Decoded string")
+    got = bpe.encode_and_decode(df, vocabulary_path)
+    assert got.columns == ["doc_id", "text", "ids", "decoded"] and got.count() == len(rows)
+    with_ids = df.withColumn("expected", bpe.token_ids(spark, df["text"], vocabulary_path))
+    assert bpe.encode_and_decode(with_ids, vocabulary_path).where("ids != expected or decoded != coalesce(text, '')").isEmpty()
+    assert bpe.encode_and_decode(df.limit(0), vocabulary_path).count() == 0
+    df.write.parquet(f"{workdir}/documents.parquet")
+    for row in jobs.document_tokens(spark, workdir).collect():
+        text, ids = rows[row["doc_id"]][1] or "", got.where(f"doc_id = {row['doc_id']}").first()["ids"]
+        assert row["n_tokens"] == len(ids) and row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+        assert row["ids_sha256"] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+
+
 def test_stream_settles_tokens_for_any_chunks(vocabulary_path):
     with open(vocabulary_path, "rb") as file:
         vocabulary = bpe.load_vocabulary(file.read())
