@@ -64,8 +64,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     A null or empty text has no ids and decodes to an empty text. Repeated rows stay.
     """
-    both = bpe.round_trip(spark, F.col("text"), default_vocabulary())
-    encoded = docs.select("doc_id", "lang", "source", "text", both.alias("both")).select("doc_id", "lang", "source", "text", "both.*")
+    encoded = bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), default_vocabulary())
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), exact.alias("decodes"))
 

@@ -25,6 +25,7 @@ from ..functions.formatting import corr_band, round2
 # What a task knows of each pair: shared rows, sums, and the range of either side.
 _SUMS = ("n", "sx", "sy", "sxx", "syy", "sxy")
 _LOWEST, _HIGHEST = ("low_x", "low_y"), ("high_x", "high_y")
+PAIR_SUMS = ", ".join(f"{c} double" for c in (*_SUMS, *_LOWEST, *_HIGHEST))
 
 
 def _numeric_names(df: DataFrame, at_least: int) -> list[str]:
@@ -34,7 +35,7 @@ def _numeric_names(df: DataFrame, at_least: int) -> list[str]:
     return names
 
 
-def _batch_sums(x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def batch_sums(x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sums, lowest and highest values of every ordered pair of columns of a batch.
 
     Entry ``[..., i, j]`` covers column ``i`` on the rows that hold both columns.
@@ -65,27 +66,25 @@ def _pair_sums(batches: Iterator) -> Iterator:
         there = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
         x = np.where(there, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1), 0.0)
         with np.errstate(all="ignore"):  # infinite values make their own pairs undefined
-            sums, low, high = _batch_sums(x, there)
+            sums, low, high = batch_sums(x, there)
             if total is not None:
                 sums, low, high = total[0] + sums, np.minimum(total[1], low), np.maximum(total[2], high)
         total = sums, low, high
     if total is not None:
-        (n, sx, sxx, sxy), low, high = total
-        i, j = np.triu_indices(len(n))
-        columns = [n[i, j], sx[i, j], sx[j, i], sxx[i, j], sxx[j, i], sxy[i, j], low[i, j], low[j, i], high[i, j], high[j, i]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(i, pa.int32()), pa.array(j, pa.int32()), *map(pa.array, columns)], ["i", "j", *_SUMS, *_LOWEST, *_HIGHEST]
-        )
+        i, j = np.triu_indices(len(total[1]))
+        columns = [pa.array(i, pa.int32()), pa.array(j, pa.int32()), *map(pa.array, of_pairs(*total, i, j))]
+        yield pa.RecordBatch.from_arrays(columns, ["i", "j", *_SUMS, *_LOWEST, *_HIGHEST])
 
 
-def pair_correlations(df: DataFrame, names: list[str]) -> DataFrame:
-    """``i, j, corr`` for every pair of column indexes ``i <= j`` of ``names``."""
-    spark = df.sparkSession
-    raw = [present_value(df, n).cast("double") for n in names]
-    means = df.agg(*[F.avg(v).alias(f"_a{i}") for i, v in enumerate(raw)]).first()
-    centred = df.select(*[(v - F.lit(float(means[i] or 0.0))).alias(f"_c{i}") for i, v in enumerate(raw)])
-    fields = ", ".join(f"{c} double" for c in (*_SUMS, *_LOWEST, *_HIGHEST))
-    totals = centred.mapInArrow(_pair_sums, f"i int, j int, {fields}").groupBy("i", "j").agg(
+def of_pairs(sums: np.ndarray, low: np.ndarray, high: np.ndarray, i: np.ndarray, j: np.ndarray) -> list[np.ndarray]:
+    """What :func:`batch_sums` found for the pairs (i, j), in the order of ``PAIR_SUMS``."""
+    n, sx, sxx, sxy = sums
+    return [n[i, j], sx[i, j], sx[j, i], sxx[i, j], sxx[j, i], sxy[i, j], low[i, j], low[j, i], high[i, j], high[j, i]]
+
+
+def add_up(partial: DataFrame, keys: list[str]) -> DataFrame:
+    """``corr`` for every pair from its partial sums, NULL for a constant side or fewer than two rows."""
+    totals = partial.groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in _SUMS], *[F.min(c).alias(c) for c in _LOWEST], *[F.max(c).alias(c) for c in _HIGHEST]
     )
 
@@ -95,7 +94,16 @@ def pair_correlations(df: DataFrame, names: list[str]) -> DataFrame:
 
     varied = (F.col("n") >= 2) & (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
     spread = F.sqrt(moment("sxx", "sx", "sx")) * F.sqrt(moment("syy", "sy", "sy"))
-    stats = totals.where(varied).select("i", "j", F.try_divide(moment("sxy", "sx", "sy"), spread).alias("corr"))
+    return totals.where(varied).select(*keys, F.try_divide(moment("sxy", "sx", "sy"), spread).alias("corr"))
+
+
+def pair_correlations(df: DataFrame, names: list[str]) -> DataFrame:
+    """``i, j, corr`` for every pair of column indexes ``i <= j`` of ``names``."""
+    spark = df.sparkSession
+    raw = [present_value(df, n).cast("double") for n in names]
+    means = df.agg(*[F.avg(v).alias(f"_a{i}") for i, v in enumerate(raw)]).first()
+    centred = df.select(*[(v - F.lit(float(means[i] or 0.0))).alias(f"_c{i}") for i, v in enumerate(raw)])
+    stats = add_up(centred.mapInArrow(_pair_sums, f"i int, j int, {PAIR_SUMS}"), ["i", "j"])
     k = len(names)
     grid = spark.createDataFrame([(i, j) for i in range(k) for j in range(i, k)], "i int, j int")
     return grid.join(stats, on=["i", "j"], how="left")

@@ -9,6 +9,9 @@ large file is spread over many tasks like any other group.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from ..sources.uploads import LOADED, NUMERIC_TYPES, data_cells, file_status
 from .columns import MAX_CATEGORIES
 from ..session import materialize
 from .common import join_per_group
+from .correlation import PAIR_SUMS, add_up, batch_sums, of_pairs
 from .profile import RANK_BUCKETS, _numeric_rows, numeric_summary
 from .quantiles import exact_quantiles
 
@@ -114,55 +118,69 @@ def describe_first_continuous(typed: DataFrame, roles: DataFrame) -> DataFrame:
     return _numeric_rows(summary, ["file_id", "column_name"])
 
 
-def corr_view(typed: DataFrame, types: DataFrame) -> DataFrame:
-    """Per loaded file, every ordered pair of numeric columns with rounded r and band.
-
-    Each row's numeric cells are gathered into one short array (the row's
-    width) after centring each column by its mean, the pairs of that row are
-    emitted, and the pair co-moments are
-    aggregated per (file, pair) with partial aggregation. Files with no
-    numeric column or no row give no rows.
+# Consecutive rows of a file that one task turns into a matrix.
+ROWS_TOGETHER = 10_000
+
+
+def _file_pair_sums(batches: Iterator) -> Iterator:
+    """Partial sums per file and pair of columns, a few matrix products for each file in a batch."""
+    import pyarrow as pa
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        files, cells = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+        values = cells.flatten()
+        row = np.repeat(np.arange(len(files)), cells.value_lengths().to_numpy(zero_copy_only=False))
+        position, x = (values.field(i).to_numpy(zero_copy_only=False) for i in range(2))
+        for file in np.unique(files):
+            mine = files[row] == file
+            rows, r = np.unique(row[mine], return_inverse=True)
+            columns, c = np.unique(position[mine], return_inverse=True)
+            matrix, there = np.zeros((len(rows), len(columns))), np.zeros((len(rows), len(columns)), bool)
+            matrix[r, c], there[r, c] = x[mine], True
+            i, j = np.triu_indices(len(columns))
+            with np.errstate(all="ignore"):  # infinite values make their own pairs undefined
+                sums = of_pairs(*batch_sums(matrix, there), i, j)
+            keys = [pa.array(np.full(len(i), file)), pa.array(columns[i], pa.int32()), pa.array(columns[j], pa.int32())]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, sums)], ["file_id", "i", "j", *(f.split()[0] for f in PAIR_SUMS.split(", "))])
+
+
+def corr_cells(typed: DataFrame, types: DataFrame, finite_only: bool = True) -> DataFrame:
+    """Per loaded file, the correlation of every ordered pair of numeric columns: ``file_id, col_a, col_b, corr``.
+
+    Each pair uses the rows where both values are present, and finite unless
+    ``finite_only`` is off; then an infinite value makes its pairs NULL. So do a constant
+    column and fewer than two shared rows. Files with fewer than two numeric columns are
+    kept; those without a row give none.
     """
     numeric = typed.where(F.col("data_type").isin(*NUMERIC_TYPES) & F.col("num").isNotNull())
-    # Centre each column by its mean (r is unchanged by a shift) to keep the
-    # co-moment sums accurate for values far from zero.
-    centred = numeric.withColumn("num", F.col("num") - F.coalesce(F.col("mean_value"), F.lit(0.0)))
-    rows = centred.groupBy("file_id", "row_no").agg(
-        F.collect_list(F.struct("position", F.col("num").alias("x"))).alias("_cells")
-    )
-    pairs = rows.select(
-        "file_id",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "_cells",
-                    lambda a: F.transform(
-                        F.filter("_cells", lambda b: b["position"] >= a["position"]),
-                        lambda b: F.struct(
-                            a["position"].alias("i"), b["position"].alias("j"), a["x"].alias("x"), b["x"].alias("y")
-                        ),
-                    ),
-                )
-            )
-        ).alias("_p"),
-    ).select("file_id", "_p.*")
-    x, y = F.col("x"), F.col("y")
-    stats = pairs.groupBy("file_id", "i", "j").agg(
-        F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("corr")
-    )
+    if finite_only:
+        numeric = numeric.where(F.abs("num") < float("inf"))
+    # Centre each column by its mean (r is unchanged by a shift) to keep the sums accurate
+    # for values far from zero.
+    x = F.col("num") - F.coalesce("mean_value", F.lit(0.0))
+    together = F.floor(F.col("row_no") / ROWS_TOGETHER).alias("part")
+    cells = numeric.select("file_id", together, "row_no", F.struct("position", x.alias("x")).alias("cell")).repartition("file_id", "part")
+    rows = cells.groupBy("file_id", "part", "row_no").agg(F.collect_list("cell").alias("cells")).select("file_id", "cells")
+    stats = add_up(rows.mapInArrow(_file_pair_sums, f"file_id long, i int, j int, {PAIR_SUMS}"), ["file_id", "i", "j"])
+
     cols = types.where(F.col("data_type").isin(*NUMERIC_TYPES)).select("file_id", "position", "column_name")
     a = cols.select("file_id", F.col("position").alias("i"), F.col("column_name").alias("col_a"))
     b = cols.select("file_id", F.col("position").alias("j"), F.col("column_name").alias("col_b"))
     with_rows = typed.select("file_id").distinct()
     grid = a.join(b, on="file_id").where(F.col("i") <= F.col("j")).join(with_rows, on="file_id", how="left_semi")
-    tri = grid.join(stats, on=["file_id", "i", "j"], how="left")
-    both = tri.select("file_id", "col_a", "col_b", "corr").unionByName(
-        tri.where(F.col("i") != F.col("j")).select(
-            "file_id", F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
-        )
-    )
+    corr = F.when(~F.isnan("corr"), F.col("corr")).alias("corr")
+    tri = grid.join(stats, on=["file_id", "i", "j"], how="left").select("file_id", "i", "j", "col_a", "col_b", corr)
+    mirrored = tri.where(F.col("i") != F.col("j")).select("file_id", F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    return tri.select("file_id", "col_a", "col_b", "corr").unionByName(mirrored)
+
+
+def corr_view(typed: DataFrame, types: DataFrame) -> DataFrame:
+    """Per loaded file, every ordered pair of numeric columns with rounded r and band."""
+    cells = corr_cells(typed, types, finite_only=False)
     r = round2(F.col("corr"))
-    return both.select("file_id", "col_a", "col_b", r.alias("corr"), corr_band(r).alias("band"))
+    return cells.select("file_id", "col_a", "col_b", r.alias("corr"), corr_band(r).alias("band"))
 
 
 def handle_missing_files(cells: DataFrame, types: DataFrame, plans: DataFrame) -> DataFrame:

@@ -85,6 +85,13 @@ def upload_corr_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filewise.corr_view(typed, types)
 
 
+def corr_cells_uploads_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unrounded correlations of every upload that has two numeric columns."""
+    _, types, typed = _typed(spark, tables_dir)
+    several = types.where(F.col("data_type").isin(*up.NUMERIC_TYPES)).groupBy("file_id").count().where("count >= 2")
+    return filewise.corr_cells(typed, types).join(several, on="file_id", how="left_semi")
+
+
 def upload_first_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 100 data rows of every loaded upload, cell by cell."""
     cells = up.data_cells(upload_cells(spark, tables_dir))

@@ -134,7 +134,7 @@ def data_cells(cells: DataFrame) -> DataFrame:
 def infer_types(cells: DataFrame) -> DataFrame:
     """Each loaded file's column types: ``file_id, position, column_name, format, data_type, mean_value, n_present, whole``.
 
-    ``mean_value`` is the mean of the cells that read as numbers, taken in the
+    ``mean_value`` is the mean of the cells that read as finite numbers, taken in the
     same pass; numeric jobs use it to centre values. ``n_present`` counts the cells that
     are not missing, and ``whole`` says whether all of them are whole numbers.
 
@@ -156,7 +156,7 @@ def infer_types(cells: DataFrame) -> DataFrame:
         every(F.col("kind") == "n").alias("_n"),
         every(F.col("kind") == "b").alias("_b"),
         every(F.col("kind") == "d").alias("_d"),
-        F.avg(v.try_cast("double")).alias("_mean"),
+        F.avg(F.when(F.abs(v.try_cast("double")) < float("inf"), v.try_cast("double"))).alias("_mean"),
         every(v.try_cast("double").try_cast("bigint") == v.try_cast("double")).alias("_whole"),
     )
     h = header(cells)

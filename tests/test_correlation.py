@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 
-from sheetlens.operators import correlation
+from sheetlens.operators import correlation, filewise
+from sheetlens.sources import uploads
 
 
 @pytest.fixture()
@@ -45,3 +47,29 @@ def test_columns_without_shared_rows_are_undefined(spark):
     assert cells[("x", "z")] == pytest.approx(1.0) and cells[("y", "z")] == pytest.approx(1.0)
     assert {r["band"] for r in correlation.corr_bands(df).where("col_a = 'empty'").collect()} == {"undefined"}
     assert {r["column_name"]: r["empty"] for r in correlation.corr_matrix(df).collect()} == dict.fromkeys("x y empty z".split())
+
+
+def test_each_file_has_its_own_correlations(spark, monkeypatch):
+    monkeypatch.setattr(filewise, "ROWS_TOGETHER", 50)
+    rng = np.random.default_rng(5)
+    files, expected = [], {}
+    for file in range(3):
+        x = np.round(rng.normal(1e6 * file, 3, (400, 3)), 3)
+        x[:, 1] += x[:, 0]
+        x[rng.random(x.shape) < 0.1] = np.nan
+        x[7, 2] = np.inf
+        lines = [",".join("" if np.isnan(v) else str(v) for v in row) + ",5,word," for row in x]
+        files.append((file, "f.csv", ("a,b,c,constant,text,empty\n" + "\n".join(lines)).encode()))
+        finite = np.where(np.isfinite(x), x, np.nan)
+        for i, a in enumerate("abc"):
+            for j, b in enumerate("abc"):
+                both = ~np.isnan(finite[:, i]) & ~np.isnan(finite[:, j])
+                expected[file, a, b] = np.corrcoef(finite[both, i], finite[both, j])[0, 1]
+    cells = uploads.read_sheets(spark.createDataFrame(files, "file_id long, file_name string, body binary"))
+    types = uploads.infer_types(cells)
+    typed = uploads.typed_cells(cells, types)
+    got = {tuple(r)[:3]: r["corr"] for r in filewise.corr_cells(typed, types).collect()}
+    assert len(got) == 3 * 25 and {k for k, v in got.items() if v is not None} == set(expected)
+    assert all(got[k] == pytest.approx(v, abs=1e-9) for k, v in expected.items())
+    view = {tuple(r)[:3]: r["band"] for r in filewise.corr_view(typed, types).collect()}
+    assert view[0, "a", "c"] == "undefined" and view[0, "a", "a"] == "strong_positive"
