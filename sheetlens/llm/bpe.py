@@ -255,7 +255,9 @@ def encode_and_decode(df: DataFrame, vocabulary_path: str, text_col: str = "text
         for batch in (part for whole in arriving for part in slices(whole)):
             ids = _lists(*to_ids.encode_all(batch.column(0).to_pylist()))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids, _texts(to_ids.vocabulary, ids)], [*batch.schema.names, *added])
-        to_ids.cache.clear()
+        del to_ids
+        encoder.cache_clear()
+        load_vocabulary.cache_clear()
         pa.default_memory_pool().release_unused()
 
     encoded = kept.mapInArrow(encode, schema)

@@ -79,7 +79,8 @@ def text_key(text: Column) -> Column:
     def keys(texts):
         import pyarrow as pa
 
-        words = [(text or b"").lower().split() for text in texts.to_pylist()]
+        # One text's words at a time: those of a whole batch would take ten times its size.
+        words = ((text or b"").lower().split() for text in texts.to_pylist())
         return pa.array([_text_key(w) if w else None for w in words], pa.binary())
 
     return keys(text.cast("binary"))
