@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetlens.functions.columns import col
-from sheetlens.llm.frames import slices
+from sheetlens.llm.frames import release_memory, slices
 from sheetlens.llm.pair_merging import PairTable, TokenCache, TokenLists, batches, ragged
 
 # Cuts a text into contractions, words, numbers, other signs and white space.
@@ -258,7 +258,7 @@ def encode_and_decode(df: DataFrame, vocabulary_path: str, text_col: str = "text
         del to_ids
         encoder.cache_clear()
         load_vocabulary.cache_clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     encoded = kept.mapInArrow(encode, schema)
     return encoded.select(*[col(c) for c in df.columns if c.lower() not in added], *added)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetlens.llm.components import connected_components, merge_components
+from sheetlens.llm.frames import release_memory
 from sheetlens.llm.shingles import WordHashes, mix, shingle_set
 from sheetlens.operators.common import join_per_group
 from sheetlens.session import materialize
@@ -103,6 +104,8 @@ def _sign(width: int):
                 [batch.column(0), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.array(buckets, pa.list_(pa.int64()))],
                 ["doc_id", "text_key", "n_shingles", "buckets"],
             )
+        del hashes
+        release_memory()
 
     return signed
 

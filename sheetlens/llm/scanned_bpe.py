@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from sheetlens.functions.columns import col
 from sheetlens.llm.bpe import read_definition
-from sheetlens.llm.frames import slices
+from sheetlens.llm.frames import release_memory, slices
 from sheetlens.llm.pair_merging import PairTable, TokenCache, TokenLists, batches, ragged
 
 # Classes of codepoints.
@@ -255,6 +255,7 @@ def encode_texts(df: DataFrame, vocabulary_path: str, text_col: str = "text", de
                 columns.append(pa.array([vocabulary.decode(tokens[a:b], offsets[a + i : b + i + 1]) for a, b, i in parts], pa.binary()))
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
         vocabulary.cache.clear()
+        release_memory()
 
     encoded = kept.mapInArrow(encode, schema)
     return encoded.select(*[col(c) for c in df.columns if c.lower() not in added], *added)
