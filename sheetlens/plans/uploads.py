@@ -7,7 +7,7 @@ report per file what the browse, profile and chart views show.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import filewise
@@ -180,43 +180,51 @@ def request_plans(requests: DataFrame) -> DataFrame:
     )
 
 
-def replay_cleaning_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Apply every cleaning form, in time order, to the upload it targets.
 
-    Requests are replayed in rounds: round r applies each file's r-th request
-    (by ``requested_at``, then ``request_id``) to every targeted file at
-    once, writes the cleaned files in their own format, and parses them again
-    for the next round, as a rewrite followed by a fresh read would. Landing
-    files are never touched; the final files are written to a new folder.
-    Result per loaded file targeted at least once: ``file_id, n_requests,
-    n_rows, n_cols, n_missing``.
+    Requests are replayed in rounds: round r applies each file's r-th request (by
+    ``requested_at``, then ``request_id``), writes the cleaned files in their own format,
+    and parses them again for the next round, as a rewrite followed by a fresh read would.
+    A file takes part until its last request. Landing files are never touched; the final
+    files are written to a new folder. Returns ``file_id, n_requests`` and the final
+    ``file_id, file_name, body`` of the loaded files targeted at least once.
     """
-    from pyspark.sql import Window
-
     ups = uploads(spark, tables_dir)
     requests = load(spark, tables_dir, "cleaning_requests")
     cells = up.read_sheets(ups.join(requests.select("file_id").distinct(), on="file_id", how="left_semi"))
-    loaded_ids = filewise.loaded(cells).select("file_id")
-    reqs = requests.join(loaded_ids, on="file_id", how="left_semi")
+    reqs = requests.join(filewise.loaded(cells).select("file_id"), on="file_id", how="left_semi")
     order = Window.partitionBy("file_id").orderBy("requested_at", "request_id")
     reqs = materialize(reqs.withColumn("_seq", F.row_number().over(order)), "replay-requests")
-    counts = reqs.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_requests"), F.max("_seq").alias("_rounds"))
-    rounds = counts.agg(F.max("_rounds")).first()[0] or 0
+    counts = reqs.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_requests"))
     plans = request_plans(reqs.drop("_seq")).join(reqs.select("request_id", "_seq"), on="request_id")
-    files = ups.join(loaded_ids, on="file_id", how="left_semi").select("file_id", "file_name", "body")
-    for r in range(1, rounds + 1):
-        cells = up.read_sheets(files)
-        types = up.infer_types(cells)
+    waiting = ups.join(counts, on="file_id").select("file_id", "file_name", "body", "n_requests")
+    done = waiting.limit(0)
+    for r in range(1, (counts.agg(F.max("n_requests")).first()[0] or 0) + 1):
+        cells = up.read_sheets(waiting)
         round_plans = plans.where(F.col("_seq") == r).select("file_id", "column_name", "strategy")
-        targeted = reqs.where(F.col("_seq") == r).select("file_id")
-        cleaned = filewise.handle_missing_files(cells.join(targeted, on="file_id", how="left_semi"), types, round_plans)
-        rewritten = up.write_sheets(cleaned)
-        untouched = files.join(targeted, on="file_id", how="left_anti")
-        path = scratch_path(spark, f"replay-round-{r}")
-        untouched.unionByName(rewritten).write.parquet(path)
-        files = spark.read.parquet(path)
-    file_io.write_bodies(files, scratch_path(spark, "cleaned-files"))
+        cleaned = filewise.handle_missing_files(cells, up.infer_types(cells), round_plans)
+        rewritten = materialize(up.write_sheets(cleaned).join(counts, on="file_id"), f"replay-round-{r}")
+        done = done.unionByName(rewritten.where(F.col("n_requests") == r))
+        waiting = rewritten.where(F.col("n_requests") > r)
+    done = done.drop("n_requests")
+    file_io.write_bodies(done, scratch_path(spark, "cleaned-files"))
+    return counts, done
+
+
+def replay_cleaning_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shape of every file after all its cleaning forms: ``file_id, n_requests, n_rows, n_cols, n_missing``."""
+    counts, files = replay(spark, tables_dir)
     final = filewise.browse_summary(up.read_sheets(files))
     return counts.join(final, on="file_id").select(
         "file_id", F.col("n_requests").cast("long"), "n_rows", "n_cols", "n_missing"
     )
+
+
+def replay_cleaning_requests_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cells of every file after all its cleaning forms, with the types found on reopening it."""
+    _, files = replay(spark, tables_dir)
+    cells = up.read_sheets(files)
+    typed = up.typed_cells(cells, up.infer_types(cells))
+    value = F.when(F.col("data_type") == "boolean", F.lower("value")).when(~F.col("data_type").isin(*up.NUMERIC_TYPES), F.col("value"))
+    return typed.select("file_id", "row_no", "position", "column_name", value.alias("value"), F.col("num").alias("number"))
