@@ -20,12 +20,15 @@ from pyspark.sql import types as T
 
 from ..functions.columns import col, is_floating, is_temporal
 from ..functions.tokens import null_if_token
+from ..session import materialize
 from . import sheetfile
 from .csv import _refuse_own_input
 from .files import filesystem
 
 # Rows per sheet in the xlsx format, the header row included.
 SHEET_ROW_LIMIT = 1_048_576
+# Where tasks write inside the new folder; readers skip names that start like this.
+_ATTEMPTS = "_attempts"
 
 _CONTENT_TYPES = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -134,14 +137,14 @@ def _workbook_writer(folder: str, names: list[str], kinds: list[str], rows_per_b
         from pyspark import TaskContext
 
         fs_, base = filesystem(folder)
-        fs_.create_dir(base, recursive=True)
-        part = TaskContext.get().partitionId()
+        fs_.create_dir(f"{base}/{_ATTEMPTS}", recursive=True)
+        part, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
         done = []
         state = {"zip": None, "sheet": None, "rows": 0, "seq": 0, "path": None, "stream": None}
 
         def open_book():
-            path = f"{base}/part-{part:05d}-{state['seq']:04d}.xlsx"
-            stream = fs_.open_output_stream(path)
+            path = f"part-{part:05d}-{state['seq']:04d}.xlsx"
+            stream = fs_.open_output_stream(f"{base}/{_ATTEMPTS}/{attempt}-{path}")
             z = zipfile.ZipFile(stream, "w", compression=zipfile.ZIP_DEFLATED)
             for name, body in (
                 ("[Content_Types].xml", _CONTENT_TYPES),
@@ -185,16 +188,35 @@ def _workbook_writer(folder: str, names: list[str], kinds: list[str], rows_per_b
         if state["zip"] is not None:
             close_book()
         if done:
-            yield pd.DataFrame({"path": [p for p, _ in done], "n_rows": [n for _, n in done]})
+            yield pd.DataFrame({"name": [p for p, _ in done], "attempt": attempt, "n_rows": [n for _, n in done]})
 
     return write
 
 
+def _publisher(folder: str):
+    """Give the workbooks of the attempts that counted their final names; a second run finds nothing to do."""
+
+    def publish(batches):
+        import pandas as pd
+
+        fs_, base = filesystem(folder)
+        for pdf in batches:
+            for name, attempt in zip(pdf["name"], pdf["attempt"]):
+                written = f"{base}/{_ATTEMPTS}/{attempt}-{name}"
+                if fs_.get_file_info(written).type.name != "NotFound":
+                    fs_.move(written, f"{base}/{name}")
+            yield pd.DataFrame({"path": base + "/" + pdf["name"], "n_rows": pdf["n_rows"]})
+
+    return publish
+
+
 def sink_excel(df: DataFrame, path: str, rows_per_sheet: int = SHEET_ROW_LIMIT) -> DataFrame:
     """Write ``df`` as ``.xlsx`` workbooks of one sheet into the new folder ``path``.
 
     Every task writes its own workbooks, starting a new one when a sheet
-    reaches ``rows_per_sheet`` rows (header included). Missing cells are left
+    reaches ``rows_per_sheet`` rows (header included). They appear in the folder only
+    once all tasks have ended, and only those of one attempt of each task, so a failed
+    or repeated attempt leaves none behind. Missing cells are left
     empty, booleans are boolean cells and timestamps date-time cells. Returns
     the list of workbooks written: ``path, n_rows``. Refuses a path the input
     reads from.
@@ -220,9 +242,13 @@ def sink_excel(df: DataFrame, path: str, rows_per_sheet: int = SHEET_ROW_LIMIT)
             for f, k in zip(df.schema.fields, kinds)
         ]
     )
-    books = prepared.mapInPandas(_workbook_writer(path, names, kinds, rows_per_sheet - 1), "path string, n_rows long")
+    books = prepared.mapInPandas(_workbook_writer(path, names, kinds, rows_per_sheet - 1), "name string, attempt long, n_rows long")
+    # Spark keeps the rows of one attempt of every task, which decides whose workbooks count.
+    books = materialize(books, "written-workbooks")
     listing = path.rstrip("/") + "_workbooks"
-    books.write.parquet(listing)
+    books.mapInPandas(_publisher(path), "path string, n_rows long").write.parquet(listing)
+    if fs_.get_file_info(f"{base}/{_ATTEMPTS}").type.name != "NotFound":
+        fs_.delete_dir(f"{base}/{_ATTEMPTS}")  # made above, in a folder that did not exist
     return spark.read.parquet(listing)
 
 

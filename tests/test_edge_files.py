@@ -4,7 +4,9 @@ All cell values and files here are made up for the tests.
 """
 
 import datetime as dt
+import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sheetlens.operators import cleaning
@@ -21,6 +23,23 @@ def test_workbook_export_keeps_every_value(spark, workdir):
     assert xlsx.sink_excel(df.limit(0), f"{workdir}/none").count() == 0
 
 
+def test_failed_and_repeated_attempts_leave_no_workbook(spark, workdir):
+    os.makedirs(f"{workdir}/out/_attempts")
+    for attempt in (3, 4):  # two attempts of one task; only the second one counted
+        with open(f"{workdir}/out/_attempts/{attempt}-part-0.xlsx", "w") as file:
+            file.write(f"attempt {attempt}")
+    counted = pd.DataFrame({"name": ["part-0.xlsx"], "attempt": [4], "n_rows": [7]})
+    for _ in range(2):  # publishing can be repeated, too
+        (listed,) = xlsx._publisher(f"{workdir}/out")(iter([counted]))
+        assert listed["path"].tolist() == [f"{workdir}/out/part-0.xlsx"]
+        with open(listed["path"][0]) as file:
+            assert file.read() == "attempt 4"
+    df = spark.range(25).repartition(3)
+    books = xlsx.sink_excel(df, f"{workdir}/books", rows_per_sheet=6)
+    assert sorted(os.listdir(f"{workdir}/books")) == sorted(os.path.basename(r["path"]) for r in books.collect())
+    assert xlsx.scan_excel(spark, f"{workdir}/books", df.schema).count() == 25
+
+
 def test_one_column_csv_keeps_empty_and_token_cells(spark, workdir):
     df = spark.createDataFrame([("NA",), (None,), ("x",)], "v string").coalesce(1)
     csv.sink_csv(df, f"{workdir}/csv")

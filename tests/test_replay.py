@@ -6,6 +6,7 @@ import re
 import statistics
 
 import pyarrow.parquet as pq
+import pytest
 
 from sheetlens.plans import uploads as upload_jobs
 from sheetlens.sources import sheetfile
@@ -81,16 +82,28 @@ def brute_force(tables_dir):
         fmt, names, rows, kinds = read(name, body)
         rows, kinds = clean(fmt, names, rows, kinds, plan)
         files[fid] = (name, write(fmt, names, rows, kinds))
-    out = {}
+    out, cells = {}, {}
     for fid, n in counts.items():
-        fmt, names, rows, _ = read(*files[fid])
+        fmt, names, rows, kinds = read(*files[fid])
         out[fid] = (n, len(rows), len(names), sum(v is None for r in rows for v in r))
-    return out
+        for i, name in enumerate(names):
+            column = [r[i] for r in rows]
+            number = numeric(fmt, column, [k[i] for k in kinds])
+            boolean = all(v is None or v.lower() in ("true", "false") for v in column)
+            for r, v in enumerate(column, start=1):
+                text = None if number or v is None else v.lower() if boolean else v
+                cells[fid, r, i] = (name, text, float(v) if number and v is not None else None)
+    return out, cells
 
 
 def test_replay_matches_column_by_column(spark, sf001):
+    shapes, cells = brute_force(sf001)
     got = {
         r["file_id"]: (r["n_requests"], r["n_rows"], r["n_cols"], r["n_missing"])
         for r in upload_jobs.replay_cleaning_requests(spark, sf001).collect()
     }
-    assert got == brute_force(sf001)
+    assert got == shapes
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in upload_jobs.replay_cleaning_requests_files(spark, sf001).collect()}
+    assert found.keys() == cells.keys()
+    for key, (name, text, number) in cells.items():
+        assert found[key][:2] == (name, text) and found[key][2] == (None if number is None else pytest.approx(number, rel=1e-12))
