@@ -51,6 +51,8 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document; a third of the labels is held out."""
     docs = load(spark, tables_dir, "documents")
+    if docs.isEmpty():  # nothing to learn from, and nothing to score
+        return spark.createDataFrame([], "doc_id long, held_out boolean, score double, predicted int")
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
     model = quality.learn_quality(docs, load(spark, tables_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(docs, model, F.col("text")).alias("score"))
@@ -65,6 +67,8 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document; a quarter of them is held out of learning."""
     docs = load(spark, tables_dir, "documents")
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, lang_pred string, score double, lang_rejected boolean")
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     model = language.learn_languages(docs.where(~held_out))
     found = language.identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), model)

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlens.functions.columns import col
-from sheetlens.llm.frames import add_fields
 from sheetlens.session import materialize
 
 # Shorter blocks are left alone: headings and short sentences recur by chance.
@@ -108,9 +107,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     gone = materialize(
         repeated.groupBy("doc", "text_key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end")))).alias("_gone")), "repeated"
     )
-    joined = docs.withColumn("_text_key", own).join(
-        gone, (col(id_col).cast("long") == gone["doc"]) & (F.col("_text_key") == gone["text_key"]), "left"
-    )
+    # The table's own columns stay in a struct, where their names can clash with none of these.
+    held = docs.select(F.struct("*").alias("row"), col(id_col).cast("long").alias("doc"), own.alias("text_key"))
     without = F.arrow_udf(_without, "text string, n_lines long, n_lines_removed long")
-    result = add_fields(joined, without(col(text_col), F.col("_gone")), [text_col, *ADDED])
-    return result.select(*[col(c) for c in docs.columns if c.lower() not in ADDED], *ADDED)
+    found = held.join(gone, ["doc", "text_key"], "left").select("row", without(F.col("row")[text_col], F.col("_gone")).alias("found"))
+    kept = [(F.col("found.text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c.lower() not in ADDED]
+    return found.select(*kept, *[F.col("found")[c].alias(c) for c in ADDED])

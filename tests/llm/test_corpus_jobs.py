@@ -175,6 +175,23 @@ def test_repeated_passage_of_short_lines_known_one_by_one(spark):
     assert got == dict(rows[:13]) | {i: f"guest {i}\nbill {i}" for i in (51, 52)}
 
 
+def test_repeated_lines_with_clashing_columns(spark):
+    block = "\n".join(f"a line of five words {i}" for i in range(4))
+    docs = _documents(spark, [(1, block), (2, f"own\n{block}")]).selectExpr("*", "'x' as doc", "'y' as text_key", "'z' as _gone", "'r' as row", "'f' as found", "0 as N_Lines")
+    got = lines.remove_repeated_lines(docs)
+    assert got.columns == [*docs.columns[:-1], "n_lines", "n_lines_removed"]
+    assert sorted((r["doc_id"], r["text"], r["doc"], r["_gone"], r["row"]) for r in got.collect()) == [(1, block, "x", "z", "r"), (2, "own", "x", "z", "r")]
+
+
+def test_jobs_take_empty_tables(spark, workdir):
+    _documents(spark, []).write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    names = {"document_quality": "score", "document_languages": "lang_pred", "document_tokens": "n_tokens", "document_rank_tokens": "n_tokens", "filter_interactions": "shapley"}
+    for name, column in names.items():
+        result = getattr(jobs, name)(spark, workdir)
+        assert column in result.columns and result.count() == 0
+
+
 def test_shortest_passages_cover_every_long_block():
     rng = random.Random(5)
     for _ in range(300):
