@@ -352,8 +352,8 @@ def describe_any(df: DataFrame, name: str) -> DataFrame:
 def profile_all_columns(df: DataFrame) -> DataFrame:
     """The generic summary of every column by its kind: ``column_name, label, value``.
 
-    Numbers and timestamps share one stacked pass: one moments aggregate and
-    one exact-quantile computation keyed by column; text and booleans share
+    Numbers and timestamps share one exact-quantile computation keyed by column,
+    whose first pass also takes the moments; text and booleans share
     one frequency aggregate. An all-missing column reports count 0.
     """
     fields = df.schema.fields
@@ -363,28 +363,19 @@ def profile_all_columns(df: DataFrame) -> DataFrame:
     parts = []
     measured = numeric + temporal
     if measured:
-        entries = []
-        for n in measured:
-            if n in numeric:
-                v, m = present_value(df, n).cast("double"), F.lit(None).cast("decimal(20,0)")
-            else:
-                micros = _micros(col(n), field(df, n).dataType)
-                v, m = micros.cast("double"), micros.cast("decimal(20,0)")
-            entries.append(F.struct(F.lit(n).alias("column_name"), v.alias("_v"), m.alias("_m")))
-        long_df = df.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
-        present = long_df.where(F.col("_v").isNotNull())
-        moments = present.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("count"),
-            F.avg("_v").alias("mean"),
-            F.stddev_samp("_v").alias("std"),
-            F.min("_v").alias("min"),
-            F.max("_v").alias("max"),
-            F.avg("_m").alias("_mean_micros"),
-        )
-        qs = exact_quantiles(long_df, "_v", QUARTILES, by=["column_name"]).select(
-            "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
-        )
-        summary = _with_every_name(join_per_group(moments, qs, on=["column_name"]), measured)
+
+        def measure(n: str) -> Column:
+            micros = n in temporal
+            return (_micros(col(n), field(df, n).dataType) if micros else present_value(df, n)).cast("double")
+
+        def mean_time(v: str) -> Column:
+            # Doubles hold microseconds exactly, but not their sum.
+            return F.avg(F.when(F.col("column_name").isin(*temporal), F.col(v)).try_cast("decimal(20,0)"))
+
+        extra = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max, "mean_time": mean_time}
+        qs = exact_quantiles(_stack(df, measured, measure), "_v", QUARTILES, by=["column_name"], extra=extra)
+        renamed = qs.withColumnsRenamed({"n": "count", "q0": "q25", "q1": "q50", "q2": "q75"})
+        summary = _with_every_name(renamed, measured)
         if numeric:
             rows = _numeric_rows(summary.where(F.col("column_name").isin(*numeric)), ["column_name"])
             parts.append(rows.select("column_name", "label", _numeric_text().alias("value")))
@@ -396,7 +387,7 @@ def profile_all_columns(df: DataFrame) -> DataFrame:
             t = summary.where(F.col("column_name").isin(*temporal))
             labelled = [
                 ("count", F.col("count").cast("string")),
-                ("mean", ts(F.col("_mean_micros"))),
+                ("mean", ts(F.col("mean_time"))),
                 ("min", ts(F.col("min"))),
                 ("25%", ts(F.col("q25"))),
                 ("50%", ts(F.col("q50"))),

@@ -2,18 +2,22 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in a single
 aggregation buffer, which does not survive a hot group holding a third of a
-100 TB table. This operator gets the same exact answer in three steps:
+100 TB table. This operator gets the same exact answer by selection:
 
 1. One mergeable aggregate per group: the row count ``n`` and approximate
    quantiles just below and just above each target (a bounded-size sketch).
    Those bracket the exact order statistics at ranks ``floor(p(n-1))`` and
    ``ceil(p(n-1))``.
-2. Every row is tagged against each bracket: below it, inside it, or above.
-   Rows below are only counted; rows inside keep their value. A partial
-   (map-side) aggregate collapses both, so the shuffle carries one row per
-   distinct in-bracket value and one counter per group and target.
-3. A window over each (group, target) bracket ranks the few candidate values,
-   and the order statistics are read off and interpolated.
+2. If the brackets of the largest group may hold more than ``MAX_RANKED``
+   values, another pass counts the values below and inside each bracket and
+   cuts it to a few steps of a grid of quantiles of the values inside. This
+   repeats until the brackets are small enough for one task.
+3. Every value up to the last bracket becomes one row: itself if a bracket
+   holds it, else a counter placed just before the next bracket. A partial
+   (map-side) aggregate adds up equal rows, so the shuffle carries the distinct
+   values inside brackets and one counter per gap.
+4. A window over each group's few rows turns the counts into ranks, and the
+   order statistics are read off and interpolated.
 
 The sketch is asked for brackets of several widths at once; each group uses
 the narrowest one that is valid for its size, and groups of fewer than seven
@@ -32,9 +36,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
-from .common import join_per_group
+from .common import BROADCAST_MAX_ROWS
 
 DEFAULT_ACCURACY = 100_000
+# The most distinct values that one task ranks for one group.
+MAX_RANKED = 1_000_000
 _MARGIN = 3.0
 
 
@@ -45,6 +51,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     extra: dict | None = None,
+    max_ranked: int = MAX_RANKED,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``by``.
 
@@ -67,12 +74,17 @@ def exact_quantiles(
         keep = keep & F.col(b).isNotNull()
     base = base.where(keep)
 
+    extra = dict(extra or {})
     margin = _MARGIN / accuracy
     while True:
-        result = _quantiles_once(base, probs, by, accuracy, margin, dict(extra or {}))
-        if result is None:
+        targets = _Targets(_brackets(base, probs, by, accuracy, margin, extra), by)
+        if targets.largest == 0:
             return _empty(df.sparkSession, base, by, len(probs), extra)
-        result = materialize(result, "quantiles")
+        held = 2 * len(probs) * (margin + 1 / accuracy) if margin < 1.0 else 1.0
+        while margin < 1.0 and targets.largest * held > max_ranked:
+            targets = _Targets(_narrowed(base, targets, by, len(probs), accuracy, extra), by)
+            held *= 5 / _grid(accuracy) + 2 / accuracy
+        result = materialize(_ranked(base, targets, by, probs, extra), "quantiles")
         if result.where(~F.col("_ok")).isEmpty() or margin >= 1.0:
             return result.drop("_ok")
         margin = min(1.0, margin * 10)
@@ -104,128 +116,119 @@ def _widths(accuracy: int, margin: float) -> list[tuple[float, int]]:
     return out
 
 
-def _quantiles_once(base: DataFrame, probs: list[float], by: list[str], accuracy: int, margin: float, extra: dict):
-    k = len(probs)
+class _Targets:
+    """The brackets of every group: ``_n``, and per target ``_lo``, ``_hi`` (a value range) and its ranks.
+
+    Without groups this is one row, which becomes literals. With groups it is a table,
+    written once and broadcast while it has few rows; beyond that the join shuffles.
+    """
+
+    def __init__(self, table: DataFrame, by: list[str]):
+        self.by = by
+        self.fields = [f for f in table.schema.fields if f.name not in by]
+        if by:
+            table = materialize(table, "quantile-brackets")
+            groups, self.largest = table.agg(F.count(F.lit(1)), F.coalesce(F.max("_n"), F.lit(0))).first()
+            self.table = F.broadcast(table) if groups <= BROADCAST_MAX_ROWS else table
+        else:
+            self.row = table.first()
+            self.largest = self.row["_n"]
+
+    def beside(self, df: DataFrame) -> DataFrame:
+        """``df`` with its group's brackets as further columns."""
+        if self.by:
+            return df.join(self.table, on=self.by)
+        return df.select("*", *[F.lit(self.row[f.name]).cast(f.dataType).alias(f.name) for f in self.fields])
+
+
+def _brackets(base: DataFrame, probs: list[float], by: list[str], accuracy: int, margin: float, extra: dict) -> DataFrame:
+    """The first brackets, from one aggregate over all values."""
     widths = _widths(accuracy, margin) if margin < 1.0 else []
-    levels = []
-    for p in probs:
-        for d, _ in widths:
-            levels += [max(0.0, p - d), min(1.0, p + d)]
+    levels = [level for p in probs for d, _ in widths for level in (max(0.0, p - d), min(1.0, p + d))]
+    n, low, high = F.col("_n"), F.col("_min"), F.col("_max")
     aggs = [F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")]
     aggs += [fn("_v").alias(f"_x_{name}") for name, fn in extra.items()]
-    carried = [f"_x_{name}" for name in extra]
     if levels:
-        aggs.append(F.percentile_approx("_v", levels, accuracy).alias("_br"))
-    summary = base.groupBy(*by).agg(*aggs)
-
-    def bracket(i: int, n, br, vmin, vmax, lit):
-        """(lo, hi) for target i: the narrowest valid width, else the whole range."""
-        lo, hi = vmin, vmax
-        for w in reversed(range(len(widths))):
-            d, min_n = widths[w]
+        aggs.append(F.percentile_approx("_v", levels, accuracy).alias("_levels"))
+    out = []
+    for i, p in enumerate(probs):
+        lo, hi = low, high
+        for w, (_, min_n) in reversed(list(enumerate(widths))):
             j = 2 * (i * len(widths) + w)
-            p_lo, p_hi = levels[j], levels[j + 1]
-            lo_w = vmin if p_lo <= 0.0 else br[j]
-            hi_w = vmax if p_hi >= 1.0 else br[j + 1]
-            if lit:
-                if n >= min_n:
-                    lo, hi = lo_w, hi_w
-            else:
-                lo = F.when(n >= F.lit(min_n), lo_w).otherwise(lo)
-                hi = F.when(n >= F.lit(min_n), hi_w).otherwise(hi)
-        return lo, hi
-
-    if by:
-        target_cols = []
-        for i, p in enumerate(probs):
-            lo, hi = bracket(i, summary["_n"], summary["_br"] if levels else None, summary["_min"], summary["_max"], False)
-            h = F.lit(p) * (summary["_n"] - 1)
-            target_cols.append(
-                F.struct(
-                    F.lit(i).alias("i"),
-                    lo.alias("lo"),
-                    hi.alias("hi"),
-                    F.floor(h).alias("klo"),
-                    F.ceil(h).alias("khi"),
-                    h.alias("h"),
-                )
-            )
-        # One row per group, written once; broadcast to the values when its
-        # row count is small, joined by shuffle (AQE splits a hot group) beyond.
-        targets = materialize(
-            summary.select(*by, "_n", *carried, F.array(*target_cols).alias("_t")), "quantile-targets"
-        )
-        tagged = join_per_group(base, targets, on=by)
-        n_col = F.col("_n")
-        tgt = [F.col("_t")[i] for i in range(k)]
-    else:
-        row = summary.first()
-        if row is None or row["_n"] == 0:
-            return None
-        n = row["_n"]
-        tgt = []
-        for i, p in enumerate(probs):
-            lo, hi = bracket(i, n, row["_br"] if levels else None, row["_min"], row["_max"], True)
-            h = p * (n - 1)
-            tgt.append(
-                F.struct(
-                    F.lit(i).alias("i"),
-                    F.lit(float(lo)).alias("lo"),
-                    F.lit(float(hi)).alias("hi"),
-                    F.lit(int(h // 1)).cast("long").alias("klo"),
-                    F.lit(int(-(-h // 1))).cast("long").alias("khi"),
-                    F.lit(float(h)).alias("h"),
-                )
-            )
-        tagged = base.select("*", *[F.lit(row[c]).cast("double").alias(c) for c in carried])
-        n_col = F.lit(n).cast("long")
+            lo = F.when(n >= min_n, low if levels[j] <= 0.0 else F.col("_levels")[j]).otherwise(lo)
+            hi = F.when(n >= min_n, high if levels[j + 1] >= 1.0 else F.col("_levels")[j + 1]).otherwise(hi)
+        place = F.lit(p) * (n - 1)
+        out += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
+        out += [F.floor(place).alias(f"_first{i}"), F.ceil(place).alias(f"_second{i}")]
+    return base.groupBy(*by).agg(*aggs).select(*by, "_n", *[f"_x_{name}" for name in extra], *out)
+
 
+def _grid(accuracy: int) -> int:
+    """Steps of the quantile grid that cuts a bracket; ten times coarser than the sketch's error."""
+    return max(10, min(1000, accuracy // 10))
+
+
+def _narrowed(base: DataFrame, targets: _Targets, by: list[str], k: int, accuracy: int, extra: dict) -> DataFrame:
+    """Brackets cut to the grid steps around their ranks, from one more pass over the values.
+
+    Only values strictly between a bracket's ends are counted as inside, so a value that
+    many rows repeat ends up as an end and never keeps a bracket large.
+    """
+    steps = _grid(accuracy)
     v = F.col("_v")
-    entries = F.array(
-        *[
-            F.struct(
-                t["i"].alias("i"),
-                F.when(v >= t["lo"], v).alias("bv"),
-                (v <= t["hi"]).alias("keep"),
-                t["klo"].alias("klo"),
-                t["khi"].alias("khi"),
-                t["h"].alias("h"),
-            )
-            for t in tgt
-        ]
-    )
-    exploded = tagged.select(
-        *[F.col(b) for b in by],
-        n_col.alias("_n"),
-        *[F.col(c) for c in carried],
-        F.explode(F.filter(entries, lambda e: e["keep"])).alias("e"),
-    ).select(*by, "_n", *carried, "e.i", "e.bv", "e.klo", "e.khi", "e.h")
-
-    keys = by + ["_n"] + carried + ["i", "klo", "khi", "h"]
-    counts = exploded.groupBy(*keys, "bv").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*[F.col(x) for x in by + ["i"]]).orderBy(F.col("bv").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = counts.withColumn("_end", F.sum("c").over(w) - 1).withColumn("_start", F.col("_end") - F.col("c") + 1)
-    hit_lo = (F.col("_start") <= F.col("klo")) & (F.col("klo") <= F.col("_end")) & F.col("bv").isNotNull()
-    hit_hi = (F.col("_start") <= F.col("khi")) & (F.col("khi") <= F.col("_end")) & F.col("bv").isNotNull()
-    hits = ranked.where(hit_lo | hit_hi | F.col("bv").isNull())
-    i = F.col("i")
-    aggs = [F.max("_n").alias("n")] + [F.max(c).alias(c) for c in carried]
-    for t in range(k):
+    aggs, out = [], []
+    for i in range(k):
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        inside = (v > lo) & (v < hi)
         aggs += [
-            F.max(F.when((i == t) & hit_lo, F.col("bv"))).alias(f"_lo{t}"),
-            F.max(F.when((i == t) & hit_hi, F.col("bv"))).alias(f"_hi{t}"),
-            F.max(F.when(i == t, F.col("h") - F.col("klo"))).alias(f"_f{t}"),
+            F.count_if(v <= lo).alias(f"_below{i}"),
+            F.count_if(inside).alias(f"_inside{i}"),
+            F.percentile_approx(F.when(inside, v), [j / steps for j in range(steps + 1)], accuracy).alias(f"_grid{i}"),
         ]
-    per_group = hits.groupBy(*by).agg(*aggs)
-    ok = F.lit(True)
-    qs = []
-    for t in range(k):
-        lo, hi, frac = F.col(f"_lo{t}"), F.col(f"_hi{t}"), F.col(f"_f{t}")
-        qs.append((lo + frac * (hi - lo)).alias(f"q{t}"))
-        ok = ok & lo.isNotNull() & hi.isNotNull()
-    out = per_group.select(
-        *by, "n", *qs, *[F.col(f"_x_{name}").alias(name) for name in extra], ok.alias("_ok")
+        held, grid = F.col(f"_inside{i}"), F.col(f"_grid{i}")
+        first, second = (F.col(f"_{which}{i}") - F.col(f"_below{i}") for which in ("first", "second"))
+        down = F.floor(F.try_divide(first * steps, held)).cast("int") - 1
+        up = F.ceil(F.try_divide((second + 1) * steps, held)).cast("int") + 1
+        few = held < 10 * steps
+        out += [
+            F.when(few | (first < 0), lo).when(first >= held, hi).when(down < 0, lo).otherwise(F.get(grid, down)).alias(f"_lo{i}"),
+            F.when(few | (second >= held), hi).when(second < 0, lo).when(up > steps, hi).otherwise(F.get(grid, up)).alias(f"_hi{i}"),
+            f"_first{i}",
+            f"_second{i}",
+        ]
+    kept = [f.name for f in targets.fields]
+    summary = targets.beside(base).groupBy(*by, *kept).agg(*aggs)
+    return summary.select(*by, "_n", *[f"_x_{name}" for name in extra], *out)
+
+
+def _ranked(base: DataFrame, targets: _Targets, by: list[str], probs: list[float], extra: dict) -> DataFrame:
+    """The order statistics of every group, read off the ranks of the values inside its brackets."""
+    v = F.col("_v")
+    ends = [(F.col(f"_lo{i}"), F.col(f"_hi{i}")) for i in range(len(probs))]
+    inside = F.lit(False)
+    for lo, hi in ends:
+        inside = inside | v.between(lo, hi)
+    following = F.array_min(F.array(*[F.when(lo > v, lo) for lo, _ in ends]))
+    placed = targets.beside(base).select(
+        *by, F.when(inside, v).otherwise(following).alias("_at"), inside.alias("_is_value")
     )
-    return out
+    counts = placed.where(F.col("_at").isNotNull()).groupBy(*by, "_at", "_is_value").agg(F.count(F.lit(1)).alias("_c"))
+    so_far = (
+        Window.partitionBy(*(by or [F.lit(0)]))
+        .orderBy("_at", "_is_value")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranks = counts.withColumn("_end", F.sum("_c").over(so_far)).where("_is_value")
+    aggs = [F.max("_n").alias("n")] + [F.max(f"_x_{name}").alias(name) for name in extra]
+    quantiles, ok = [], F.lit(True)
+    for i, p in enumerate(probs):
+        for which in ("first", "second"):
+            rank = F.col(f"_{which}{i}")
+            hit = (rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c"))
+            aggs.append(F.max(F.when(hit, F.col("_at"))).alias(f"_{which}_value{i}"))
+        low, high = F.col(f"_first_value{i}"), F.col(f"_second_value{i}")
+        place = F.lit(p) * (F.col("n") - 1)
+        quantiles.append((low + (place - F.floor(place)) * (high - low)).alias(f"q{i}"))
+        ok = ok & low.isNotNull() & high.isNotNull()
+    found = targets.beside(ranks).groupBy(*by).agg(*aggs)
+    return found.select(*by, "n", *quantiles, *list(extra), ok.alias("_ok"))

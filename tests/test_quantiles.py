@@ -3,7 +3,9 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from sheetlens.operators import quantiles
 from sheetlens.operators.quantiles import exact_quantiles
 
 
@@ -42,3 +44,33 @@ def test_independent_of_partitioning(spark, values, parts):
     r = exact_quantiles(df, "v", [0.1, 0.5, 0.9]).first()
     for i, p in enumerate([0.1, 0.5, 0.9]):
         assert r[f"q{i}"] == pytest.approx(np.percentile(values, p * 100))
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_large_groups_are_narrowed_before_ranking(spark, monkeypatch, by):
+    rng = np.random.default_rng(3)
+    v = np.round(rng.normal(0, 100, 60_000), 3)
+    v[:20_000] = 12.5  # a third of the rows share one value, next to the median
+    g = np.where(np.arange(60_000) % 50 == 0, "small", "large")
+    df = spark.createDataFrame(pd.DataFrame({"g": g, "v": v})).repartition(4)
+    passes, ranked = [], []
+    narrowed, ranked_once = quantiles._narrowed, quantiles._ranked
+
+    def count_pass(*args):
+        passes.append(1)
+        return narrowed(*args)
+
+    def count_ranked(base, targets, *args):
+        within = " OR ".join(f"_v BETWEEN _lo{i} AND _hi{i}" for i in range(3))
+        held = targets.beside(base).where(within)
+        ranked.append(held.groupBy(*by).agg(F.count_distinct("_v").alias("n")).agg(F.max("n")).first()[0])
+        return ranked_once(base, targets, *args)
+
+    monkeypatch.setattr(quantiles, "_narrowed", count_pass)
+    monkeypatch.setattr(quantiles, "_ranked", count_ranked)
+    probs = [0.25, 0.5, 0.9]
+    got = exact_quantiles(df, "v", probs, by=by, accuracy=200, max_ranked=1000).collect()
+    assert len(passes) == 2 and len(ranked) == 1 and ranked[0] <= 1000
+    for r in got:
+        x = v[g == r["g"]] if by else v
+        assert [r["q0"], r["q1"], r["q2"]] == pytest.approx(list(np.percentile(x, [25, 50, 90])), rel=1e-12)
