@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import charts, cleaning, columns, correlation, paging, profile
+from ..operators import charts, cleaning, columns, correlation, paging, profile, repairs
 from ..session import scratch_path
 from ..sources import csv as csv_source
 from .tables import load
@@ -84,6 +84,11 @@ def clean_then_describe_listings(spark: SparkSession, tables_dir: str) -> DataFr
     return profile.describe_numeric(clean_listings(spark, tables_dir), "price")
 
 
+def compare_repairs_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What dropping or filling the gaps of each column would do to the numbers in listings."""
+    return repairs.compare_repairs(listings(spark, tables_dir))
+
+
 def select_numeric_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return columns.select_numeric(listings(spark, tables_dir))
 
