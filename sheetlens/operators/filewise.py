@@ -10,6 +10,7 @@ large file is spread over many tasks like any other group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -183,26 +184,46 @@ def corr_view(typed: DataFrame, types: DataFrame) -> DataFrame:
     return cells.select("file_id", "col_a", "col_b", r.alias("corr"), corr_band(r).alias("band"))
 
 
-def handle_missing_files(cells: DataFrame, types: DataFrame, plans: DataFrame) -> DataFrame:
-    """Apply a cleaning plan per file to the cell table; returns cleaned cells.
+@dataclass
+class Repairs:
+    """One cleaning plan per file, worked out but not yet applied.
+
+    ``marked`` holds the data cells with ``_fd``, the position of the first column whose drop
+    removes their row; ``plan`` what to do about each column that misses cells (``strategy`` is
+    drop, mean, median or none); ``stats`` the value that fills a column.
+    """
+
+    cells: DataFrame
+    marked: DataFrame
+    plan: DataFrame
+    stats: DataFrame
+
+
+def plan_repairs(cells: DataFrame, types: DataFrame, plans: DataFrame) -> Repairs:
+    """Work out a cleaning plan per file over the cell table.
 
     ``plans`` holds ``file_id, column_name, strategy``. The rules are those of
     :func:`sheetlens.operators.cleaning.handle_missing`, applied to every file
     at once: columns with gaps in table order, drops affecting only later
     statistics, means and medians of long or double columns over the rows
-    kept by earlier drops, fills written as decimal text.
+    kept by earlier drops.
     """
     data = data_cells(cells)
-    gaps = data.groupBy("file_id", "position").agg(F.count_if(F.col("value").isNull()).alias("_gaps"))
+    gaps = data.groupBy("file_id", "position").agg(F.count_if(F.col("value").isNull()).alias("missing"))
+    known = F.when(
+        (F.col("strategy") == "drop")
+        | (F.col("strategy").isin("mean", "median") & F.col("data_type").isin(*NUMERIC_TYPES)),
+        F.col("strategy"),
+    )
     plan = (
-        plans.join(types.select("file_id", "position", "column_name", "data_type"), on=["file_id", "column_name"])
-        .join(gaps.where(F.col("_gaps") > 0), on=["file_id", "position"])
-        .select("file_id", "position", "strategy", "data_type")
+        types.select("file_id", "position", "column_name", "data_type")
+        .join(gaps.where(F.col("missing") > 0), on=["file_id", "position"])
+        .join(plans, on=["file_id", "column_name"], how="left")
+        .select("file_id", "position", "column_name", "missing", F.coalesce(known, F.lit("none")).alias("strategy"))
     )
+    plan = materialize(plan, "repair-plan")
     drops = plan.where(F.col("strategy") == "drop").select("file_id", "position")
-    fills = plan.where(F.col("strategy").isin("mean", "median") & F.col("data_type").isin(*NUMERIC_TYPES)).select(
-        "file_id", "position", "strategy"
-    )
+    fills = plan.where(F.col("strategy").isin("mean", "median")).select("file_id", "position", "strategy")
     first_drop = (
         data.where(F.col("value").isNull())
         .join(drops, on=["file_id", "position"], how="left_semi")
@@ -216,7 +237,45 @@ def handle_missing_files(cells: DataFrame, types: DataFrame, plans: DataFrame) -
     means = candidates.where(F.col("strategy") == "mean").groupBy("file_id", "position").agg(F.avg("_v").alias("_stat"))
     medians = exact_quantiles(candidates.where(F.col("strategy") == "median"), "_v", [0.5], by=["file_id", "position"])
     stats = means.unionByName(medians.select("file_id", "position", F.col("q0").alias("_stat")))
-    kept = join_per_group(marked.where(F.col("_fd").isNull()), materialize(stats, "fill-stats"), on=["file_id", "position"], how="left")
+    return Repairs(cells, marked, plan, materialize(stats, "fill-stats"))
+
+
+EFFECTS_SCHEMA = """file_id long, position int, column_name string, missing long, action string,
+    rows_removed long, cells_filled long, fill_value double"""
+
+
+def repair_effects(repairs: Repairs) -> DataFrame:
+    """What a plan does to each column with gaps; see ``EFFECTS_SCHEMA`` for the columns.
+
+    ``rows_removed`` counts the rows that this column's drop removes, without those that an
+    earlier one took. ``cells_filled`` counts gaps that get a value, also in rows that a later
+    drop removes.
+    """
+    gaps = repairs.marked.where(F.col("value").isNull()).join(
+        repairs.stats.withColumnRenamed("_stat", "fill_value"), on=["file_id", "position"], how="left"
+    )
+    there = F.col("_fd").isNull() | (F.col("_fd") > F.col("position"))
+    done = gaps.groupBy("file_id", "position").agg(
+        F.count_if(F.col("_fd") == F.col("position")).alias("rows_removed"),
+        F.count_if(there & F.col("fill_value").isNotNull()).alias("cells_filled"),
+        F.max("fill_value").alias("fill_value"),
+    )
+    return repairs.plan.join(done, on=["file_id", "position"]).select(
+        "file_id",
+        "position",
+        "column_name",
+        "missing",
+        F.col("strategy").alias("action"),
+        "rows_removed",
+        "cells_filled",
+        F.when(F.col("cells_filled") > 0, F.col("fill_value")).alias("fill_value"),
+    )
+
+
+def apply_repairs(repairs: Repairs) -> DataFrame:
+    """The cell table after a plan: rows dropped, gaps filled with decimal text."""
+    cells = repairs.cells
+    kept = join_per_group(repairs.marked.where(F.col("_fd").isNull()), repairs.stats, on=["file_id", "position"], how="left")
     filled = F.col("value").isNull() & F.col("_stat").isNotNull()
     cleaned = kept.select(
         "file_id",

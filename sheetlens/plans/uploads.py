@@ -7,11 +7,11 @@ report per file what the browse, profile and chart views show.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import filewise
-from ..session import materialize, scratch_path
+from ..operators import filewise, forms
+from ..session import scratch_path
 from ..sources import files as file_io
 from ..sources import landing
 from ..sources import uploads as up
@@ -157,61 +157,26 @@ def combine_uploads_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.write_combined(upload_cells(spark, tables_dir), scratch_path(spark, "combined-uploads"))
 
 
-STRATEGY_FIELD = "strategy_"
-
-
-def request_plans(requests: DataFrame) -> DataFrame:
-    """Per request: ``file_id, request_id, requested_at, column_name, strategy``.
-
-    Fields named ``strategy_<column>`` carry the strategy; when a name repeats,
-    its first field wins. Values are kept exactly (case and spaces matter).
-    """
-    fields = requests.select("file_id", "request_id", "requested_at", F.posexplode("fields").alias("_pos", "_f"))
-    named = fields.where(F.col("_f.name").startswith(STRATEGY_FIELD)).select(
-        "file_id",
-        "request_id",
-        "requested_at",
-        "_pos",
-        F.substring(F.col("_f.name"), len(STRATEGY_FIELD) + 1, 1 << 30).alias("column_name"),
-        F.col("_f.value").alias("strategy"),
-    )
-    return named.groupBy("file_id", "request_id", "requested_at", "column_name").agg(
-        F.min_by("strategy", "_pos").alias("strategy")
-    )
-
-
 def replay(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Apply every cleaning form, in time order, to the upload it targets.
 
-    Requests are replayed in rounds: round r applies each file's r-th request (by
-    ``requested_at``, then ``request_id``), writes the cleaned files in their own format,
-    and parses them again for the next round, as a rewrite followed by a fresh read would.
-    A file takes part until its last request. Landing files are never touched; the final
-    files are written to a new folder. Returns ``file_id, n_requests`` and the final
-    ``file_id, file_name, body`` of the loaded files targeted at least once.
+    Landing files are never touched; the final files are written to a new folder. Returns
+    ``file_id, n_requests`` and the final ``file_id, file_name, body`` of the loaded files
+    targeted at least once.
     """
-    ups = uploads(spark, tables_dir)
     requests = load(spark, tables_dir, "cleaning_requests")
-    cells = up.read_sheets(ups.join(requests.select("file_id").distinct(), on="file_id", how="left_semi"))
-    reqs = requests.join(filewise.loaded(cells).select("file_id"), on="file_id", how="left_semi")
-    order = Window.partitionBy("file_id").orderBy("requested_at", "request_id")
-    reqs = materialize(reqs.withColumn("_seq", F.row_number().over(order)), "replay-requests")
-    counts = reqs.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_requests"))
-    plans = request_plans(reqs.drop("_seq")).join(reqs.select("request_id", "_seq"), on="request_id")
-    waiting = ups.join(counts, on="file_id").select("file_id", "file_name", "body", "n_requests")
-    done = waiting.limit(0)
-    for r in range(1, (counts.agg(F.max("n_requests")).first()[0] or 0) + 1):
-        cells = up.read_sheets(waiting)
-        round_plans = plans.where(F.col("_seq") == r).select("file_id", "column_name", "strategy")
-        cleaned = filewise.handle_missing_files(cells, up.infer_types(cells), round_plans)
-        rewritten = materialize(up.write_sheets(cleaned).join(counts, on="file_id"), f"replay-round-{r}")
-        done = done.unionByName(rewritten.where(F.col("n_requests") == r))
-        waiting = rewritten.where(F.col("n_requests") > r)
-    done = done.drop("n_requests")
+    counts, done, _ = forms.replay_forms(uploads(spark, tables_dir), requests)
     file_io.write_bodies(done, scratch_path(spark, "cleaned-files"))
     return counts, done
 
 
+def audit_cleaning_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every submitted form did to each column with gaps: rows removed, cells filled and the value written."""
+    requests = load(spark, tables_dir, "cleaning_requests")
+    _, _, effects = forms.replay_forms(uploads(spark, tables_dir), requests, log=True)
+    return effects.select("request_id", *[name for name in effects.columns if name != "request_id"])
+
+
 def replay_cleaning_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shape of every file after all its cleaning forms: ``file_id, n_requests, n_rows, n_cols, n_missing``."""
     counts, files = replay(spark, tables_dir)

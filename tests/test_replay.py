@@ -32,19 +32,31 @@ def numeric(fmt, values, kinds):
     return all(FLOAT.fullmatch(v) for v, _ in present)
 
 
-def clean(fmt, names, rows, kinds, plan):
-    gaps = [i for i in range(len(names)) if any(r[i] is None for r in rows)]
-    for i in gaps:
-        strategy = plan.get(names[i])
+def clean(fmt, names, rows, kinds, plan, log):
+    """Repair the rows in place, column by column; ``log`` gets one entry per column with gaps."""
+    gaps = {i: n for i in range(len(names)) if (n := sum(r[i] is None for r in rows))}
+    asked = {
+        i: plan.get(names[i])
+        if plan.get(names[i]) == "drop"
+        or plan.get(names[i]) in ("mean", "median")
+        and numeric(fmt, [r[i] for r in rows], [k[i] for k in kinds])
+        else "none"
+        for i in gaps
+    }
+    for i, missing in gaps.items():
+        strategy = asked[i]
         col = [r[i] for r in rows]
+        entry = log[i] = [names[i], missing, strategy, 0, 0, None]
         if strategy == "drop":
             keep = [j for j, v in enumerate(col) if v is not None]
+            entry[3] = len(rows) - len(keep)
             rows = [rows[j] for j in keep]
             kinds = [kinds[j] for j in keep]
-        elif strategy in ("mean", "median") and numeric(fmt, col, [k[i] for k in kinds]):
+        elif strategy in ("mean", "median"):
             values = [float(v) for v in col if v is not None]
-            if values:
+            if values and len(values) < len(col):
                 stat = statistics.fmean(values) if strategy == "mean" else statistics.median(values)
+                entry[4:] = [len(col) - len(values), stat]
                 for r, k in zip(rows, kinds):
                     if r[i] is None:
                         r[i], k[i] = repr(stat), "n"
@@ -68,7 +80,7 @@ def brute_force(tables_dir):
             continue
         if sheetfile.admission(u["file_name"], len(u["body"])) is None:
             files[u["file_id"]] = (u["file_name"], u["body"])
-    counts = {}
+    counts, effects = {}, {}
     for req in sorted(requests, key=lambda r: (r["requested_at"], r["request_id"])):
         fid = req["file_id"]
         if fid not in files:
@@ -80,7 +92,9 @@ def brute_force(tables_dir):
                 plan[f["name"][9:]] = f["value"]
         name, body = files[fid]
         fmt, names, rows, kinds = read(name, body)
-        rows, kinds = clean(fmt, names, rows, kinds, plan)
+        log = {}
+        rows, kinds = clean(fmt, names, rows, kinds, plan, log)
+        effects.update({(req["request_id"], i): [fid, *entry] for i, entry in log.items()})
         files[fid] = (name, write(fmt, names, rows, kinds))
     out, cells = {}, {}
     for fid, n in counts.items():
@@ -93,11 +107,11 @@ def brute_force(tables_dir):
             for r, v in enumerate(column, start=1):
                 text = None if number or v is None else v.lower() if boolean else v
                 cells[fid, r, i] = (name, text, float(v) if number and v is not None else None)
-    return out, cells
+    return out, cells, effects
 
 
 def test_replay_matches_column_by_column(spark, sf001):
-    shapes, cells = brute_force(sf001)
+    shapes, cells, _ = brute_force(sf001)
     got = {
         r["file_id"]: (r["n_requests"], r["n_rows"], r["n_cols"], r["n_missing"])
         for r in upload_jobs.replay_cleaning_requests(spark, sf001).collect()
@@ -107,3 +121,14 @@ def test_replay_matches_column_by_column(spark, sf001):
     assert found.keys() == cells.keys()
     for key, (name, text, number) in cells.items():
         assert found[key][:2] == (name, text) and found[key][2] == (None if number is None else pytest.approx(number, rel=1e-12))
+
+
+def test_log_of_every_form(spark, sf001):
+    _, _, effects = brute_force(sf001)
+    rows = upload_jobs.audit_cleaning_requests(spark, sf001).collect()
+    assert len(rows) == len(effects)
+    for r in rows:
+        *exact, value = effects[r["request_id"], r["position"]]
+        found = [r[c] for c in ("file_id", "column_name", "missing", "action", "rows_removed", "cells_filled")]
+        assert found == exact
+        assert r["fill_value"] == (None if value is None else pytest.approx(value, rel=1e-12))
