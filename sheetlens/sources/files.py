@@ -82,6 +82,26 @@ def write_bodies(files: DataFrame, folder: str, manifest: str | None = None) ->
     return spark.read.parquet(manifest_path)
 
 
+def read_bodies(manifest: DataFrame) -> DataFrame:
+    """The files that a manifest lists, read inside tasks: ``file_id, file_name, body``.
+
+    The listed files are spread over the tasks first, since a manifest is far smaller than
+    its files.
+    """
+
+    def read(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            for fid, name, path in zip(pdf["file_id"], pdf["file_name"], pdf["path"]):
+                fs_, place = filesystem(path)
+                with fs_.open_input_stream(place) as file:
+                    yield pd.DataFrame({"file_id": [fid], "file_name": [name], "body": [file.read()]})
+
+    listed = manifest.select("file_id", "file_name", "path").repartition("file_id")
+    return listed.mapInPandas(read, "file_id long, file_name string, body binary")
+
+
 def zero_length_files(folder: str) -> list[str]:
     """Paths (as Spark's file sources write them) of the empty files under ``folder``.
 

@@ -1,6 +1,11 @@
 """Ingesting a landing folder as a stream of newly arrived files.
 
-The file source's log in the checkpoint folder records which files each
+The stream follows either a manifest, to which writers add each file once it
+is complete (:func:`ingest_finished`), or the folder itself (:func:`ingest_stream`).
+The folder shows a file as soon as it exists, so there writers must move
+finished files into place: one that is still empty counts as an empty file.
+
+The source's log in the checkpoint folder records what each
 micro-batch took, so a stopped job resumes with exactly the files it has not
 yet ingested: none is read twice and none is skipped. Each micro-batch
 parses its files, appends their cells to the ``rows`` table and their
@@ -16,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.files import BINARY_FILE_SCHEMA, empty_files_frame, zero_length_files, original_name
+from ..sources.files import BINARY_FILE_SCHEMA, empty_files_frame, original_name, read_bodies, zero_length_files
 from ..sources.landing import ingest_report
 from ..sources.uploads import data_cells, read_sheets
 
@@ -61,13 +66,48 @@ def ingest_stream(
             original_name(path).alias("file_name"),
             F.col("content").alias("body"),
         )
-        cells = read_sheets(files)
-        data_cells(cells).select("file_id", "row_no", "position", "column_name", "value").write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/rows/epoch={epoch:012d}")
-        ingest_report(cells).write.mode("overwrite").parquet(f"{out_dir}/report/epoch={epoch:012d}")
+        _ingest(files, out_dir, epoch)
+
+    return _start(arrivals, ingest_batch, checkpoint, available_now)
+
+
+def ingest_finished(
+    spark: SparkSession, manifest: str, out_dir: str, checkpoint: str, available_now: bool = True, parts_per_batch: int = 100
+) -> StreamingQuery:
+    """Start ingesting the files that a manifest lists into ``out_dir``.
+
+    ``manifest`` is a folder (or a pattern of folders) of Parquet files with ``file_id,
+    file_name, path``, as :func:`sheetlens.sources.files.write_bodies` writes them after the
+    files themselves. The landing folder is never listed, and empty files are reported like
+    any other. A file listed again is left as it was first ingested.
+    """
+    out_dir = out_dir.rstrip("/")
+    arrivals = (
+        spark.readStream.schema("file_id long, file_name string, path string")
+        .option("maxFilesPerTrigger", parts_per_batch)
+        .parquet(manifest)
+    )
+
+    def ingest_batch(batch: DataFrame, epoch: int) -> None:
+        new = batch.dropDuplicates(["file_id"])
+        earlier = _reported_before(spark, out_dir, epoch)
+        if earlier is not None:
+            new = new.join(earlier, on=new["file_id"] == earlier["_id"], how="left_anti")
+        _ingest(read_bodies(new), out_dir, epoch)
+
+    return _start(arrivals, ingest_batch, checkpoint, available_now)
+
+
+def _ingest(files: DataFrame, out_dir: str, epoch: int) -> None:
+    """Append the rows and the status of one batch of files, replacing what an earlier try of it wrote."""
+    cells = read_sheets(files)
+    rows = data_cells(cells).select("file_id", "row_no", "position", "column_name", "value")
+    rows.write.mode("overwrite").parquet(f"{out_dir}/rows/epoch={epoch:012d}")
+    ingest_report(cells).write.mode("overwrite").parquet(f"{out_dir}/report/epoch={epoch:012d}")
+
 
-    writer = arrivals.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)
+def _start(arrivals: DataFrame, batch_job: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = arrivals.writeStream.foreachBatch(batch_job).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
