@@ -118,6 +118,12 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return cleaned.select("doc_id", "text", "n_lines", "n_lines_removed")
 
 
+def removed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that earlier ones hold, and the numbers of the lines it lost."""
+    cleaned = lines.remove_repeated_lines(load(spark, tables_dir, "documents"), numbers=True)
+    return cleaned.select("doc_id", "text", "n_lines", lines.NUMBERS)
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and place of every document, in 16 shards of equal row counts."""
     text = F.coalesce("text", F.lit(""))

@@ -23,6 +23,7 @@ from sheetlens.session import materialize
 # Shorter blocks are left alone: headings and short sentences recur by chance.
 MIN_BLOCK_WORDS = 10
 ADDED = ("n_lines", "n_lines_removed")
+NUMBERS = "removed_lines"
 
 
 def shortest_passages(words: Sequence[int], min_words: int = MIN_BLOCK_WORDS) -> list[tuple[int, int]]:
@@ -71,7 +72,7 @@ def _passages(min_words: int):
 
 
 def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    kept, sizes, counts = [], [], []
+    kept, sizes, counts, numbers = [], [], [], []
     for text, gone in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
         lines = text.split("\n") if text is not None else []
         filled = [i for i, line in enumerate(lines) if line.strip(" \t\r\v\f")]
@@ -79,16 +80,21 @@ def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
         kept.append("\n".join(line for i, line in enumerate(lines) if i not in out) if out else text)
         sizes.append(len(filled))
         counts.append(len(out))
+        numbers.append([i + 1 for i in sorted(out)])
     return pa.StructArray.from_arrays(
-        [pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())], names=["text", *ADDED]
+        [pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(numbers, pa.list_(pa.int32()))],
+        names=["text", *ADDED, NUMBERS],
     )
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_block_words: int = MIN_BLOCK_WORDS, numbers: bool = False
+) -> DataFrame:
     """Delete line blocks that an earlier document holds too.
 
     The text column comes back without them, and ``n_lines`` (lines that were not
-    blank) and ``n_lines_removed`` are added; other columns stay. Lines are
+    blank) and ``n_lines_removed`` are added; other columns stay. With ``numbers``,
+    ``removed_lines`` lists the deleted lines by their number in the text, from 1. Lines are
     compared by their words, whatever white space parts them; a block is deleted
     if it holds at least ``min_block_words`` words. Null and blank texts stay as
     they are. Rows of one id are one document: they never lose lines to each
@@ -109,7 +115,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     # The table's own columns stay in a struct, where their names can clash with none of these.
     held = docs.select(F.struct("*").alias("row"), col(id_col).cast("long").alias("doc"), own.alias("text_key"))
-    without = F.arrow_udf(_without, "text string, n_lines long, n_lines_removed long")
+    without = F.arrow_udf(_without, "text string, n_lines long, n_lines_removed long, removed_lines array<int>")
+    added = (*ADDED, NUMBERS) if numbers else ADDED
     found = held.join(gone, ["doc", "text_key"], "left").select("row", without(F.col("row")[text_col], F.col("_gone")).alias("found"))
-    kept = [(F.col("found.text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c.lower() not in ADDED]
-    return found.select(*kept, *[F.col("found")[c].alias(c) for c in ADDED])
+    kept = [(F.col("found.text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c.lower() not in added]
+    return found.select(*kept, *[F.col("found")[c].alias(c) for c in added])

@@ -175,6 +175,18 @@ def test_repeated_passage_of_short_lines_known_one_by_one(spark):
     assert got == dict(rows[:13]) | {i: f"guest {i}\nbill {i}" for i in (51, 52)}
 
 
+def test_numbers_of_removed_lines(spark):
+    block = "one two three four five six\n \t\nseven eight nine ten eleven"
+    rows = [(1, block), (2, f"\nown\n{block}\n\nend"), (3, "own"), (4, None)]
+    docs = _documents(spark, rows).selectExpr("*", "'x' as removed_lines")
+    got = lines.remove_repeated_lines(docs, numbers=True)
+    assert {r["doc_id"]: r["removed_lines"] for r in got.collect()} == {1: [], 2: [3, 5], 3: [], 4: []}
+    texts = dict(rows)
+    for r in got.where("text is not null").collect():  # the numbers lead from each text to its cleaned form
+        held = texts[r["doc_id"]].split("\n")
+        assert r["text"] == "\n".join(line for i, line in enumerate(held, 1) if i not in r["removed_lines"])
+
+
 def test_repeated_lines_with_clashing_columns(spark):
     block = "\n".join(f"a line of five words {i}" for i in range(4))
     docs = _documents(spark, [(1, block), (2, f"own\n{block}")]).selectExpr("*", "'x' as doc", "'y' as text_key", "'z' as _gone", "'r' as row", "'f' as found", "0 as N_Lines")
