@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetlens.functions.columns import col
-from sheetlens.llm.frames import release_memory, slices
+from sheetlens.functions.memory import release_memory
+from sheetlens.llm.frames import slices
 from sheetlens.llm.pair_merging import PairTable, TokenCache, TokenLists, batches, ragged
 
 # Cuts a text into contractions, words, numbers, other signs and white space.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -36,14 +35,3 @@ def slices(batch: pa.RecordBatch, column: int = 0, max_bytes: int = 1 << 21) ->
     starts = np.flatnonzero(np.diff(of_slice, prepend=-1)).tolist()
     for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=False):
         yield batch.slice(start, stop - start)
-
-
-def release_memory() -> None:
-    """Give freed memory back to the system at the end of a task.
-
-    Python workers wait for further tasks, and would keep what the largest one took.
-    """
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim is not None:  # not every system has it
-        trim(0)

@@ -24,8 +24,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetlens.functions.memory import release_memory
 from sheetlens.llm.components import connected_components, merge_components
-from sheetlens.llm.frames import release_memory
 from sheetlens.llm.shingles import WordHashes, mix, shingle_set
 from sheetlens.operators.common import join_per_group
 from sheetlens.session import materialize
