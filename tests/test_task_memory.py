@@ -15,3 +15,8 @@ def largest_and_all(mode):
 def test_parsed_cells_leave_in_small_batches():
     largest, cells = largest_and_all("sheets")
     assert largest <= 100_000 and cells == 120_004
+
+
+def test_escaped_cells_leave_in_small_batches():
+    largest, cells = largest_and_all("escaped")
+    assert largest <= 100_000 and cells == 120_004
