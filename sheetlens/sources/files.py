@@ -7,9 +7,19 @@ Writes are idempotent: a retried task rewrites the same path.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.memory import release_memory
+
+# The most files that one task reads, and how much of them it hands to Spark at a time.
+FILES_PER_TASK = 2_000
+BYTES_AT_ONCE = 8 << 20
+
 
 def filesystem(uri: str):
     """The pyarrow filesystem and in-filesystem path of ``uri``."""
@@ -35,6 +45,11 @@ def safe_name(name: str) -> str:
     return name if name[0] not in "_." else f"%{ord(name[0]):02X}{name[1:]}"
 
 
+def plain_path(path: Column) -> Column:
+    """A path as it is written in the file system; Spark reports it with percent codes."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def original_name(path: Column) -> Column:
     """The file name at the end of a path that :func:`safe_name` made."""
     name = F.element_at(F.split(path, "/"), -1)
@@ -52,29 +67,21 @@ def write_bodies(files: DataFrame, folder: str, manifest: str | None = None) ->
     spark = files.sparkSession
     folder = folder.rstrip("/")
 
-    def write(batches):
-        import pandas as pd
-
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs_, base = filesystem(folder)
-        for pdf in batches:
-            paths = []
-            for fid, name, body in zip(pdf["file_id"], pdf["file_name"], pdf["body"]):
-                d = f"{base}/{int(fid)}"
-                fs_.create_dir(d, recursive=True)
-                p = f"{d}/{safe_name(name)}"
-                with fs_.open_output_stream(p) as out:
-                    out.write(bytes(body))
-                paths.append(f"{folder}/{int(fid)}/{safe_name(name)}")
-            yield pd.DataFrame(
-                {
-                    "file_id": pdf["file_id"],
-                    "file_name": pdf["file_name"],
-                    "path": paths,
-                    "size_bytes": [len(b) for b in pdf["body"]],
-                }
-            )
-
-    written = files.select("file_id", "file_name", "body").mapInPandas(
+        for batch in batches:
+            ids, names, bodies = batch.columns
+            places = [f"{fid}/{safe_name(name)}" for fid, name in zip(ids.to_pylist(), names.to_pylist(), strict=True)]
+            for place, body in zip(places, bodies, strict=True):
+                fs_.create_dir(f"{base}/{place.partition('/')[0]}", recursive=True)
+                with fs_.open_output_stream(f"{base}/{place}") as out:
+                    out.write(body.as_buffer())
+            paths = pa.array([f"{folder}/{place}" for place in places], pa.string())
+            sizes = pa.compute.binary_length(bodies).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([ids, names, paths, sizes], ["file_id", "file_name", "path", "size_bytes"])
+        release_memory()
+
+    written = files.select("file_id", "file_name", "body").mapInArrow(
         write, "file_id long, file_name string, path string, size_bytes long"
     )
     manifest_path = manifest or f"{folder}_manifest"
@@ -88,18 +95,43 @@ def read_bodies(manifest: DataFrame) -> DataFrame:
     The listed files are spread over the tasks first, since a manifest is far smaller than
     its files.
     """
+    listed = _spread(manifest.select("file_id", "file_name", "path"))
+    return listed.mapInArrow(_read_listed, "file_id long, file_name string, path string, body binary").drop("path")
 
-    def read(batches):
-        import pandas as pd
 
-        for pdf in batches:
-            for fid, name, path in zip(pdf["file_id"], pdf["file_name"], pdf["path"]):
-                fs_, place = filesystem(path)
-                with fs_.open_input_stream(place) as file:
-                    yield pd.DataFrame({"file_id": [fid], "file_name": [name], "body": [file.read()]})
+def _spread(listed: DataFrame) -> DataFrame:
+    """A list of files dealt out to as many tasks as their number asks for.
 
-    listed = manifest.select("file_id", "file_name", "path").repartition("file_id")
-    return listed.mapInPandas(read, "file_id long, file_name string, body binary")
+    The number of tasks is given: Spark sizes them by the rows that it shuffles, and would
+    put a list of many large files into one.
+    """
+    tasks = max(listed.sparkSession.sparkContext.defaultParallelism, -(-listed.count() // FILES_PER_TASK))
+    return listed.repartition(tasks, "path")
+
+
+def _read_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The listed files with their bodies, about ``BYTES_AT_ONCE`` at a time."""
+    for batch in batches:
+        bodies, size, start = [], 0, 0
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            fs_, place = filesystem(path)
+            with fs_.open_input_stream(place) as file:
+                bodies.append(file.read())
+            size += len(bodies[-1])
+            if size >= BYTES_AT_ONCE or i == batch.num_rows - 1:
+                part = batch.slice(start, len(bodies))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(bodies, pa.binary())], [*part.schema.names, "body"])
+                bodies, size, start = [], 0, i + 1
+    release_memory()
+
+
+def _spark_path(folder: str, path: str) -> str:
+    """A path in the file system of ``folder``, as Spark's file sources write it."""
+    scheme = "file:"
+    if not folder.startswith("file:") and "://" in folder:
+        kind, rest = folder.split("://", 1)
+        scheme = f"{kind}://{rest.split('/', 1)[0]}"
+    return scheme + (path if path.startswith("/") else "/" + path)
 
 
 def zero_length_files(folder: str) -> list[str]:
@@ -112,11 +144,6 @@ def zero_length_files(folder: str) -> list[str]:
     from pyarrow import fs as pafs
 
     filesys, base = filesystem(folder)
-    if folder.startswith("file:") or "://" not in folder:
-        scheme = "file:"
-    else:
-        scheme_part, rest = folder.split("://", 1)
-        scheme = f"{scheme_part}://{rest.split('/', 1)[0]}"
     out = []
     for info in filesys.get_file_info(pafs.FileSelector(base, recursive=True)):
         if info.type != pafs.FileType.File or info.size != 0:
@@ -124,8 +151,7 @@ def zero_length_files(folder: str) -> list[str]:
         rel = info.path[len(base) :].lstrip("/")
         if any(part.startswith(("_", ".")) for part in rel.split("/")):
             continue
-        path = info.path if info.path.startswith("/") else "/" + info.path
-        out.append(f"{scheme}{path}")
+        out.append(_spark_path(folder, info.path))
     return sorted(out)
 
 
