@@ -8,6 +8,7 @@ Writes are idempotent: a retried task rewrites the same path.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.memory import release_memory
+from ..session import materialize
 
 # The most files that one task reads, and how much of them it hands to Spark at a time.
 FILES_PER_TASK = 2_000
@@ -166,15 +168,42 @@ def list_files(spark: SparkSession, folder: str, key=None) -> DataFrame:
     ``key`` maps the path column to a long file id; by default the id is a
     hash of the path. Like every Spark file source, names starting with ``_``
     or ``.`` are treated as hidden and skipped. Empty files are included.
+
+    One task lists the folder itself, and many list the folders in it and read the files.
     """
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    empty = zero_length_files(folder)
-    if empty:
-        raw = raw.unionByName(empty_files_frame(spark, empty))
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in (row for batch in batches for row in range(batch.num_rows)):
+            yield from _path_batches(_visible(folder, recursive=False))
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _path_batches(file for batch in batches for path in batch.column(0).to_pylist() for file in _visible(path, recursive=True))
+
+    top = materialize(spark.range(0, 1, 1, 1).mapInArrow(entries, "path string"), "folder-entries")
+    found = materialize(_spread(top).mapInArrow(files, "path string"), "folder-files")
+    raw = _spread(found).mapInArrow(_read_listed, "path string, body binary")
     path = F.col("path")
-    name = original_name(path)
     file_id = key(path) if key is not None else F.xxhash64(path)
-    return raw.select(file_id.alias("file_id"), name.alias("file_name"), path.alias("path"), F.col("content").alias("body"))
+    return raw.select(file_id.alias("file_id"), original_name(path).alias("file_name"), "path", "body")
+
+
+def _visible(path: str, recursive: bool) -> Iterator[str]:
+    """What lies in a folder without hidden names: its entries, or all files at any depth. A file is itself."""
+    from pyarrow import fs as pafs
+
+    filesys, base = filesystem(path)
+    if filesys.get_file_info(base).type == pafs.FileType.File:
+        yield path
+        return
+    for info in filesys.get_file_info(pafs.FileSelector(base, recursive=recursive)):
+        inner = info.path[len(base) :].lstrip("/")
+        if not any(part.startswith(("_", ".")) for part in inner.split("/")) and not (recursive and info.type == pafs.FileType.Directory):
+            yield _spark_path(path, info.path)
+
+
+def _path_batches(paths: Iterator[str]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(paths, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.string())], ["path"])
 
 
 # The schema of Spark's binaryFile source, needed to read it as a stream.
