@@ -22,7 +22,7 @@ from ..operators.columns import MAX_CATEGORIES
 from ..operators.paging import PAGE_SIZE, number_rows, page_of
 from ..session import materialize
 from .csv import decide_types
-from .files import filesystem
+from .files import filesystem, plain_path
 from .sheetfile import BAD_WORKBOOK, EMPTY_FILE, SheetError, SheetReader, header_names, present_cell, sheet_names
 
 NUMBERS = ("bigint", "double")
@@ -66,11 +66,6 @@ class OpenedSheet:
         return cells.select("row_no", page_of(F.col("row_no"), page_size).alias("page_no"), "position", "cell.*")
 
 
-def _plain_path(path: Column) -> Column:
-    """A path as it is written in the file system; Spark reports it with percent codes."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
 @dataclass(frozen=True)
 class _Layout:
     """Files with the same header."""
@@ -87,7 +82,7 @@ def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
     One pass over the lines. Only files with such cells are later read by one task each.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        "value", _plain_path(F.col("_metadata.file_path")).alias("file"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+        "value", plain_path(F.col("_metadata.file_path")).alias("file"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
     )
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     heads = lines.where(F.length(F.trim("value")) > 0).groupBy("file").agg(
@@ -132,7 +127,7 @@ def _text_rows(spark: SparkSession, path: str, layout: _Layout, only: bool, plac
     # Both shorter and longer rows count as broken; only the longer ones have a separator too many.
     unquoted = F.regexp_replace("broken", r'"([^"]|"")*"', "")
     too_long = F.coalesce(F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) >= width, F.lit(False))
-    file = _plain_path(F.col("_metadata.file_path"))
+    file = plain_path(F.col("_metadata.file_path"))
     fields = {place[name.lower()]: null_if_token(F.col(f"f{i}")) for i, name in enumerate(layout.names)}
     return raw.select(
         F.when(too_long, F.raise_error(F.concat(F.lit("a row has more fields than the header of "), file))).otherwise(file).alias("file"),
@@ -192,7 +187,7 @@ _SUMMARY = (
 def _workbook_paths(spark: SparkSession, path: str) -> DataFrame:
     """The ``.xlsx`` files under ``path``, without reading them."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
-    return found.select(_plain_path(F.col("path")).alias("file"))
+    return found.select(plain_path(F.col("path")).alias("file"))
 
 
 def _open_sheet(file: str) -> SheetReader:

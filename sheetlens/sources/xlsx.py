@@ -12,18 +12,22 @@ from __future__ import annotations
 import datetime as dt
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import islice
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import col, is_floating, is_temporal
+from ..functions.memory import release_memory
 from ..functions.tokens import null_if_token
 from ..session import materialize
 from . import sheetfile
 from .csv import _refuse_own_input
-from .files import filesystem
+from .files import filesystem, plain_path
 
 # Rows per sheet in the xlsx format, the header row included.
 SHEET_ROW_LIMIT = 1_048_576
@@ -187,6 +191,7 @@ def _workbook_writer(folder: str, names: list[str], kinds: list[str], rows_per_b
                     close_book()
         if state["zip"] is not None:
             close_book()
+        release_memory()
         if done:
             yield pd.DataFrame({"name": [p for p, _ in done], "attempt": attempt, "n_rows": [n for _, n in done]})
 
@@ -252,20 +257,27 @@ def sink_excel(df: DataFrame, path: str, rows_per_sheet: int = SHEET_ROW_LIMIT)
     return spark.read.parquet(listing)
 
 
-def _sheet_reader(names: list[str], tokens_missing: bool):
-    def read(batches):
-        import pandas as pd
+# Rows that a task turns into columns at a time.
+ROWS_AT_ONCE = 5_000
 
-        for pdf in batches:
-            for body in pdf["content"]:
-                header, rows = sheetfile.read_xlsx_bytes(bytes(body), tokens_missing)
-                index = {h: i for i, h in enumerate(header)}
-                cols = {n: [] for n in names}
-                for row in rows:
-                    for n in names:
-                        i = index.get(n)
-                        cols[n].append(row[i][0] if i is not None and i < len(row) else None)
-                yield pd.DataFrame(cols, columns=names, dtype=object)
+
+def _sheet_reader(names: list[str], tokens_missing: bool):
+    """Read workbooks row by row from their paths, so that memory does not grow with a sheet."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch.column(0).to_pylist()):
+            fs_, place = filesystem(path)
+            with fs_.open_input_file(place) as file:
+                rows = sheetfile.sheet_rows(file)
+                header, index, width = next(rows, {}), {}, 0
+                while some := list(islice(rows, ROWS_AT_ONCE)):
+                    reach = max([*header, *(i for cells in some for i in cells)], default=-1) + 1
+                    if reach > width:  # names do not depend on the columns after them
+                        width, index = reach, {name: i for i, name in enumerate(sheetfile.sheet_names(header, reach))}
+                    places = [index.get(name) for name in names]
+                    columns = [[sheetfile.present_cell(cells.get(i, (None, None)), tokens_missing)[0] for cells in some] for i in places]
+                    yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) for texts in columns], names)
+        release_memory()
 
     return read
 
@@ -281,14 +293,14 @@ def scan_excel(spark: SparkSession, path: str, schema: T.StructType | str, token
         schema = T.StructType.fromDDL(schema)
     names = [f.name for f in schema.fields]
     text_schema = ", ".join(f"`{n}` string" for n in names)
-    raw = (
+    books = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
         .load(path)
-        .select("content")
-        .mapInPandas(_sheet_reader(names, tokens_missing), text_schema)
+        .select(plain_path(F.col("path")).alias("path"))
     )
+    raw = books.mapInArrow(_sheet_reader(names, tokens_missing), text_schema)
     out = []
     for f in schema.fields:
         text = isinstance(f.dataType, T.StringType)

@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from sheetlens.sources import uploads
+from sheetlens.sources import uploads, xlsx
 
 
 def largest_and_all(mode):
@@ -20,3 +20,11 @@ def test_parsed_cells_leave_in_small_batches():
 def test_escaped_cells_leave_in_small_batches():
     largest, cells = largest_and_all("escaped")
     assert largest <= 100_000 and cells == 120_004
+
+
+def test_workbook_rows_leave_in_small_batches(workdir):
+    with open(f"{workdir}/a.xlsx", "wb") as file:
+        file.write(xlsx.workbook_bytes(["a", "b"], [[(str(i), "n"), ("NA", "s")] for i in range(12_000)]))
+    batches = list(xlsx._sheet_reader(["b", "a"], True)(iter([pa.RecordBatch.from_pydict({"path": [f"{workdir}/a.xlsx"]})])))
+    assert max(batch.num_rows for batch in batches) <= 5_000
+    assert [row for batch in batches for row in batch.to_pylist()] == [{"b": None, "a": str(i)} for i in range(12_000)]
