@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetlens.functions.columns import col
+from sheetlens.functions.memory import release_memory
+from sheetlens.llm.frames import slices
 from sheetlens.session import materialize
 
 # Shorter blocks are left alone: headings and short sentences recur by chance.
@@ -51,7 +53,7 @@ def shortest_passages(words: Sequence[int], min_words: int = MIN_BLOCK_WORDS) ->
 
 def _passages(min_words: int):
     def hashed(batches: Iterator) -> Iterator:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, batch.schema.get_field_index("text"))):
             docs, keys, passages, starts, ends = [], [], [], [], []
             for doc, key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 lines = [line for line in map(bytes.split, text.split(b"\n")) if line]
@@ -67,11 +69,20 @@ def _passages(min_words: int):
                 [pa.array(docs, pa.int64()), pa.array(keys, pa.int64()), pa.array(passages, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
                 ["doc", "text_key", "passage", "start", "end"],
             )
+        release_memory()
 
     return hashed
 
 
 def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """Texts without their removed lines, worked out for a few MB of them at a time."""
+    whole = pa.RecordBatch.from_arrays([texts, removed], ["text", "removed"])
+    parts = [_without_lines(*part.columns) for part in slices(whole)]
+    release_memory()
+    return pa.concat_arrays(parts or [_without_lines(texts, removed)])
+
+
+def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
     kept, sizes, counts, numbers = [], [], [], []
     for text, gone in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
         lines = text.split("\n") if text is not None else []
