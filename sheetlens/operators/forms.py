@@ -56,7 +56,8 @@ def replay_forms(files: DataFrame, requests: DataFrame, log: bool = False) -> tu
     waiting = files.join(counts, on="file_id")
     done, effects = waiting.limit(0), None
     for r in range(1, (counts.agg(F.max("n_requests")).first()[0] or 0) + 1):
-        cells = up.read_sheets(waiting)
+        if r > 1:  # the first round's files are parsed above
+            cells = up.read_sheets(waiting)
         round_plans = plans.where(F.col("_seq") == r).select("file_id", "column_name", "strategy")
         repairs = filewise.plan_repairs(cells, up.infer_types(cells), round_plans)
         rewritten = materialize(up.write_sheets(filewise.apply_repairs(repairs)).join(counts, on="file_id"), f"replay-round-{r}")

@@ -1,5 +1,6 @@
 """Replaying forms passes over the cells no more often than it must. All contents are made up."""
 
+from sheetlens.operators import forms
 from sheetlens.sources import uploads
 
 
@@ -11,3 +12,12 @@ def test_files_are_written_without_a_join(spark):
     written = uploads.write_sheets(uploads.read_sheets(sheet(spark)).repartition(3, "row_no"))
     assert "Join" not in written._jdf.queryExecution().optimizedPlan().toString()
     assert bytes(written.first()["body"]) == b"a,b\n1,x\n,y\n3,\n"
+
+
+def test_one_form_parses_its_file_once(spark, monkeypatch):
+    parsed, read = [], uploads.read_sheets
+    monkeypatch.setattr(uploads, "read_sheets", lambda files: parsed.append(1) or read(files))
+    form = "1L request_id, 1L file_id, timestamp'2024-01-01' requested_at, array(struct('strategy_a' name, 'drop' value)) fields"
+    counts, done, _ = forms.replay_forms(sheet(spark), spark.range(1).selectExpr(*form.split(", ", 3)))
+    assert len(parsed) == 1 and counts.first()["n_requests"] == 1
+    assert bytes(done.first()["body"]) == b"a,b\n1,x\n3,\n"
