@@ -189,12 +189,13 @@ class Repairs:
     """One cleaning plan per file, worked out but not yet applied.
 
     ``marked`` holds the data cells with ``_fd``, the position of the first column whose drop
-    removes their row; ``plan`` what to do about each column that misses cells (``strategy`` is
+    removes their row, and ``dropped`` those rows; ``plan`` what to do about each column that misses cells (``strategy`` is
     drop, mean, median or none); ``stats`` the value that fills a column.
     """
 
     cells: DataFrame
     marked: DataFrame
+    dropped: DataFrame
     plan: DataFrame
     stats: DataFrame
 
@@ -230,14 +231,16 @@ def plan_repairs(cells: DataFrame, types: DataFrame, plans: DataFrame) -> Repair
         .groupBy("file_id", "row_no")
         .agg(F.min("position").alias("_fd"))
     )
+    first_drop = materialize(first_drop, "dropped-rows")
     marked = data.join(first_drop, on=["file_id", "row_no"], how="left")
     candidates = join_per_group(marked, fills, on=["file_id", "position"]).where(
         F.col("value").isNotNull() & (F.col("_fd").isNull() | (F.col("_fd") > F.col("position")))
     ).select("file_id", "position", "strategy", F.col("value").try_cast("double").alias("_v"))
+    candidates = materialize(candidates, "fill-values")  # several passes read them
     means = candidates.where(F.col("strategy") == "mean").groupBy("file_id", "position").agg(F.avg("_v").alias("_stat"))
     medians = exact_quantiles(candidates.where(F.col("strategy") == "median"), "_v", [0.5], by=["file_id", "position"])
     stats = means.unionByName(medians.select("file_id", "position", F.col("q0").alias("_stat")))
-    return Repairs(cells, marked, plan, materialize(stats, "fill-stats"))
+    return Repairs(cells, marked, first_drop, plan, materialize(stats, "fill-stats"))
 
 
 EFFECTS_SCHEMA = """file_id long, position int, column_name string, missing long, action string,
@@ -286,8 +289,8 @@ def apply_repairs(repairs: Repairs) -> DataFrame:
         F.when(filled, F.lit("n")).otherwise(F.col("kind")).alias("kind"),
     )
     heads = cells.where(F.col("row_no") == 0)
-    n_rows = cleaned.groupBy("file_id").agg(F.countDistinct("row_no").alias("_n"))
-    heads = heads.join(n_rows, on="file_id", how="left").withColumn("n_rows", F.coalesce("_n", F.lit(0)).cast("long")).drop("_n")
+    gone = repairs.dropped.groupBy("file_id").agg(F.count(F.lit(1)).alias("_gone"))
+    heads = heads.join(gone, on="file_id", how="left").withColumn("n_rows", F.col("n_rows") - F.coalesce("_gone", F.lit(0))).drop("_gone")
     cols = heads.columns
     body = cleaned.select(
         "file_id",
