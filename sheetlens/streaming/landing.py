@@ -100,7 +100,7 @@ def ingest_finished(
 
 def _ingest(files: DataFrame, out_dir: str, epoch: int) -> None:
     """Append the rows and the status of one batch of files, replacing what an earlier try of it wrote."""
-    cells = read_sheets(files)
+    cells = read_sheets(files, deal_out=False)  # a file is read only once
     rows = data_cells(cells).select("file_id", "row_no", "position", "column_name", "value")
     rows.write.mode("overwrite").parquet(f"{out_dir}/rows/epoch={epoch:012d}")
     ingest_report(cells).write.mode("overwrite").parquet(f"{out_dir}/report/epoch={epoch:012d}")

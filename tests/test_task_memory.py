@@ -28,3 +28,11 @@ def test_workbook_rows_leave_in_small_batches(workdir):
     batches = list(xlsx._sheet_reader(["b", "a"], True)(iter([pa.RecordBatch.from_pydict({"path": [f"{workdir}/a.xlsx"]})])))
     assert max(batch.num_rows for batch in batches) <= 5_000
     assert [row for batch in batches for row in batch.to_pylist()] == [{"b": None, "a": str(i)} for i in range(12_000)]
+
+
+def test_files_of_one_partition_are_dealt_out_by_size(spark, monkeypatch):
+    monkeypatch.setattr(uploads, "BYTES_PER_TASK", 1_000)
+    files = spark.range(0, 200, 1, 1).selectExpr("id AS file_id", "'a.csv' AS file_name", "encode(repeat('a', 500), 'utf-8') AS body")
+    dealt = uploads._dealt_out(files)
+    assert dealt.rdd.getNumPartitions() == 100
+    assert sorted(row.file_id for row in dealt.collect()) == list(range(200))
