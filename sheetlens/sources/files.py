@@ -19,7 +19,7 @@ from ..functions.memory import release_memory
 from ..session import materialize
 
 # The most files that one task reads, and how much of them it hands to Spark at a time.
-FILES_PER_TASK = 2_000
+FILES_PER_TASK = 500
 BYTES_AT_ONCE = 8 << 20
 
 
@@ -168,8 +168,17 @@ def list_files(spark: SparkSession, folder: str, key=None) -> DataFrame:
     ``key`` maps the path column to a long file id; by default the id is a
     hash of the path. Like every Spark file source, names starting with ``_``
     or ``.`` are treated as hidden and skipped. Empty files are included.
+    """
+    raw = _spread(list_paths(spark, folder)).mapInArrow(_read_listed, "path string, body binary")
+    path = F.col("path")
+    file_id = key(path) if key is not None else F.xxhash64(path)
+    return raw.select(file_id.alias("file_id"), original_name(path).alias("file_name"), "path", "body")
+
 
-    One task lists the folder itself, and many list the folders in it and read the files.
+def list_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file under ``folder``, without reading any; see :func:`list_files`.
+
+    One task lists the folder itself, and many list the folders in it.
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,11 +189,7 @@ def list_files(spark: SparkSession, folder: str, key=None) -> DataFrame:
         yield from _path_batches(file for batch in batches for path in batch.column(0).to_pylist() for file in _visible(path, recursive=True))
 
     top = materialize(spark.range(0, 1, 1, 1).mapInArrow(entries, "path string"), "folder-entries")
-    found = materialize(_spread(top).mapInArrow(files, "path string"), "folder-files")
-    raw = _spread(found).mapInArrow(_read_listed, "path string, body binary")
-    path = F.col("path")
-    file_id = key(path) if key is not None else F.xxhash64(path)
-    return raw.select(file_id.alias("file_id"), original_name(path).alias("file_name"), "path", "body")
+    return materialize(_spread(top).mapInArrow(files, "path string"), "folder-files")
 
 
 def _visible(path: str, recursive: bool) -> Iterator[str]:

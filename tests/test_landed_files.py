@@ -21,3 +21,10 @@ def test_folder_is_not_walked_outside_tasks(spark, workdir, monkeypatch):
     monkeypatch.setattr(files, "zero_length_files", None)
     found = files.list_files(spark, f"{workdir}/in", key=lambda path: F.element_at(F.split(path, "/"), -2).cast("long"))
     assert {(r["file_id"], bytes(r["body"])) for r in found.collect()} == {(i, str(i).encode()) for i in range(40)}
+
+
+def test_paths_are_listed_without_reading_files(spark, workdir, monkeypatch):
+    land(spark, f"{workdir}/in")
+    monkeypatch.setattr(files, "_read_listed", None)
+    found = files.list_paths(spark, f"{workdir}/in")
+    assert found.columns == ["path"] and found.distinct().count() == 40
