@@ -1,8 +1,11 @@
 import math
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from sheetlens.operators import repairs
 from sheetlens.operators.repairs import compare_repairs
 from sheetlens.plans import listings
 from sheetlens.plans.tables import load
@@ -57,6 +60,29 @@ def test_tables_without_gaps_rows_or_numbers(spark):
     assert texts.count() == 0 and "median_before" in texts.columns
 
 
+def test_ranks_are_selected_with_few_counters(spark, monkeypatch):
+    # Few bins need several passes; ties, negative and infinite values must survive them.
+    monkeypatch.setattr(repairs, "MAX_COUNTERS", 64)
+    draw = np.random.default_rng(5)
+    values = np.concatenate([draw.normal(0, 1e6, 300).round(2), np.zeros(50), [-0.0, math.inf, -math.inf, 1e300]])
+    gap = draw.random(len(values)) < 0.3
+    table = spark.createDataFrame([(float(v), bool(g)) for v, g in zip(values, gap, strict=True)], "v double, g boolean")
+    ordered = {0: np.sort(values), 1: np.sort(values[~gap])}
+    wanted = {(dropped, 0, rank) for dropped, kept in ordered.items() for rank in (0, 1, len(kept) // 2, len(kept) - 1)}
+    found = repairs.select_ranks(table, 1, {0: (-math.inf, math.inf)}, wanted)
+    assert found == {w: ordered[w[0]][w[2]] for w in wanted}
+
+
+def test_tasks_hand_over_no_more_for_more_rows():
+    def handed_over(n):
+        batch = pa.record_batch([pa.array(np.arange(n, dtype=float)), pa.array(np.arange(n) % 3 == 0)], ["v0", "g0"])
+        ends = repairs._keys(np.array([0.0, n - 1.0])).tolist()
+        return [sum(b.num_rows for b in task(iter([batch]))) for task in (repairs._summaries(1), repairs._counted(1, 1, [(0, *ends)], 100))]
+
+    summaries, bins = handed_over(100_000)
+    assert summaries == handed_over(1_000)[0] == 2 and bins <= 100
+
+
 def test_listings(spark, sf001):
     pdf = load(spark, sf001, "listings").toPandas()
     numeric = ["listing_id", "price", "area_m2", "bedrooms", "bathrooms", "floors"]
