@@ -14,10 +14,11 @@ import codecs
 import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import compress, islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,33 +148,54 @@ class Encoder:
         self.added_ids = {content.encode(): i for content, i in vocabulary.added.items()}
 
     def _pieces(self, text: str) -> list[bytes]:
-        return [piece.encode(errors="replace") for piece in self.pieces.findall(text)]
-
-    def _keys(self, text: str) -> list:
-        """What to look up for a text: words between two spaces as text, other pieces as bytes."""
-        parts = self.added.split(text) if self.added and self.added.search(text) else [text]
-        keys = []
-        for i, part in enumerate(parts):
-            if i % 2:  # the separators that split() keeps
-                keys.append(part.encode())
-            elif self.crowded_space.search(part):
-                keys += self._pieces(part)
+        text = text.encode(errors="replace").decode()
+        return list(map(str.encode, self.pieces.findall(text)))
+
+    def _other_pieces(self, text: str) -> list[bytes]:
+        """The pieces of any text, with added tokens as pieces of their own."""
+        if not self.added or not self.added.search(text):
+            return self._pieces(text)
+        parts = self.added.split(text)  # which keeps the separators, at odd places
+        return [piece for i, part in enumerate(parts) for piece in ([part.encode()] if i % 2 else self._pieces(part))]
+
+    def _keys(self, texts: list[str]) -> tuple[list, np.ndarray, np.ndarray]:
+        """What to look up, the places there of all parts of the texts in order, and each text's number of parts.
+
+        Words between two spaces are looked up as text, and only once for all texts; other
+        pieces as bytes.
+        """
+        pieces, middles, around = [], [], []
+        for text in texts:
+            first, last = text.find(" "), text.rfind(" ")
+            if first == last or self.crowded_space.search(text) or (self.added and self.added.search(text)):
+                head, tail = self._other_pieces(text), []
+                middles.append(None)
             else:
-                first, *words = part.split(" ")
-                last = self._pieces(" " + words.pop()) if words else []
-                keys += self._pieces(first)
-                keys += words
-                keys += last
-        return keys
+                head, tail = self._pieces(text[:first]), self._pieces(text[last:])
+                middles.append(text[first + 1 : last].encode(errors="replace"))
+            pieces += head + tail
+            around.append((len(head), len(tail)))
+        split = pa.compute.split_pattern(pa.array(middles, pa.string()), " ")
+        words = split.flatten().dictionary_encode()
+        inner = pa.compute.list_value_length(split).fill_null(0).to_numpy().astype(np.int64)
+        heads, tails = np.array(around, np.int64).reshape(-1, 2).T
+        # One long text is cut into Python's much faster than an array.
+        distinct = pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary)
+        keys = pa.compute.binary_join(distinct, " ")[0].as_py().split(" ") if len(words) else []
+        keys += pieces
+        places = np.concatenate([words.indices.to_numpy(), np.arange(len(keys) - len(pieces), len(keys))])
+        start = len(words) + np.cumsum(heads + tails) - heads - tails
+        starts = np.stack([start, np.cumsum(inner) - inner, start + heads], axis=1)
+        return keys, places[ragged(starts.reshape(-1), np.stack([heads, inner, tails], axis=1).reshape(-1))], heads + inner + tails
 
     def _encoded(self, keys: list) -> TokenLists:
         """The tokens of every key, all of them merged together."""
-        is_piece = np.fromiter((isinstance(key, bytes) for key in keys), bool, len(keys))
-        words = [key for key in keys if isinstance(key, str)]
+        is_piece = np.fromiter(map(isinstance, keys, repeat(bytes)), bool, len(keys))
+        words = list(compress(keys, (~is_piece).tolist()))
         # Each word starts with the only space in it, and ends with another sign than white space.
         parts = self._pieces(" " + " ".join(words)) if words else []
-        starts = np.flatnonzero(np.fromiter((part[0] == 32 for part in parts), bool, len(parts)))
-        pieces = [key for key in keys if isinstance(key, bytes)]
+        starts = np.flatnonzero(np.fromiter(map(bytes.startswith, parts, repeat(b" ")), bool, len(parts)))
+        pieces = list(compress(keys, is_piece.tolist()))
         tokens, sizes = self.vocabulary.pairs.encode(parts + pieces, self.added_ids, self._long)
         counts = np.empty(len(keys), np.int64)
         counts[~is_piece] = np.add.reduceat(sizes[: len(parts)], starts) if words else 0
@@ -191,9 +213,11 @@ class Encoder:
         """The tokens of all texts; a text that is None or empty has none."""
         found, counts = [], np.zeros(len(texts), np.int64)
         for numbers, held in batches(texts):
-            keys = [self._keys(text) if text else [] for text in held]
-            tokens, sizes = self.cache.tokens_of([key for text in keys for key in text])
-            ends = np.cumsum([0, *sizes])[np.cumsum([0, *map(len, keys)])]
+            keys, places, parts = self._keys(held)
+            tokens, sizes = self.cache.tokens_of(keys)
+            starts, sizes = (np.cumsum(sizes) - sizes)[places], sizes[places]
+            tokens = tokens[ragged(starts, sizes)]
+            ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(parts))]
             np.add.at(counts, numbers, np.diff(ends))
             found.append(tokens)
         return np.concatenate([np.empty(0, np.int32), *found]), counts

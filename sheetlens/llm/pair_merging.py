@@ -9,7 +9,7 @@ a matrix without padding.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 
@@ -149,7 +149,8 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class TokenCache:
     """Tokens of keys seen before; all new keys of a call are encoded together.
 
-    When its keys and tokens take more than ``max_bytes``, it starts anew.
+    When its keys and tokens take more than ``max_bytes``, it keeps those that were asked
+    for again, or starts anew if they take more than half of that.
     """
 
     KEY_BYTES = 150  # about what a dictionary entry with a short key takes
@@ -161,16 +162,34 @@ class TokenCache:
     def clear(self) -> None:
         self.numbers, self.key_length = {}, 0
         self.tokens, self.counts = np.empty(0, np.int32), np.empty(0, np.int64)
+        self.again = np.empty(0, bool)
+
+    def _bytes(self) -> int:
+        return self.KEY_BYTES * len(self.numbers) + self.key_length + self.tokens.nbytes
+
+    def _forget(self) -> None:
+        """Drop the keys that no later call asked for."""
+        again = np.flatnonzero(self.again)
+        counts = self.counts[again]
+        tokens = self.tokens[ragged((np.cumsum(self.counts) - self.counts)[again], counts)]
+        keys = list(compress(self.numbers, self.again.tolist()))  # in the order of their numbers
+        self.numbers, self.key_length = dict(zip(keys, range(len(keys)), strict=True)), sum(map(len, keys))
+        self.tokens, self.counts, self.again = tokens, counts, np.zeros(len(keys), bool)
+        if 2 * self._bytes() > self.max_bytes:
+            self.clear()
 
     def tokens_of(self, keys: list) -> TokenLists:
-        if self.KEY_BYTES * len(self.numbers) + self.key_length + self.tokens.nbytes > self.max_bytes:
-            self.clear()
+        if self._bytes() > self.max_bytes:
+            self._forget()
+        known = len(self.numbers)
         if new := list(set(keys).difference(self.numbers)):
             tokens, counts = self.encode(new)
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
             self.tokens, self.counts = np.concatenate([self.tokens, tokens]), np.concatenate([self.counts, counts])
+            self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
             self.key_length += sum(map(len, new))
         numbers = np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys))
+        self.again[numbers[numbers < known]] = True
         counts = self.counts[numbers]
         return self.tokens[ragged((np.cumsum(self.counts) - self.counts)[numbers], counts)], counts
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from sheetlens.functions.columns import col
 from sheetlens.llm.bpe import encoder, load_vocabulary, read_definition
+from sheetlens.llm.frames import slices
+from sheetlens.llm.pair_merging import ragged
 from sheetlens.llm.shingles import mix
 from sheetlens.session import materialize
 from sheetlens.sources.files import filesystem
@@ -28,6 +30,10 @@ from sheetlens.sources.files import filesystem
 SEQUENCE_TOKENS = 2048
 SEQUENCES_PER_SHARD = 4096
 _ROUNDS = 4
+# Texts are encoded and packed in blocks of about this size.
+BLOCK_BYTES = 1 << 19
+# Compression levels; more effort gains little on a single sequence.
+BLOCK_LEVEL, SEQUENCE_LEVEL = 6, 3
 
 
 def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -86,62 +92,68 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
-def _packed(tokens: np.ndarray) -> bytes:
-    """Tokens compressed for the way to their shard, low and high bytes apart."""
-    planes = np.ascontiguousarray(tokens.view(np.uint8).reshape(len(tokens), tokens.itemsize).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
 def _unpacked(data: bytes, n: int, kind: np.dtype) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, n * kind.itemsize, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(kind.itemsize, n).T).view(kind)[:, 0]
+    return np.frombuffer(pa.decompress(data, n * kind.itemsize, codec="zstd"), kind)
 
 
 def _encoded(definition, end_token: int, kind: np.dtype):
-    def encode(batches: Iterator) -> Iterator:
+    """Blocks of the stream: the tokens of several texts, packed together, and each text's id and size."""
+
+    def encode(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        to_ids = encoder(definition.value)
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            tokens, counts = to_ids.encode_all(texts)
-            sizes = (counts + 1).tolist()  # each text is followed by an end token
-            ends = np.cumsum(counts)
-            packed = [_packed(np.append(tokens[a:b], end_token).astype(kind)) for a, b in zip(ends - counts, ends, strict=True)]
-            starts = (start + np.cumsum([0, *sizes])).tolist()
-            start = starts.pop()
-            columns = [batch.column(0), pa.array([part] * len(texts), pa.int32()), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary())], ["doc_id", "part", "start", "n_tokens", "tokens"])
+        to_ids, codec = encoder(definition.value), pa.Codec("zstd", BLOCK_LEVEL)
+        for batch in (some for whole in arriving for some in slices(whole, 1, BLOCK_BYTES)):
+            tokens, counts = to_ids.encode_all(batch.column(1).to_pylist())
+            tokens = np.insert(tokens, np.cumsum(counts), end_token).astype(kind)  # each text is followed by an end token
+            ends = pa.array([0, len(counts)], pa.int32())
+            columns = [pa.array([part], pa.int32()), pa.array([start], pa.int64()), pa.array([len(tokens)], pa.int64())]
+            columns += [pa.ListArray.from_arrays(ends, column) for column in (batch.column(0), pa.array(counts + 1, pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([codec.compress(tokens.tobytes(), asbytes=True)], pa.binary())], ["part", "start", "n_tokens", "doc_ids", "sizes", "tokens"])
+            start += len(tokens)
 
     return encode
 
 
+def _pieces(starts: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut stretches of the stream where sequences end: each piece's stretch, its start in the stream and its size."""
+    first, last = starts // length, (starts + sizes - 1) // length
+    counts = last - first + 1
+    of = np.repeat(np.arange(len(starts)), counts)
+    number = ragged(first, counts)
+    begin = np.maximum(starts[of], number * length)
+    return of, begin, np.minimum((starts + sizes)[of], (number + 1) * length) - begin
+
+
 def _cut(length: int, sequences: int, key: int, kind: np.dtype):
-    """Parts of a text that lie in one sequence each."""
+    """The parts of each block that lie in one sequence each, with the sequence's slot."""
 
-    def parts(batches: Iterator) -> Iterator:
-        for batch in batches:
-            ids, numbers, positions, doc_positions, sizes, packed = [], [], [], [], [], []
-            for doc, start, n, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tokens, at = _unpacked(data, n, kind), 0
-                while at < n:
-                    number, position = divmod(start + at, length)
-                    size = min(length - position, n - at)
-                    ids.append(doc)
-                    numbers.append(number)
-                    positions.append(position)
-                    doc_positions.append(at)
-                    sizes.append(size)
-                    packed.append(data if size == n else _packed(tokens[at : at + size]))
-                    at += size
-            slots = permuted(np.array(numbers, np.int64), sequences, key)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slots), *(pa.array(c, pa.int64()) for c in (positions, ids, doc_positions, sizes)), pa.array(packed, pa.binary())],
-                ["slot", "position", "doc_id", "doc_position", "n_tokens", "tokens"],
-            )
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", SEQUENCE_LEVEL)
+        for start, n, data in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            start, tokens = start.as_py(), _unpacked(data.as_buffer(), n.as_py(), kind)
+            _, begins, sizes = _pieces(np.array([start]), np.array([len(tokens)]), length)
+            packed = [codec.compress(tokens[a : a + size].tobytes(), asbytes=True) for a, size in zip((begins - start).tolist(), sizes.tolist(), strict=True)]
+            columns = [permuted(begins // length, sequences, key), begins % length, sizes]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(packed, pa.binary())], ["slot", "position", "n_tokens", "tokens"])
 
     return parts
 
 
+def _located(length: int, per_shard: int, sequences: int, key: int):
+    """Where the parts of each text lie."""
+
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start, ids, sizes in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            sizes = sizes.values.to_numpy()
+            starts = start.as_py() + np.cumsum(sizes) - sizes
+            of, begins, held = _pieces(starts, sizes, length)
+            slots = permuted(begins // length, sequences, key)
+            columns = [slots, begins % length, ids.values.take(pa.array(of)), begins - starts[of], held, slots // per_shard]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slot", "position", "doc_id", "doc_position", "n_tokens", "shard"])
+
+    return located
+
+
 def _write(path: str, length: int, per_shard: int, end_token: int, kind: np.dtype):
     """Write the shards of a partition sorted by slot, one sequence in memory at a time.
 
@@ -176,7 +188,7 @@ def _write(path: str, length: int, per_shard: int, end_token: int, kind: np.dtyp
                         shard = slot // per_shard
                         out = files.open_output_stream(f"{base}/.{shard_name(shard)}.{attempt}")
                 sequence[position : position + n] = _unpacked(data, n, kind)
-            yield batch.select(["slot", "position", "doc_id", "doc_position", "n_tokens", "shard"])
+            yield batch.select(["slot"])
         close_sequence()
         close_shard()
 
@@ -212,22 +224,23 @@ def write_token_shards(
 
     encode = _encoded(spark.sparkContext.broadcast(raw), end_token, kind)
     texts = docs.select(col(id_col).cast("long").alias("doc_id"), col(text_col).alias("text"))
-    encoded = materialize(texts.mapInArrow(encode, "doc_id long, part int, start long, n_tokens long, tokens binary"), "tokens")
+    block = "part int, start long, n_tokens long, doc_ids array<long>, sizes array<long>, tokens binary"
+    encoded = materialize(texts.mapInArrow(encode, block), "tokens")
     # One row per task of the encoding: the tokens before its first one.
     sizes = sorted(encoded.groupBy("part").agg(F.sum("n_tokens")).collect())
     before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
     sequences = -(-before[-1] // sequence_tokens)
     offsets = spark.createDataFrame([(p, b) for (p, _), b in zip(sizes, before, strict=False)], "part int, before long")
+    placed = encoded.join(F.broadcast(offsets), "part").withColumn("start", F.col("before") + F.col("start"))
 
     cut = _cut(sequence_tokens, sequences, key, kind)
-    placed = encoded.join(F.broadcast(offsets), "part").select("doc_id", F.col("before") + F.col("start"), "n_tokens", "tokens")
-    parts = placed.mapInArrow(cut, "slot long, position long, doc_id long, doc_position long, n_tokens long, tokens binary")
-    parts = parts.withColumn("shard", F.floor(F.col("slot") / sequences_per_shard))
+    parts = placed.select("start", "n_tokens", "tokens").mapInArrow(cut, "slot long, position long, n_tokens long, tokens binary")
     shards = max(1, -(-sequences // sequences_per_shard))
     write = _write(path, sequence_tokens, sequences_per_shard, end_token, kind)
-    index = (
-        parts.repartition(shards, "shard")
-        .sortWithinPartitions("slot", "position")
-        .mapInArrow(write, "slot long, position long, doc_id long, doc_position long, n_tokens long, shard long")
-    )
-    return TokenShards(path, sequences, sequence_tokens, sequences_per_shard, kind.str, materialize(index, "token-index"))
+    by_shard = parts.repartitionById(shards, F.floor(F.col("slot") / sequences_per_shard).cast("int"))
+    by_shard.sortWithinPartitions("slot", "position").mapInArrow(write, "slot long").count()
+    # The index needs the texts' sizes only, so it is read off the blocks without their tokens.
+    located = _located(sequence_tokens, sequences_per_shard, sequences, key)
+    fields = "slot long, position long, doc_id long, doc_position long, n_tokens long, shard long"
+    index = placed.select("start", "doc_ids", "sizes").mapInArrow(located, fields)
+    return TokenShards(path, sequences, sequence_tokens, sequences_per_shard, kind.str, index)

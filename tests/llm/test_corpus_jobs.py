@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sheetlens.llm import bpe, contamination, hilbert, host_trust, jobs, language, lines, minhash, quality, training_order, vectors
+from sheetlens.llm import bpe, contamination, hilbert, host_trust, jobs, language, lines, minhash, pair_merging, quality, training_order, vectors
 from sheetlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -260,6 +260,30 @@ def test_token_shards_round_trip(spark, varied, vocabulary_path, workdir):
     assert training_order.write_token_shards(docs.limit(0), f"{workdir}/none", vocabulary_path, key=4).sequences == 0
 
 
+def test_full_cache_keeps_words_that_come_again():
+    asked = []
+
+    def encode(keys):
+        asked.extend(keys)
+        return np.array([len(key) for key in keys], np.int32), np.ones(len(keys), np.int64)
+
+    cache = pair_merging.TokenCache(encode, max_bytes=50 * pair_merging.TokenCache.KEY_BYTES)
+    for i in range(100):
+        keys = ["often", *("x" * (10 * i + j) for j in range(1, 10)), "often"]
+        tokens, counts = cache.tokens_of(keys)
+        assert tokens.tolist() == [len(key) for key in keys] and counts.tolist() == [1] * len(keys)
+    assert asked.count("often") == 1
+
+
+def test_sequences_are_cut_from_the_whole_stream():
+    sizes = np.array([3, 1, 20, 8, 5])
+    starts = np.cumsum(sizes) - sizes + 6
+    of, begins, held = training_order._pieces(starts, sizes, 8)
+    places = [(i, place) for i, (start, size) in enumerate(zip(starts, sizes, strict=True)) for place in range(start, start + size)]
+    assert [(i, place) for i, begin, n in zip(of, begins, held, strict=True) for place in range(begin, begin + n)] == places
+    assert (begins // 8 == (begins + held - 1) // 8).all()
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
