@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from sheetlens.functions.columns import col
 from sheetlens.functions.memory import release_memory
 from sheetlens.llm.frames import slices
-from sheetlens.llm.pair_merging import PairTable, TokenCache, TokenLists, batches, ragged
+from sheetlens.llm.pair_merging import SEGMENT_CHARACTERS, PairTable, TokenCache, TokenLists, batches, ragged
 
 # Cuts a text into contractions, words, numbers, other signs and white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -209,10 +209,13 @@ class Encoder:
         step = max(1, self.vocabulary.lookahead)
         return self.vocabulary.stream(piece[i : i + step] for i in range(0, len(piece), step))
 
-    def encode_all(self, texts: list[str | None]) -> TokenLists:
-        """The tokens of all texts; a text that is None or empty has none."""
+    def encode_all(self, texts: list[str | None], together: int = SEGMENT_CHARACTERS) -> TokenLists:
+        """The tokens of all texts; a text that is None or empty has none.
+
+        About ``together`` characters are encoded at a time: more take less time and more memory.
+        """
         found, counts = [], np.zeros(len(texts), np.int64)
-        for numbers, held in batches(texts):
+        for numbers, held in batches(texts, together):
             keys, places, parts = self._keys(held)
             tokens, sizes = self.cache.tokens_of(keys)
             starts, sizes = (np.cumsum(sizes) - sizes)[places], sizes[places]

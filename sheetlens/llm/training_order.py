@@ -31,7 +31,7 @@ SEQUENCE_TOKENS = 2048
 SEQUENCES_PER_SHARD = 4096
 _ROUNDS = 4
 # Texts are encoded and packed in blocks of about this size.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 21
 # Compression levels; more effort gains little on a single sequence.
 BLOCK_LEVEL, SEQUENCE_LEVEL = 6, 3
 
@@ -103,7 +103,7 @@ def _encoded(definition, end_token: int, kind: np.dtype):
         part, start = TaskContext.get().partitionId(), 0
         to_ids, codec = encoder(definition.value), pa.Codec("zstd", BLOCK_LEVEL)
         for batch in (some for whole in arriving for some in slices(whole, 1, BLOCK_BYTES)):
-            tokens, counts = to_ids.encode_all(batch.column(1).to_pylist())
+            tokens, counts = to_ids.encode_all(batch.column(1).to_pylist(), BLOCK_BYTES)
             tokens = np.insert(tokens, np.cumsum(counts), end_token).astype(kind)  # each text is followed by an end token
             ends = pa.array([0, len(counts)], pa.int32())
             columns = [pa.array([part], pa.int32()), pa.array([start], pa.int64()), pa.array([len(tokens)], pa.int64())]
